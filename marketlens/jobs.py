@@ -10,10 +10,13 @@ rows read back from what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import sales
+from marketlens.operators import catalog, sales
+from marketlens.session import new_run_dir
+from marketlens.sources import photos
 from marketlens.sources.tables import load_tables
 
 # The moment scheduled rankings are computed for.
@@ -108,3 +111,85 @@ def daily_units(spark: SparkSession, path: str) -> DataFrame:
 
 def price_extremes(spark: SparkSession, path: str) -> DataFrame:
     return sales.price_extremes(load_tables(spark, path))
+
+
+# ---------------------------------------------------------------- catalog
+
+def first_photos(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.first_photos(load_tables(spark, path))
+
+
+def product_ratings(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.product_ratings(load_tables(spark, path))
+
+
+def shop_ratings(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.shop_ratings(load_tables(spark, path))
+
+
+def product_cards(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.product_cards(load_tables(spark, path))
+
+
+def product_overview(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.product_overview(load_tables(spark, path))
+
+
+def product_details(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.product_details(load_tables(spark, path))
+
+
+def seller_inventory(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.seller_inventory(load_tables(spark, path))
+
+
+def seller_storefront(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.seller_storefront(load_tables(spark, path))
+
+
+def review_details(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.review_details(load_tables(spark, path))
+
+
+def review_feed(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.review_feed(load_tables(spark, path))
+
+
+def catalog_facets(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.catalog_facets(load_tables(spark, path))
+
+
+def filter_catalog(spark: SparkSession, path: str) -> DataFrame:
+    found = catalog.filter_catalog(load_tables(spark, path), product_type="ceramics",
+                                   min_price=Decimal("10.00"), max_price=Decimal("50.00"))
+    return found.select("product_id", "product_name", "product_type", "product_price")
+
+
+def search_catalog(spark: SparkSession, path: str) -> DataFrame:
+    found = catalog.search_catalog(load_tables(spark, path), "STONEWARE M_G")
+    return found.select("product_id", "product_name")
+
+
+def catalog_gallery(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.catalog_gallery(load_tables(spark, path))
+
+
+def catalog_page(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.catalog_page(load_tables(spark, path), sort="name", page=1, per_page=9)
+
+
+def entity_directory(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.entity_directory(load_tables(spark, path))
+
+
+def favorite_products(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.favorite_products(load_tables(spark, path))
+
+
+def active_shops(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.active_shops(load_tables(spark, path))
+
+
+def export_photos(spark: SparkSession, path: str) -> DataFrame:
+    out = new_run_dir(spark, "export_photos")
+    return photos.export_photos(load_tables(spark, path), out)
