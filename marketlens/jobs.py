@@ -14,7 +14,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import catalog, sales
+from marketlens.operators import accounts, catalog, complaints, orders, sales
 from marketlens.session import new_run_dir
 from marketlens.sources import photos
 from marketlens.sources.tables import load_tables
@@ -193,3 +193,57 @@ def active_shops(spark: SparkSession, path: str) -> DataFrame:
 def export_photos(spark: SparkSession, path: str) -> DataFrame:
     out = new_run_dir(spark, "export_photos")
     return photos.export_photos(load_tables(spark, path), out)
+
+
+# ---------------------------------------------------------------- orders, accounts, complaints
+
+def cart_lines(spark: SparkSession, path: str) -> DataFrame:
+    return orders.cart_lines(load_tables(spark, path))
+
+
+def cart_totals(spark: SparkSession, path: str) -> DataFrame:
+    return orders.cart_totals(load_tables(spark, path))
+
+
+def buyer_orders(spark: SparkSession, path: str) -> DataFrame:
+    return orders.buyer_orders(load_tables(spark, path))
+
+
+def seller_orders(spark: SparkSession, path: str) -> DataFrame:
+    return orders.seller_orders(load_tables(spark, path))
+
+
+def sold_items(spark: SparkSession, path: str) -> DataFrame:
+    return orders.sold_items(load_tables(spark, path))
+
+
+def retirable_products(spark: SparkSession, path: str) -> DataFrame:
+    return orders.retirable_products(load_tables(spark, path))
+
+
+def account_roles(spark: SparkSession, path: str) -> DataFrame:
+    return accounts.account_roles(load_tables(spark, path))
+
+
+def account_profiles(spark: SparkSession, path: str) -> DataFrame:
+    return accounts.account_profiles(load_tables(spark, path))
+
+
+def filed_complaints(spark: SparkSession, path: str) -> DataFrame:
+    return complaints.filed_complaints(load_tables(spark, path))
+
+
+def repeat_targets(spark: SparkSession, path: str) -> DataFrame:
+    return complaints.repeat_targets(load_tables(spark, path), min_reports=3)
+
+
+def product_complaint_queue(spark: SparkSession, path: str) -> DataFrame:
+    return complaints.product_complaint_queue(load_tables(spark, path), min_reports=2)
+
+
+def user_complaint_queue(spark: SparkSession, path: str) -> DataFrame:
+    return complaints.user_complaint_queue(load_tables(spark, path), min_reports=2)
+
+
+def active_reporters(spark: SparkSession, path: str) -> DataFrame:
+    return complaints.active_reporters(load_tables(spark, path))
