@@ -13,10 +13,12 @@ import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketlens.operators import accounts, catalog, complaints, orders, sales
+from marketlens.operators import accounts, catalog, complaints, orders, quality, reports, sales
 from marketlens.session import new_run_dir
 from marketlens.sources import photos
+from marketlens.sources.snapshot import read_snapshot_table, write_snapshot
 from marketlens.sources.tables import load_tables
 
 # The moment scheduled rankings are computed for.
@@ -247,3 +249,52 @@ def user_complaint_queue(spark: SparkSession, path: str) -> DataFrame:
 
 def active_reporters(spark: SparkSession, path: str) -> DataFrame:
     return complaints.active_reporters(load_tables(spark, path))
+
+
+# ---------------------------------------------------------------- data quality
+
+def check_values(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_values(load_tables(spark, path))
+
+
+def check_unique(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_unique(load_tables(spark, path))
+
+
+def check_references(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_references(load_tables(spark, path))
+
+
+def check_role_overlap(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_role_overlap(load_tables(spark, path))
+
+
+def check_photo_cap(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_photo_cap(load_tables(spark, path), cap=5)
+
+
+# ---------------------------------------------------------------- saved reports
+
+def warning_counts(spark: SparkSession, path: str) -> DataFrame:
+    return reports.warning_counts(load_tables(spark, path))
+
+
+def visible_reports(spark: SparkSession, path: str) -> DataFrame:
+    return reports.visible_reports(load_tables(spark, path))
+
+
+def read_saved_reports(spark: SparkSession, path: str) -> DataFrame:
+    return reports.read_saved_reports(load_tables(spark, path))
+
+
+def save_report(spark: SparkSession, path: str) -> DataFrame:
+    """Save the category ranking by admin 1 and append it to saved_reports."""
+    m = load_tables(spark, path)
+    result = sales.top_categories(m, 10, min_price=PRICE_BAND[0], max_price=PRICE_BAND[1])
+    row = reports.save_report(
+        m, result, [-F.col("total_revenue"), F.col("product_type")], "popular_categories", None,
+        admin_id=1, as_of=RANKING_AS_OF,
+    )
+    out = new_run_dir(spark, "save_report")
+    write_snapshot(spark, out, {"saved_reports": m.saved_reports.unionByName(row), "saved": row})
+    return read_snapshot_table(spark, out, "saved")
