@@ -15,7 +15,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import accounts, catalog, complaints, orders, quality, reports, sales
+from marketlens.operators import (
+    accounts, carts, catalog, complaints, fulfilment, orders, quality, reports, sales, wallet,
+)
 from marketlens.session import new_run_dir
 from marketlens.sources import photos
 from marketlens.sources.snapshot import read_snapshot_table, write_snapshot
@@ -298,3 +300,39 @@ def save_report(spark: SparkSession, path: str) -> DataFrame:
     out = new_run_dir(spark, "save_report")
     write_snapshot(spark, out, {"saved_reports": m.saved_reports.unionByName(row), "saved": row})
     return read_snapshot_table(spark, out, "saved")
+
+
+# ---------------------------------------------------------------- orders and money
+
+def publish(spark: SparkSession, job: str, outcome: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Write the outcome and the new tables as one snapshot; return the outcome as written."""
+    out = new_run_dir(spark, job)
+    write_snapshot(spark, out, {"outcome": outcome, **tables})
+    return read_snapshot_table(spark, out, "outcome")
+
+
+def ship_orders(spark: SparkSession, path: str) -> DataFrame:
+    outcome, tables = fulfilment.ship_orders(load_tables(spark, path))
+    return publish(spark, "ship_orders", outcome, tables)
+
+
+def apply_order_actions(spark: SparkSession, path: str) -> DataFrame:
+    outcome, tables = fulfilment.apply_order_actions(load_tables(spark, path))
+    return publish(spark, "apply_order_actions", outcome, tables)
+
+
+def settle_orders(spark: SparkSession, path: str) -> DataFrame:
+    m = load_tables(spark, path)
+    _, applied = fulfilment.apply_order_actions(m)
+    ledger, tables = fulfilment.settle_orders(m, applied["transitions"])
+    return publish(spark, "settle_orders", ledger, tables)
+
+
+def apply_wallet_events(spark: SparkSession, path: str) -> DataFrame:
+    outcome, tables = wallet.apply_wallet_events(load_tables(spark, path))
+    return publish(spark, "apply_wallet_events", outcome, tables)
+
+
+def checkout_carts(spark: SparkSession, path: str) -> DataFrame:
+    outcome, tables = carts.checkout_carts(load_tables(spark, path))
+    return publish(spark, "checkout_carts", outcome, tables)
