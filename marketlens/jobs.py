@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import (
-    accounts, carts, catalog, complaints, fulfilment, orders, quality, reports, sales, wallet,
+    accounts, carts, catalog, complaints, fulfilment, moderation, orders, quality, reports, sales,
+    wallet,
 )
 from marketlens.session import new_run_dir
 from marketlens.sources import photos
@@ -336,3 +337,10 @@ def apply_wallet_events(spark: SparkSession, path: str) -> DataFrame:
 def checkout_carts(spark: SparkSession, path: str) -> DataFrame:
     outcome, tables = carts.checkout_carts(load_tables(spark, path))
     return publish(spark, "checkout_carts", outcome, tables)
+
+
+# ---------------------------------------------------------------- moderation
+
+def file_complaints(spark: SparkSession, path: str) -> DataFrame:
+    kinds, tables = moderation.file_complaints(load_tables(spark, path))
+    return publish(spark, "file_complaints", kinds, tables)
