@@ -19,6 +19,7 @@ from marketlens.operators import (
     accounts, carts, catalog, complaints, fulfilment, moderation, orders, quality, reports, sales,
     wallet,
 )
+from marketlens.plans import ingest
 from marketlens.session import new_run_dir
 from marketlens.sources import photos
 from marketlens.sources.snapshot import read_snapshot_table, write_snapshot
@@ -344,3 +345,10 @@ def checkout_carts(spark: SparkSession, path: str) -> DataFrame:
 def file_complaints(spark: SparkSession, path: str) -> DataFrame:
     kinds, tables = moderation.file_complaints(load_tables(spark, path))
     return publish(spark, "file_complaints", kinds, tables)
+
+
+# ---------------------------------------------------------------- ingest
+
+def ingest_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    counts, _ = ingest.ingest_snapshot(spark, path)
+    return counts
