@@ -153,3 +153,25 @@ def save_report(
         F.lit(report_type).alias("report_name"), F.lit(as_of).cast("timestamp_ntz").alias("report_date"),
         F.lit(parameter_text(report_type, params)).alias("report_details"), "report_file",
     )
+
+
+def strikes(m: Marketplace, threshold: int = 3) -> DataFrame:
+    """Users blocked by the three-strike rule, at the user warning that blocks them.
+
+    Warnings count in (report_date, system_report_id) order; product warnings
+    count but never trigger.  The running count uses the skew-safe running
+    sum, so a user with very many warnings is not counted inside one task.
+    """
+    from marketlens.functions.ranking import running_totals
+
+    counted = running_totals(
+        warnings(m), ["user_id"], ["report_date", "system_report_id"], {"warnings": F.lit(1)}, position=None
+    )
+    hits = counted.where(~F.col("is_product_warning") & (F.col("warnings") >= threshold))
+    first = hits.groupBy("user_id").agg(
+        F.min(F.struct("report_date", "system_report_id", "warnings")).alias("f")
+    )
+    return first.select(
+        "user_id", F.col("f.system_report_id").alias("blocked_report_id"),
+        F.col("f.report_date").alias("blocked_at"), F.col("f.warnings").cast("bigint").alias("warnings"),
+    )
