@@ -19,7 +19,7 @@ from marketlens.operators import (
     accounts, carts, catalog, complaints, fulfilment, moderation, orders, quality, reports, sales,
     wallet,
 )
-from marketlens.plans import ingest
+from marketlens.plans import dashboard, ingest, report_runner
 from marketlens.session import new_run_dir
 from marketlens.sources import photos
 from marketlens.sources.snapshot import read_snapshot_table, write_snapshot
@@ -352,3 +352,18 @@ def file_complaints(spark: SparkSession, path: str) -> DataFrame:
 def ingest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     counts, _ = ingest.ingest_snapshot(spark, path)
     return counts
+
+
+# ---------------------------------------------------------------- composite jobs
+
+def sales_dashboard(spark: SparkSession, path: str) -> DataFrame:
+    return dashboard.sales_dashboard(load_tables(spark, path), RANKING_AS_OF, period="year")
+
+
+def run_report(spark: SparkSession, path: str) -> DataFrame:
+    """Run every report type with default filters by admin 1 and append them to saved_reports."""
+    m = load_tables(spark, path)
+    rows = report_runner.run_all_reports(m, {"limit": 10}, admin_id=1, as_of=RANKING_AS_OF)
+    out = new_run_dir(spark, "run_report")
+    write_snapshot(spark, out, {"saved_reports": m.saved_reports.unionByName(rows), "saved": rows})
+    return read_snapshot_table(spark, out, "saved")
