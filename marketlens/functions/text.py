@@ -1,6 +1,6 @@
-"""Text comparison the way the source store compares it.
+"""Text comparison the way the marketplace compares it.
 
-The source compares text without case and ignores trailing spaces, while Spark
+The marketplace compares text without case and ignores trailing spaces, while Spark
 compares bytes.  Keys, groups and sorts therefore use :func:`fold`, and a group
 is shown by the smallest stored spelling (UTF-8 byte order is code point order).
 """

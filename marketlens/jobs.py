@@ -367,3 +367,14 @@ def run_report(spark: SparkSession, path: str) -> DataFrame:
     out = new_run_dir(spark, "run_report")
     write_snapshot(spark, out, {"saved_reports": m.saved_reports.unionByName(rows), "saved": rows})
     return read_snapshot_table(spark, out, "saved")
+
+
+def strikes(spark: SparkSession, path: str) -> DataFrame:
+    return reports.strikes(load_tables(spark, path))
+
+
+def seller_ledger(spark: SparkSession, path: str) -> DataFrame:
+    m = load_tables(spark, path)
+    _, applied = fulfilment.apply_order_actions(m)
+    ledger, _ = fulfilment.settle_orders(m, applied["transitions"])
+    return fulfilment.seller_ledger(m, ledger)

@@ -90,7 +90,7 @@ ACTION_SCHEMA = T.StructType([
     T.StructField("status_before", T.StringType()), T.StructField("status_after", T.StringType()),
     T.StructField("shipped_amount", T.IntegerType()),
 ])
-# Actions whose handlers skip the from-state check when rules are not strict.
+# Actions that skip the from-state check under the loose rules (strict=False).
 _LOOSE_STATE = {"cancel", "finalize", "return", "accept_return"}
 
 
@@ -237,3 +237,22 @@ def settle_orders(m: Marketplace, transitions: DataFrame) -> tuple[DataFrame, di
         "balance", (F.col("balance") + F.coalesce("_credit", F.lit(0))).cast("decimal(10,2)")
     ).drop("_credit").select(*m.accounts.columns)
     return ledger, {"accounts": accounts}
+
+
+def seller_ledger(m: Marketplace, ledger: DataFrame) -> DataFrame:
+    """Per shop: payouts received and refunds made to buyers of its products, in count and money."""
+    products = m.order_lines.select("order_id", "product_id").join(
+        m.listings.select("product_id", "seller_id"), "product_id"
+    )
+    per_shop = ledger.join(products, "order_id").groupBy("seller_id").agg(
+        F.sum(F.when(F.col("kind") == "payout", 1).otherwise(0)).cast("bigint").alias("payouts"),
+        F.sum(F.when(F.col("kind") == "payout", F.col("amount"))).alias("_pay"),
+        F.sum(F.when(F.col("kind") == "refund", 1).otherwise(0)).cast("bigint").alias("refunds"),
+        F.sum(F.when(F.col("kind") == "refund", F.col("amount"))).alias("_ref"),
+    )
+    shops = m.shops.select(F.col("user_id").alias("seller_id"), "business_name")
+    return per_shop.join(shops, "seller_id", "left").select(
+        "seller_id", "business_name", "payouts",
+        F.coalesce("_pay", F.lit(0)).cast("decimal(31,2)").alias("payout_amount"), "refunds",
+        F.coalesce("_ref", F.lit(0)).cast("decimal(31,2)").alias("refund_amount"),
+    )

@@ -1,7 +1,7 @@
-"""Data-quality audits: the source's declared constraints, checked over whole tables.
+"""Data-quality audits: the marketplace's declared constraints, checked over whole tables.
 
-The source declared these rules but never enforced them, so the raw tables
-break them.  Each audit returns one row per violation; the ingest job uses the
+The operational store that exports these tables declares the rules but never
+enforced them, so the raw tables break them.  Each audit returns one row per violation; the ingest job uses the
 same per-row rule arrays to quarantine rows.
 """
 
@@ -14,7 +14,7 @@ from marketlens.functions.ranking import group_positions
 from marketlens.functions.text import fold
 from marketlens.sources.tables import Marketplace
 
-# Columns the source declares NOT NULL.
+# Columns declared NOT NULL.
 REQUIRED = {
     "accounts": ("user_id", "username", "name", "surname", "email", "balance"),
     "shops": ("user_id", "tax_number", "business_name"),

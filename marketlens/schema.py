@@ -80,7 +80,7 @@ TABLES: dict[str, T.StructType] = {
     "wallet_events": WALLET_EVENTS,
 }
 
-# Column defaults of the source's DDL, used when rows are appended without them.
+# Declared column defaults, used when rows are appended without them.
 DEFAULTS: dict[str, dict[str, object]] = {
     "accounts": {"is_blocked": False, "balance": 0},
     "shops": {"is_verified": False},
