@@ -78,12 +78,24 @@ def shop_ratings(m: Marketplace, seller_id: int | None = None) -> DataFrame:
     return _with_rating(out.withColumn("_star_n", F.coalesce("_star_n", F.lit(0))))
 
 
-def _cards(m: Marketplace, listings: DataFrame) -> DataFrame:
+def _cards(m: Marketplace, listings: DataFrame, only_these: bool = False) -> DataFrame:
+    """Listings with thumbnail id, shop name and rating.
+
+    With ``only_these`` the photos and reviews are first narrowed to the given
+    listings (a semi join against a small set, such as one page), so nothing is
+    aggregated for products that are not shown.
+    """
     shops = m.shops.select(F.col("user_id").alias("seller_id"), "business_name")
+    photos, reviews = m.photos, m.reviews
+    if only_these:
+        ids = listings.select("product_id")
+        photos = photos.join(ids, "product_id", "left_semi")
+        reviews = reviews.join(ids, "product_id", "left_semi")
+    thumbs = photos.groupBy("product_id").agg(F.min("image_id").alias("first_image_id"))
     return _with_rating(
-        listings.join(_first_image_ids(m), "product_id", "left")
+        listings.join(thumbs, "product_id", "left")
         .join(shops, "seller_id", "left")
-        .join(review_stats(m.reviews), "product_id", "left")
+        .join(review_stats(reviews), "product_id", "left")
     )
 
 
@@ -233,7 +245,7 @@ def catalog_page(
     picked = ordered.offset((page - 1) * per_page).limit(per_page) if page > 1 else ordered.limit(per_page)
     total = matches.select(F.count("*")).scalar()
     page_ids = picked.select("product_id", "product_name", "product_price", "seller_id")
-    cards = _cards(m, page_ids).select(
+    cards = _cards(m, page_ids, only_these=True).select(
         "product_id", "product_name", "product_price", "business_name", "first_image_id",
         "average_rating", "total_reviews",
     )

@@ -155,7 +155,7 @@ def retire_listings(m: Marketplace, requests: DataFrame) -> tuple[DataFrame, dic
     owned = requests.select("product_id", "seller_id").join(
         m.listings.select("product_id", "seller_id"), ["product_id", "seller_id"], "left_semi"
     )
-    busy = m.order_lines.where(is_open()).select("product_id")
+    busy = m.order_lines.where(is_open()).select("product_id").distinct()
     retired = owned.join(busy, "product_id", "left_anti").select("product_id").distinct()
     photo_counts = m.photos.join(retired, "product_id", "left_semi").groupBy("product_id").agg(
         F.count("*").alias("_photos")

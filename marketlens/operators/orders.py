@@ -80,7 +80,8 @@ def sold_items(m: Marketplace, seller_id: int | None = None) -> DataFrame:
 
 def retirable_products(m: Marketplace) -> DataFrame:
     """Listings, deleted or not, that no open order line names (a cart line is open)."""
-    open_products = m.order_lines.where(is_open()).select("product_id")
+    # distinct first: a hot product's open lines collapse to one key before the shuffle
+    open_products = m.order_lines.where(is_open()).select("product_id").distinct()
     return m.listings.join(open_products, "product_id", "left_anti").select(
         "product_id", "seller_id", "is_deleted"
     )

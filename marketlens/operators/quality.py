@@ -108,19 +108,31 @@ def value_rules(table: str) -> Column:
     return F.array_compact(F.array(*checks))
 
 
+def missing_parents(m: Marketplace, child: str, fk: str, parent: str) -> DataFrame:
+    """Distinct values of ``child.fk`` that name no parent row.
+
+    The distinct comes first, so a value held by a large share of the rows is
+    one key before anything is shuffled; the result is small, and AQE turns the
+    join that uses it into a broadcast at run time.
+    """
+    values = m.table(child).where(F.col(fk).isNotNull()).select(F.col(fk).alias("missing_id")).distinct()
+    keys = m.table(parent).select(F.col(PARENT_KEYS[parent]).alias("missing_id"))
+    return values.join(keys, "missing_id", "left_anti")
+
+
 def with_reference_flags(m: Marketplace, table: str, df: DataFrame) -> tuple[DataFrame, list[Column]]:
-    """Left-join each parent key set to ``df``; return it and one rule Column per reference."""
+    """Flag the rows of ``df`` whose foreign keys name no parent; one rule Column per reference."""
     rules = []
     for i, (child, fk, parent) in enumerate(REFERENCES):
         if child != table:
             continue
-        flag = f"_has_parent_{i}"
-        key = f"_parent_key_{i}"
-        parents = m.table(parent).select(F.col(PARENT_KEYS[parent]).alias(key)).distinct().withColumn(
+        flag = f"_missing_{i}"
+        key = f"_missing_key_{i}"
+        missing = missing_parents(m, child, fk, parent).select(F.col("missing_id").alias(key)).withColumn(
             flag, F.lit(True)
         )
-        df = df.join(parents, df[fk] == parents[key], "left").drop(key)
-        rules.append(F.when(F.col(fk).isNotNull() & F.col(flag).isNull(), F.lit(f"{fk}:reference")))
+        df = df.join(missing, df[fk] == missing[key], "left").drop(key)
+        rules.append(F.when(F.col(flag).isNotNull(), F.lit(f"{fk}:reference")))
     return df, rules
 
 
@@ -149,22 +161,18 @@ def check_values(m: Marketplace, tables=VALUE_TABLES) -> DataFrame:
 def check_references(m: Marketplace) -> DataFrame:
     """One row per row and dangling foreign key: table_name, column_name, row_key, missing_id.
 
-    References into the same parent are stacked and anti-joined once per parent.
+    The missing values of each reference are found on distinct values first;
+    only the rows that hold one are then picked out of the child table.
     """
     out = []
-    for parent, key in PARENT_KEYS.items():
-        children = []
-        for child, fk, p in REFERENCES:
-            if p != parent:
-                continue
-            df = m.table(child)
-            children.append(df.where(F.col(fk).isNotNull()).select(
-                F.lit(child).alias("table_name"), F.lit(fk).alias("column_name"),
-                row_key(child, df).alias("row_key"), F.col(fk).alias("missing_id"),
-            ))
-        keys = m.table(parent).select(F.col(key).alias("missing_id"))
-        out.append(_union(children).join(keys, "missing_id", "left_anti"))
-    return _union(out).select("table_name", "column_name", "row_key", "missing_id")
+    for child, fk, parent in REFERENCES:
+        df = m.table(child)
+        missing = missing_parents(m, child, fk, parent)
+        out.append(df.join(missing, df[fk] == missing["missing_id"], "left_semi").select(
+            F.lit(child).alias("table_name"), F.lit(fk).alias("column_name"),
+            row_key(child, df).alias("row_key"), F.col(fk).alias("missing_id"),
+        ))
+    return _union(out)
 
 
 def check_unique(m: Marketplace) -> DataFrame:
