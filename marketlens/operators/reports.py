@@ -48,21 +48,22 @@ def warning_counts(m: Marketplace) -> DataFrame:
     return warnings(m).groupBy("user_id").agg(F.count("*").alias("warnings"))
 
 
-def visible_reports(m: Marketplace) -> DataFrame:
-    """Saved reports each account may see: addressed to its username, or public.
+def visible_reports(m: Marketplace, viewers: DataFrame | None = None) -> DataFrame:
+    """Saved reports each viewer may see: those addressed to its username, or public ones.
 
-    A public report is returned once with a null viewer instead of once per
-    account, so the result never grows with accounts x reports.
+    ``viewers`` (user_id, username) defaults to all accounts.  A public report
+    is returned once with a null viewer instead of once per viewer, so the
+    result never grows with viewers x reports.  Staff see every report, which
+    is the saved_reports table itself.
     """
     rows = m.saved_reports.withColumn("_to", json_field(parsed(), "username", "string"))
     public = rows.where(F.col("_to").isNull() | (F.col("_to") == "")).select(
         "system_report_id", F.lit(None).cast("bigint").alias("viewer_id"), "report_name", "report_date"
     )
     addressed = rows.where(F.col("_to").isNotNull() & (F.col("_to") != "")).withColumn("_k", fold("_to"))
-    viewers = m.accounts.select(F.col("user_id").alias("viewer_id"), fold("username").alias("_k"))
-    matched = addressed.join(viewers, "_k").select(
-        "system_report_id", "viewer_id", "report_name", "report_date"
-    )
+    people = m.accounts if viewers is None else viewers
+    keyed = people.select(F.col("user_id").alias("viewer_id"), fold("username").alias("_k"))
+    matched = addressed.join(keyed, "_k").select("system_report_id", "viewer_id", "report_name", "report_date")
     return public.unionByName(matched)
 
 
