@@ -30,16 +30,18 @@ SHIP_SCHEMA = T.StructType([
 
 
 def _ship_step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Ship lines sorted by (slice, product, order id), each slice starting from ``_start``."""
     current, stock = None, 0
     for pdf in batches:
+        parts = pdf["_part"].to_numpy()
         pids = pdf["product_id"].to_numpy()
         amounts = pdf["order_amount"].to_numpy()
-        opening = pdf["product_stock"].to_numpy()
+        start = pdf["_start"].to_numpy()
         shipped = np.zeros(len(pdf), dtype=bool)
         after = np.zeros(len(pdf), dtype=np.int64)
         for i in range(len(pdf)):
-            if pids[i] != current:
-                current, stock = pids[i], int(opening[i])
+            if (parts[i], pids[i]) != current:
+                current, stock = (parts[i], pids[i]), int(start[i])
             a = int(amounts[i])
             if 1 <= a <= stock:
                 stock -= a
@@ -51,18 +53,85 @@ def _ship_step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         })
 
 
+# A product whose lines span slices has its slices chained through a table of
+# remaining stock in -> remaining stock out, one entry per possible stock level.
+TABLE_LIMIT = 1 << 16
+TABLE_SCHEMA = "product_id long, _part int, table array<int>"
+START_SCHEMA = "product_id long, _part int, _chained int"
+
+
+def _transfer_table(pdf: pd.DataFrame) -> pd.DataFrame:
+    """For one slice of one product: the stock left after the slice, for every starting stock."""
+    pdf = pdf.sort_values("order_id")
+    top = max(int(pdf["product_stock"].iloc[0]), 0)
+    level = np.arange(top + 1, dtype=np.int64)
+    for a in pdf["order_amount"].to_numpy():
+        if a >= 1:
+            level = np.where(level >= a, level - a, level)
+    return pd.DataFrame({"product_id": [pdf["product_id"].iloc[0]], "_part": [pdf["_part"].iloc[0]],
+                         "table": [level.astype(np.int32).tolist()]})
+
+
+def _chain_tables(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Starting stock of each slice of one product: the previous slices' tables applied in order."""
+    pdf = pdf.sort_values("_part")
+    stock = int(pdf["_opening"].iloc[0])
+    starts = []
+    for table in pdf["table"]:
+        starts.append(stock)
+        if stock >= 0:
+            stock = int(table[stock])
+    return pd.DataFrame({"product_id": pdf["product_id"].to_numpy(), "_part": pdf["_part"].to_numpy(),
+                         "_chained": starts})
+
+
 def ship_orders(m: Marketplace, lines: DataFrame | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Ship ORDERED lines against stock, per product in order_id order.
 
     A line ships if 1 <= quantity <= remaining stock; a refused line uses
     nothing, so a later smaller line may still ship.  Returns the outcome per
     line and the new ``order_lines`` and ``listings`` tables.
+
+    Lines are range-partitioned on (product, order id), so a product with very
+    many lines is split into slices in order.  A product that spans slices has
+    a stock transfer table computed per slice; chaining the tables gives each
+    slice its starting stock, and then every slice ships in parallel.  Only
+    products spanning a slice boundary need tables (at most one per boundary),
+    so the chained starts are bounded by the partition count and broadcast.
     """
     requests = lines if lines is not None else m.order_lines.where(F.col("order_status") == "ORDERED")
     requests = requests.select("order_id", "product_id", "order_amount")
     stock = m.listings.select("product_id", "product_stock")
     listed = requests.join(stock, "product_id")
-    folded = fold_sorted(listed, "product_id", ["order_id"], _ship_step, SHIP_SCHEMA)
+    n = int(m.listings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = listed.repartitionByRange(n, "product_id", "order_id").withColumn(
+        "_part", F.spark_partition_id()
+    ).checkpoint(eager=True)
+    spans = ranged.groupBy("product_id").agg(
+        F.countDistinct("_part").alias("_slices"), F.max("product_stock").alias("_opening")
+    ).where(F.col("_slices") > 1)
+    # a spanning product with a huge stock cannot be tabled; it is folded whole instead
+    too_big = spans.where(F.col("_opening") > TABLE_LIMIT).select("product_id")
+    chained = spans.where(F.col("_opening") <= TABLE_LIMIT).select("product_id", "_opening")
+    tables = ranged.join(F.broadcast(chained.select("product_id")), "product_id", "left_semi").select(
+        "product_id", "_part", "order_id", "order_amount", "product_stock"
+    ).groupBy("product_id", "_part").applyInPandas(_transfer_table, TABLE_SCHEMA)
+    starts = tables.join(F.broadcast(chained), "product_id").groupBy("product_id").applyInPandas(
+        _chain_tables, START_SCHEMA
+    )
+    sliced = ranged.join(F.broadcast(too_big), "product_id", "left_anti").join(
+        F.broadcast(starts), ["product_id", "_part"], "left"
+    ).withColumn("_start", F.coalesce("_chained", "product_stock")).sortWithinPartitions(
+        "_part", "product_id", "order_id"
+    )
+    folded = sliced.select("_part", "order_id", "product_id", "order_amount", "_start").mapInPandas(
+        _ship_step, SHIP_SCHEMA
+    )
+    whole = ranged.join(F.broadcast(too_big), "product_id", "left_semi").select(
+        F.lit(0).alias("_part"), "order_id", "product_id", "order_amount",
+        F.col("product_stock").alias("_start"),
+    )
+    folded = folded.unionByName(fold_sorted(whole, "product_id", ["order_id"], _ship_step, SHIP_SCHEMA))
     unlisted = requests.join(stock, "product_id", "left_anti").select(
         "order_id", "product_id", "order_amount", F.lit(False).alias("shipped"),
         F.lit(None).cast("int").alias("stock_after"),
