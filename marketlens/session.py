@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,6 +29,7 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        ensure_checkpoint_dir(spark)
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
@@ -39,3 +41,22 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared work root."""
     return f"{work_root(spark)}/marketlens/{job}/run-{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``checkpoint()`` has a folder: the configured shared one, or in local mode a scratch one.
+
+    On a cluster the folder must be shared storage, so a session there without
+    ``spark.checkpoint.dir`` or ``spark.marketlens.workDir`` is an error rather
+    than a silent fall back to one machine's disk.
+    """
+    sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return
+    root = spark.conf.get(WORK_DIR_CONF, None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if root:
+        sc.setCheckpointDir(f"{root.rstrip('/')}/marketlens/checkpoints")
+    elif sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="marketlens-checkpoints-"))
+    else:
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")

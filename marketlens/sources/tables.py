@@ -60,8 +60,14 @@ def load_tables(spark: SparkSession, location: str, fmt: str = "parquet") -> Mar
     """Typed scan of every marketplace table stored under ``location``.
 
     Scans are lazy: only the columns and rows an operator needs are read, and
-    filters reach the Parquet reader as pushed predicates.
+    filters reach the Parquet reader as pushed predicates.  The session is
+    given a checkpoint folder if it has none (see
+    :func:`marketlens.session.ensure_checkpoint_dir`), since several operators
+    cut lineage with ``checkpoint()``.
     """
+    from marketlens.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
     return Marketplace(**{name: read_table(spark, location, name, fmt) for name in schema.TABLES})
 
 

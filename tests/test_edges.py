@@ -102,6 +102,7 @@ def test_saved_json_shapes(spark):
              "report_file": json.dumps([{"a": 1}, {"a": 2}])},
             {"system_report_id": 2, "admin_id": 1, "report_name": "x", "report_date": T0,
              "report_file": json.dumps({"highest": {"a": 1}, "lowest": None})},
+            # made-up broken JSON for the test
             {"system_report_id": 3, "admin_id": 1, "report_name": "x", "report_date": T0,
              "report_file": '{"broken": '},
             {"system_report_id": 4, "admin_id": 1, "report_name": "x", "report_date": T0, "report_file": "[]"}]
