@@ -20,6 +20,10 @@ from marketlens.sources.snapshot import read_snapshot_table, write_snapshot
 from marketlens.sources.tables import load_tables
 
 QUARANTINE_PREFIX = "quarantine_"
+# Kept rows of these tables are written range-clustered on these columns, so
+# that a date window read from the snapshot skips whole files and row groups
+# through their min/max statistics (order ids ascend with order dates).
+CLUSTER_BY = {"order_lines": ("order_date", "order_id")}
 
 
 def input_fingerprint(spark: SparkSession, location: str, fmt: str = "parquet") -> str:
@@ -46,7 +50,10 @@ def ingest_snapshot(spark: SparkSession, location: str, fmt: str = "parquet",
     tables: dict[str, DataFrame] = {}
     for name in schema.TABLES:
         marked = annotate(m, name)
-        tables[name] = marked.where(F.size("_rules") == 0).drop("_rules")
+        kept = marked.where(F.size("_rules") == 0).drop("_rules")
+        if name in CLUSTER_BY:
+            kept = kept.repartitionByRange(*CLUSTER_BY[name]).sortWithinPartitions(*CLUSTER_BY[name])
+        tables[name] = kept
         tables[QUARANTINE_PREFIX + name] = marked.where(F.size("_rules") > 0).withColumnRenamed("_rules", "rules")
     paths = write_snapshot(spark, folder, tables)
     counts = None
