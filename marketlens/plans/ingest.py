@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import schema
 from marketlens.operators.quality import annotate
 from marketlens.session import work_root
-from marketlens.sources.snapshot import read_snapshot_table, write_snapshot
+from marketlens.sources.snapshot import publish, read_snapshot_table, write_once
 from marketlens.sources.tables import load_tables
 
 QUARANTINE_PREFIX = "quarantine_"
@@ -47,15 +48,18 @@ def ingest_snapshot(spark: SparkSession, location: str, fmt: str = "parquet",
     folder = snapshot_dir or (
         f"{work_root(spark)}/marketlens/snapshots/ingest-{input_fingerprint(spark, location, fmt)}"
     )
-    tables: dict[str, DataFrame] = {}
+    paths: dict[str, str] = {}
     for name in schema.TABLES:
-        marked = annotate(m, name)
+        # the audited rows feed two writes; keep them for the second instead of re-auditing
+        marked = annotate(m, name).persist(StorageLevel.MEMORY_AND_DISK)
         kept = marked.where(F.size("_rules") == 0).drop("_rules")
         if name in CLUSTER_BY:
             kept = kept.repartitionByRange(*CLUSTER_BY[name]).sortWithinPartitions(*CLUSTER_BY[name])
-        tables[name] = kept
-        tables[QUARANTINE_PREFIX + name] = marked.where(F.size("_rules") > 0).withColumnRenamed("_rules", "rules")
-    paths = write_snapshot(spark, folder, tables)
+        held = marked.where(F.size("_rules") > 0).withColumnRenamed("_rules", "rules")
+        paths[name] = write_once(spark, f"{folder}/{name}", kept)
+        paths[QUARANTINE_PREFIX + name] = write_once(spark, f"{folder}/{QUARANTINE_PREFIX + name}", held)
+        marked.unpersist()
+    publish(spark, folder, paths)
     counts = None
     for name in schema.TABLES:
         kept = spark.read.parquet(paths[name]).agg(F.count("*").alias("rows_kept"))

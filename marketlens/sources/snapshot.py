@@ -78,11 +78,17 @@ def write_snapshot(
         name: write_once(spark, f"{root}/{name}", df, partition_by=(partition_by or {}).get(name))
         for name, df in tables.items()
     }
-    rows = sorted(paths.items())
-    write_once(spark, f"{root}/{MANIFEST}", spark.createDataFrame(rows, _MANIFEST_SCHEMA).coalesce(1), "json")
+    publish(spark, root, paths)
     return paths
 
 
+def publish(spark: SparkSession, snapshot_dir: str, paths: dict[str, str]) -> None:
+    """Write the manifest that makes a snapshot's tables readable; done once, last."""
+    rows = sorted(paths.items())
+    manifest = spark.createDataFrame(rows, _MANIFEST_SCHEMA).coalesce(1)
+    write_once(spark, f"{snapshot_dir.rstrip('/')}/{MANIFEST}", manifest, "json")
+
+
 def published_tables(spark: SparkSession, snapshot_dir: str) -> dict[str, str]:
     """The tables of a published snapshot; fails if the snapshot was never published."""
     manifest = finished_attempt(spark, f"{snapshot_dir.rstrip('/')}/{MANIFEST}")
