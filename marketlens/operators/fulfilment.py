@@ -60,16 +60,18 @@ TABLE_SCHEMA = "product_id long, _part int, table array<int>"
 START_SCHEMA = "product_id long, _part int, _chained int"
 
 
-def _transfer_table(pdf: pd.DataFrame) -> pd.DataFrame:
-    """For one slice of one product: the stock left after the slice, for every starting stock."""
-    pdf = pdf.sort_values("order_id")
-    top = max(int(pdf["product_stock"].iloc[0]), 0)
-    level = np.arange(top + 1, dtype=np.int64)
-    for a in pdf["order_amount"].to_numpy():
-        if a >= 1:
-            level = np.where(level >= a, level - a, level)
-    return pd.DataFrame({"product_id": [pdf["product_id"].iloc[0]], "_part": [pdf["_part"].iloc[0]],
-                         "table": [level.astype(np.int32).tolist()]})
+def _transfer_table_by(order: list[str]):
+    def transfer_table(pdf: pd.DataFrame) -> pd.DataFrame:
+        """For one slice of one product: the stock left after the slice, for every starting stock."""
+        pdf = pdf.sort_values(order)
+        top = max(int(pdf["product_stock"].iloc[0]), 0)
+        level = np.arange(top + 1, dtype=np.int64)
+        for a in pdf["order_amount"].to_numpy():
+            if a >= 1:
+                level = np.where(level >= a, level - a, level)
+        return pd.DataFrame({"product_id": [pdf["product_id"].iloc[0]], "_part": [pdf["_part"].iloc[0]],
+                             "table": [level.astype(np.int32).tolist()]})
+    return transfer_table
 
 
 def _chain_tables(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -85,53 +87,68 @@ def _chain_tables(pdf: pd.DataFrame) -> pd.DataFrame:
                          "_chained": starts})
 
 
-def ship_orders(m: Marketplace, lines: DataFrame | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Ship ORDERED lines against stock, per product in order_id order.
+def allocate_stock(requests: DataFrame, order: list[str]) -> DataFrame:
+    """Allocate each product's stock to its requests in ``order``; a request that does not fit is refused.
 
-    A line ships if 1 <= quantity <= remaining stock; a refused line uses
-    nothing, so a later smaller line may still ship.  Returns the outcome per
-    line and the new ``order_lines`` and ``listings`` tables.
-
-    Lines are range-partitioned on (product, order id), so a product with very
-    many lines is split into slices in order.  A product that spans slices has
-    a stock transfer table computed per slice; chaining the tables gives each
-    slice its starting stock, and then every slice ships in parallel.  Only
-    products spanning a slice boundary need tables (at most one per boundary),
-    so the chained starts are bounded by the partition count and broadcast.
+    ``requests`` has order_id, product_id, order_amount, product_stock (the
+    product's opening stock) and the ``order`` columns, which must be total
+    within a product.  A request is granted if 1 <= amount <= remaining stock,
+    which then drops; a refused request uses nothing.
+
+    Requests are range-partitioned on (product, order), so a product with
+    very many requests is split into slices in order.  A product that spans
+    slices has a stock transfer table computed per slice; chaining the tables
+    gives each slice its starting stock, and then every slice is allocated in
+    parallel.  Only products spanning a slice boundary need tables (at most
+    one per boundary), so the chained starts are bounded by the partition
+    count and broadcast.  A spanning product whose stock is too large to
+    table is allocated whole by the ordered fold instead.
     """
-    requests = lines if lines is not None else m.order_lines.where(F.col("order_status") == "ORDERED")
-    requests = requests.select("order_id", "product_id", "order_amount")
-    stock = m.listings.select("product_id", "product_stock")
-    listed = requests.join(stock, "product_id")
-    n = int(m.listings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = listed.repartitionByRange(n, "product_id", "order_id").withColumn(
+    n = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = requests.repartitionByRange(n, "product_id", *order).withColumn(
         "_part", F.spark_partition_id()
     ).checkpoint(eager=True)
     spans = ranged.groupBy("product_id").agg(
         F.countDistinct("_part").alias("_slices"), F.max("product_stock").alias("_opening")
     ).where(F.col("_slices") > 1)
-    # a spanning product with a huge stock cannot be tabled; it is folded whole instead
     too_big = spans.where(F.col("_opening") > TABLE_LIMIT).select("product_id")
     chained = spans.where(F.col("_opening") <= TABLE_LIMIT).select("product_id", "_opening")
     tables = ranged.join(F.broadcast(chained.select("product_id")), "product_id", "left_semi").select(
-        "product_id", "_part", "order_id", "order_amount", "product_stock"
-    ).groupBy("product_id", "_part").applyInPandas(_transfer_table, TABLE_SCHEMA)
+        "product_id", "_part", "order_amount", "product_stock", *order
+    ).groupBy("product_id", "_part").applyInPandas(_transfer_table_by(list(order)), TABLE_SCHEMA)
     starts = tables.join(F.broadcast(chained), "product_id").groupBy("product_id").applyInPandas(
         _chain_tables, START_SCHEMA
     )
     sliced = ranged.join(F.broadcast(too_big), "product_id", "left_anti").join(
         F.broadcast(starts), ["product_id", "_part"], "left"
     ).withColumn("_start", F.coalesce("_chained", "product_stock")).sortWithinPartitions(
-        "_part", "product_id", "order_id"
+        "_part", "product_id", *order
     )
     folded = sliced.select("_part", "order_id", "product_id", "order_amount", "_start").mapInPandas(
         _ship_step, SHIP_SCHEMA
     )
     whole = ranged.join(F.broadcast(too_big), "product_id", "left_semi").select(
         F.lit(0).alias("_part"), "order_id", "product_id", "order_amount",
-        F.col("product_stock").alias("_start"),
+        F.col("product_stock").alias("_start"), *[c for c in order if c != "order_id"],
+    )
+    return folded.unionByName(
+        fold_sorted(whole, "product_id", list(order), _ship_step, SHIP_SCHEMA)
     )
-    folded = folded.unionByName(fold_sorted(whole, "product_id", ["order_id"], _ship_step, SHIP_SCHEMA))
+
+
+def ship_orders(m: Marketplace, lines: DataFrame | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Ship ORDERED lines against stock, per product in order_id order.
+
+    A line ships if 1 <= quantity <= remaining stock; a refused line uses
+    nothing, so a later smaller line may still ship.  Returns the outcome per
+    line and the new ``order_lines`` and ``listings`` tables.  Stock is
+    allocated by :func:`allocate_stock`, which splits a hot product into
+    slices that ship in parallel.
+    """
+    requests = lines if lines is not None else m.order_lines.where(F.col("order_status") == "ORDERED")
+    requests = requests.select("order_id", "product_id", "order_amount")
+    stock = m.listings.select("product_id", "product_stock")
+    folded = allocate_stock(requests.join(stock, "product_id"), ["order_id"])
     unlisted = requests.join(stock, "product_id", "left_anti").select(
         "order_id", "product_id", "order_amount", F.lit(False).alias("shipped"),
         F.lit(None).cast("int").alias("stock_after"),
@@ -244,11 +261,84 @@ def prepare_actions(m: Marketplace, actions: DataFrame) -> tuple[DataFrame, Data
     return known, unknown
 
 
+def _order_step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The status machine per order, with the stock decision of its ship attempt already made."""
+    current, status, last_event = None, None, None
+    for pdf in batches:
+        out = {k: [] for k in ("event_id", "ts", "order_id", "product_id", "action", "accepted",
+                               "status_before", "status_after", "shipped_amount")}
+        cols = [pdf[c].tolist() for c in ("event_id", "ts", "order_id", "product_id", "action", "actor_id",
+                                          "order_status", "buyer_id", "seller_id", "order_amount",
+                                          "_ship_event", "_granted")]
+        for (event_id, ts, order_id, product_id, action, actor, initial, buyer, seller, amount,
+             ship_event, granted) in zip(*cols):
+            if event_id == last_event:
+                continue
+            last_event = event_id
+            if order_id != current:
+                current, status = order_id, initial
+            before, accepted, shipped = status, False, 0
+            rule = TRANSITIONS.get(action)
+            if rule is not None and status == rule[0]:
+                has_seller = seller is not None and not pd.isna(seller)
+                ok = (has_seller and actor == int(seller)) if rule[2] == "seller" else actor == buyer
+                if ok and action == "ship":
+                    ok = event_id == ship_event and bool(granted)
+                    shipped = int(amount) if ok else 0
+                if ok:
+                    status, accepted = rule[1], True
+            for k, v in (("event_id", event_id), ("ts", ts), ("order_id", order_id), ("product_id", product_id),
+                         ("action", action), ("accepted", accepted), ("status_before", before),
+                         ("status_after", status), ("shipped_amount", shipped)):
+                out[k].append(v)
+        yield pd.DataFrame(out)
+
+
+def _per_order_actions(m: Marketplace, known: DataFrame) -> DataFrame:
+    """Strict rules without a per-product fold.
+
+    Stock only ever falls, so once an order's first valid ship attempt is
+    refused for stock, every later attempt is refused too; and a valid cancel
+    or reject before that attempt closes the order.  Each order therefore puts
+    at most one request on its product's stock: its first valid ship attempt,
+    if it comes before any valid cancel or reject.  Those requests are
+    allocated by :func:`allocate_stock` in (ts, event_id) order, which splits a
+    busy product into parallel slices; everything else is a fold per order.
+    """
+    seller = F.col("seller_id")
+    valid_ship = (F.col("action") == "ship") & seller.isNotNull() & (F.col("actor_id") == seller) & (
+        F.col("order_amount") >= 1
+    )
+    valid_close = ((F.col("action") == "cancel") & (F.col("actor_id") == F.col("buyer_id"))) | (
+        (F.col("action") == "reject") & seller.isNotNull() & (F.col("actor_id") == seller)
+    )
+    firsts = known.groupBy("order_id").agg(
+        F.min(F.when(valid_ship, F.struct("ts", "event_id"))).alias("_s"),
+        F.min(F.when(valid_close, F.struct("ts", "event_id"))).alias("_c"),
+    ).where(F.col("_s").isNotNull() & (F.col("_c").isNull() | (F.col("_s") < F.col("_c"))))
+    ordered = m.order_lines.where(F.col("order_status") == "ORDERED").select("order_id", "product_id", "order_amount")
+    requests = firsts.join(ordered, "order_id").join(
+        m.listings.select("product_id", "product_stock"), "product_id"
+    ).select("order_id", "product_id", "order_amount", "product_stock",
+             F.col("_s.ts").alias("_t"), F.col("_s.event_id").alias("_ship_event"))
+    granted = allocate_stock(requests, ["_t", "_ship_event"]).select("order_id", F.col("shipped").alias("_granted"))
+    grants = requests.select("order_id", "_ship_event").join(granted, "order_id")
+    staged = known.join(grants, "order_id", "left")
+    return fold_sorted(staged, "order_id", ["ts", "event_id"], _order_step, ACTION_SCHEMA)
+
+
 def run_order_actions(m: Marketplace, actions: DataFrame | None = None, strict: bool = True) -> DataFrame:
-    """Every distinct action event with its outcome, in the fold's full detail."""
+    """Every distinct action event with its outcome, in full detail.
+
+    Strict rules run as one fold per order plus a sliced stock allocation;
+    the loose rules, where cancels can follow any state, fold per product.
+    """
     actions = m.order_actions if actions is None else actions
     known, unknown = prepare_actions(m, actions)
-    folded = fold_sorted(known, "product_id", ["ts", "event_id"], order_action_step(strict), ACTION_SCHEMA)
+    if strict:
+        folded = _per_order_actions(m, known)
+    else:
+        folded = fold_sorted(known, "product_id", ["ts", "event_id"], order_action_step(strict), ACTION_SCHEMA)
     return folded.unionByName(unknown)
 
 
