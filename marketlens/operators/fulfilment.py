@@ -100,40 +100,56 @@ def allocate_stock(requests: DataFrame, order: list[str]) -> DataFrame:
     slices has a stock transfer table computed per slice; chaining the tables
     gives each slice its starting stock, and then every slice is allocated in
     parallel.  Only products spanning a slice boundary need tables (at most
-    one per boundary), so the chained starts are bounded by the partition
-    count and broadcast.  A spanning product whose stock is too large to
-    table is allocated whole by the ordered fold instead.
+    one per boundary), so their list is bounded by the partition count: it is
+    collected, and the chained starts are broadcast.  A spanning product whose
+    stock is too large to table is allocated whole by the ordered fold instead.
     """
     n = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = requests.repartitionByRange(n, "product_id", *order).withColumn(
         "_part", F.spark_partition_id()
     ).checkpoint(eager=True)
-    spans = ranged.groupBy("product_id").agg(
-        F.countDistinct("_part").alias("_slices"), F.max("product_stock").alias("_opening")
-    ).where(F.col("_slices") > 1)
-    too_big = spans.where(F.col("_opening") > TABLE_LIMIT).select("product_id")
-    chained = spans.where(F.col("_opening") <= TABLE_LIMIT).select("product_id", "_opening")
-    tables = ranged.join(F.broadcast(chained.select("product_id")), "product_id", "left_semi").select(
-        "product_id", "_part", "order_amount", "product_stock", *order
-    ).groupBy("product_id", "_part").applyInPandas(_transfer_table_by(list(order)), TABLE_SCHEMA)
-    starts = tables.join(F.broadcast(chained), "product_id").groupBy("product_id").applyInPandas(
-        _chain_tables, START_SCHEMA
-    )
-    sliced = ranged.join(F.broadcast(too_big), "product_id", "left_anti").join(
-        F.broadcast(starts), ["product_id", "_part"], "left"
-    ).withColumn("_start", F.coalesce("_chained", "product_stock")).sortWithinPartitions(
-        "_part", "product_id", *order
-    )
+    # Slices cover contiguous product ranges, so a product spans slices only if it
+    # ends one slice and starts the next: the first and last product of every
+    # slice (one row per slice, a bounded summary) tell which products span.
+    ends = ranged.groupBy("_part").agg(
+        F.min(F.struct("product_id", "product_stock")).alias("lo"),
+        F.max(F.struct("product_id", "product_stock")).alias("hi"),
+    ).collect()
+    seen: dict[int, list] = {}
+    for r in ends:
+        for end in {(r["lo"]["product_id"], r["lo"]["product_stock"]), (r["hi"]["product_id"], r["hi"]["product_stock"])}:
+            seen.setdefault(end[0], [end[1], set()])[1].add(r["_part"])
+    spans = [{"product_id": pid, "_opening": opening} for pid, (opening, parts) in seen.items() if len(parts) > 1]
+    spark = requests.sparkSession
+    chain = [(r["product_id"], r["_opening"]) for r in spans if r["_opening"] <= TABLE_LIMIT]
+    whole_ids = [r["product_id"] for r in spans if r["_opening"] > TABLE_LIMIT]
+    sliced = ranged
+    if whole_ids:
+        sliced = sliced.where(~F.col("product_id").isin(whole_ids))
+    if chain:
+        chained = spark.createDataFrame(chain, "product_id long, _opening int")
+        tables = ranged.join(F.broadcast(chained.select("product_id")), "product_id", "left_semi").select(
+            "product_id", "_part", "order_amount", "product_stock", *order
+        ).groupBy("product_id", "_part").applyInPandas(_transfer_table_by(list(order)), TABLE_SCHEMA)
+        starts = tables.join(F.broadcast(chained), "product_id").groupBy("product_id").applyInPandas(
+            _chain_tables, START_SCHEMA
+        )
+        sliced = sliced.join(F.broadcast(starts), ["product_id", "_part"], "left").withColumn(
+            "_start", F.coalesce("_chained", "product_stock")
+        )
+    else:
+        sliced = sliced.withColumn("_start", F.col("product_stock"))
+    sliced = sliced.sortWithinPartitions("_part", "product_id", *order)
     folded = sliced.select("_part", "order_id", "product_id", "order_amount", "_start").mapInPandas(
         _ship_step, SHIP_SCHEMA
     )
-    whole = ranged.join(F.broadcast(too_big), "product_id", "left_semi").select(
+    if not whole_ids:
+        return folded
+    whole = ranged.where(F.col("product_id").isin(whole_ids)).select(
         F.lit(0).alias("_part"), "order_id", "product_id", "order_amount",
         F.col("product_stock").alias("_start"), *[c for c in order if c != "order_id"],
     )
-    return folded.unionByName(
-        fold_sorted(whole, "product_id", list(order), _ship_step, SHIP_SCHEMA)
-    )
+    return folded.unionByName(fold_sorted(whole, "product_id", list(order), _ship_step, SHIP_SCHEMA))
 
 
 def ship_orders(m: Marketplace, lines: DataFrame | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
