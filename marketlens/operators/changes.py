@@ -86,11 +86,9 @@ def register_accounts(m: Marketplace, signups: DataFrame) -> tuple[DataFrame, di
     )
     shoppers = m.shoppers.unionByName(assigned.where(F.col("role") == "buyer").select("user_id"))
     shops = m.shops.unionByName(with_defaults(assigned.where(F.col("role") == "seller"), "shops"))
-    outcome = judged.select("event_id", "role").join(
+    outcome = judged.select("event_id", "role", "reason").join(
         assigned.select("event_id", "user_id"), "event_id", "left"
-    ).join(judged.select("event_id", "reason"), "event_id").select(
-        "event_id", "role", F.col("reason").isNull().alias("accepted"), "reason", "user_id"
-    )
+    ).select("event_id", "role", F.col("reason").isNull().alias("accepted"), "reason", "user_id")
     return outcome, {"accounts": accounts, "shoppers": shoppers, "shops": shops}
 
 
