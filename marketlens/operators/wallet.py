@@ -2,7 +2,8 @@
 
 A withdrawal goes through only if it is at most the balance at that moment,
 and a refused one changes nothing, so later withdrawals see the same balance.
-Money is carried through the fold as integer cents.
+Money is carried through the fold as integer cents.  A busy account is split
+into slices that run in parallel whenever its balance is known to cover them.
 """
 
 from __future__ import annotations
@@ -40,14 +41,16 @@ def wallet_rule(balance: int, kind: str, amount) -> tuple[bool, int]:
 
 
 def _wallet_step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Requests sorted by (slice, user, ts, event_id); each slice starts from ``_start`` cents."""
     current, balance, last_event = None, 0, None
     for pdf in batches:
         n = len(pdf)
+        parts = pdf["_part"].to_numpy()
         users = pdf["user_id"].to_numpy()
         events = pdf["event_id"].to_numpy()
         kinds = pdf["kind"].tolist()
         amounts = pdf["amount_cents"].tolist()
-        opening = pdf["opening_cents"].to_numpy()
+        start = pdf["_start"].to_numpy()
         keep = np.ones(n, dtype=bool)
         accepted = np.zeros(n, dtype=bool)
         delta = np.zeros(n, dtype=np.int64)
@@ -57,8 +60,8 @@ def _wallet_step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 keep[i] = False
                 continue
             last_event = events[i]
-            if users[i] != current:
-                current, balance = users[i], int(opening[i])
+            if (parts[i], users[i]) != current:
+                current, balance = (parts[i], users[i]), int(start[i])
             a = amounts[i]
             a = None if a is None or pd.isna(a) else int(a)
             ok, new = wallet_rule(balance, kinds[i], a)
@@ -70,6 +73,93 @@ def _wallet_step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         })
 
 
+SUMMARY_SCHEMA = "user_id long, _part int, net long, need long"
+
+
+def _slice_summary(pdf: pd.DataFrame) -> pd.DataFrame:
+    """A slice's net change and the smallest opening balance at which every withdrawal in it passes."""
+    pdf = pdf.sort_values(["ts", "event_id"]).drop_duplicates("event_id")
+    cents = pdf["amount_cents"]
+    valid = cents.notna() & (cents > 0) & pdf["kind"].isin(KINDS)
+    amount = cents.where(valid, 0).astype("int64").to_numpy()
+    deposit = (pdf["kind"] == "deposit").to_numpy() & valid.to_numpy()
+    withdraw = (pdf["kind"] == "withdraw").to_numpy() & valid.to_numpy()
+    change = np.where(deposit, amount, 0) - np.where(withdraw, amount, 0)
+    before = np.cumsum(change) - change
+    need = int((amount - before)[withdraw].max()) if withdraw.any() else None
+    return pd.DataFrame({"user_id": [pdf["user_id"].iloc[0]], "_part": [pdf["_part"].iloc[0]],
+                         "net": [int(change.sum())], "need": [need]})
+
+
+def _fold_wallets(known: DataFrame) -> DataFrame:
+    """Fold every account's requests in order, splitting busy accounts into parallel slices.
+
+    Requests are range-partitioned on (user, ts, event_id).  An account that
+    spans slices gets a summary per slice (net change and the smallest opening
+    balance at which all its withdrawals pass); while the chained balance
+    covers that need, the slice's start is known and it runs in parallel.
+    From the first slice whose need is not covered, the account's remaining
+    requests are folded in one task from the exact balance reached.  The
+    spanning accounts are at most one per slice boundary, so their summaries
+    are a bounded set, chained on the driver and broadcast back.
+    """
+    spark = known.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = known.repartitionByRange(n, "user_id", "ts", "event_id").withColumn(
+        "_part", F.spark_partition_id()
+    ).checkpoint(eager=True)
+    ends = ranged.groupBy("_part").agg(
+        F.min(F.struct("user_id", "opening_cents")).alias("lo"),
+        F.max(F.struct("user_id", "opening_cents")).alias("hi"),
+    ).collect()
+    seen: dict[int, list] = {}
+    for r in ends:
+        for end in {tuple(r["lo"]), tuple(r["hi"])}:
+            seen.setdefault(end[0], [end[1], set()])[1].add(r["_part"])
+    spanning = {uid: opening for uid, (opening, parts) in seen.items() if len(parts) > 1}
+    starts, serial = [], []
+    if spanning:
+        ids = spark.createDataFrame([(u,) for u in spanning], "user_id long")
+        summaries = ranged.join(F.broadcast(ids), "user_id", "left_semi").select(
+            "user_id", "_part", "ts", "event_id", "kind", "amount_cents"
+        ).groupBy("user_id", "_part").applyInPandas(_slice_summary, SUMMARY_SCHEMA).collect()
+        by_user: dict[int, list] = {}
+        for r in summaries:
+            by_user.setdefault(r["user_id"], []).append((r["_part"], r["net"], r["need"]))
+        for uid, slices in by_user.items():
+            balance = int(spanning[uid])
+            for part, net, need in sorted(slices):
+                if need is not None and balance < need:
+                    serial.append((uid, part, balance))
+                    break
+                starts.append((uid, part, balance))
+                balance += net
+    sliced = ranged
+    tail = None
+    if serial:
+        cut = F.broadcast(spark.createDataFrame(serial, "user_id long, _from int, _serial_start long"))
+        marked = ranged.join(cut, "user_id", "left")
+        is_tail = F.col("_from").isNotNull() & (F.col("_part") >= F.col("_from"))
+        tail = marked.where(is_tail).select(
+            F.lit(-1).alias("_part"), "event_id", "ts", "user_id", "kind", "amount_cents",
+            F.col("_serial_start").alias("_start"),
+        )
+        sliced = marked.where(~is_tail).drop("_from", "_serial_start")
+    if starts:
+        known_starts = F.broadcast(spark.createDataFrame(starts, "user_id long, _part int, _chained long"))
+        sliced = sliced.join(known_starts, ["user_id", "_part"], "left").withColumn(
+            "_start", F.coalesce("_chained", "opening_cents")
+        )
+    else:
+        sliced = sliced.withColumn("_start", F.col("opening_cents"))
+    folded = sliced.sortWithinPartitions("_part", "user_id", "ts", "event_id").select(
+        "_part", "event_id", "ts", "user_id", "kind", "amount_cents", "_start"
+    ).mapInPandas(_wallet_step, WALLET_SCHEMA)
+    if tail is None:
+        return folded
+    return folded.unionByName(fold_sorted(tail, "user_id", ["ts", "event_id"], _wallet_step, WALLET_SCHEMA))
+
+
 def _cents_to_money(c) -> F.Column:
     return (F.col(c).cast("decimal(20,0)") / F.lit(100)).cast(BALANCE_AFTER)
 
@@ -86,7 +176,7 @@ def apply_wallet_events(m: Marketplace, events: DataFrame | None = None) -> tupl
     )
     known = prepared.join(opening, "user_id")
     # Materialised once: the outcome and the new balances are read from it.
-    folded = fold_sorted(known, "user_id", ["ts", "event_id"], _wallet_step, WALLET_SCHEMA).checkpoint(eager=True)
+    folded = _fold_wallets(known).checkpoint(eager=True)
     strangers = prepared.join(opening, "user_id", "left_anti").dropDuplicates(["event_id"]).select(
         "event_id", "user_id", F.lit(False).alias("accepted"),
         F.lit(None).cast(BALANCE_AFTER).alias("balance_after"),
