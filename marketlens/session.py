@@ -7,15 +7,29 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings a job relies on; a cluster sets these once in its defaults.
+# Settings the jobs are designed for; a cluster sets these once in its defaults.
 RECOMMENDED_CONF = {
+    # re-plan at run time: coalesce small shuffles, split skewed join partitions
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # event times and dates are read without a zone
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # stream state that does not fit in executor memory
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
+
+def apply_recommended(spark: SparkSession) -> None:
+    """Set the recommended SQL settings that the session has not set itself."""
+    for key, value in RECOMMENDED_CONF.items():
+        if spark.conf.get(key, None) in (None, ""):
+            spark.conf.set(key, value)
+
 WORK_DIR_CONF = "spark.marketlens.workDir"
 
 
