@@ -53,40 +53,85 @@ def _ship_step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         })
 
 
-# A product whose lines span slices has its slices chained through a table of
-# remaining stock in -> remaining stock out, one entry per possible stock level.
+# A product whose lines span slices is summarised per slice by its valid demand
+# (the sum of its amounts of at least 1), the stock left when the slice starts
+# at the level every earlier slice leaves if it grants everything, and a table
+# of remaining stock in -> out for the small levels reached after a refusal.
 TABLE_LIMIT = 1 << 16
-TABLE_SCHEMA = "product_id long, _part int, table array<int>"
+TABLE_SCHEMA = "product_id long, _part int, _opening long, _level long, _demand long, _after long, table array<int>"
 START_SCHEMA = "product_id long, _part int, _chained int"
+PLAN_SCHEMA = "product_id long, _part int, _opening long, _level long, _demand long, _top int"
 
 
 def _transfer_table_by(order: list[str]):
     def transfer_table(pdf: pd.DataFrame) -> pd.DataFrame:
-        """For one slice of one product: the stock left after the slice, for every starting stock."""
+        """For one slice of one product: the stock left after it from its no-refusal level, and the table."""
         pdf = pdf.sort_values(order)
-        top = max(int(pdf["product_stock"].iloc[0]), 0)
-        level = np.arange(top + 1, dtype=np.int64)
-        for a in pdf["order_amount"].to_numpy():
+        amounts = pdf["order_amount"].to_numpy()
+        stock = int(pdf["_level"].iloc[0])
+        for a in amounts:
+            if 1 <= a <= stock:
+                stock -= int(a)
+        level = np.arange(int(pdf["_top"].iloc[0]) + 1, dtype=np.int64)
+        for a in amounts:
             if a >= 1:
                 level = np.where(level >= a, level - a, level)
-        return pd.DataFrame({"product_id": [pdf["product_id"].iloc[0]], "_part": [pdf["_part"].iloc[0]],
+        first = pdf.iloc[0]
+        return pd.DataFrame({"product_id": [first["product_id"]], "_part": [first["_part"]],
+                             "_opening": [first["_opening"]], "_level": [first["_level"]],
+                             "_demand": [first["_demand"]], "_after": [stock],
                              "table": [level.astype(np.int32).tolist()]})
     return transfer_table
 
 
 def _chain_tables(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Starting stock of each slice of one product: the previous slices' tables applied in order."""
+    """Starting stock of each slice of one product, chaining the slice summaries in order.
+
+    Until the first refusal every slice starts at its no-refusal level and ends
+    at ``_after``.  A refused request leaves less stock than its own amount, so
+    from then on the level is below the product's largest amount and is read
+    from the table; a level that covers the slice's whole demand grants it all.
+    """
     pdf = pdf.sort_values("_part")
     stock = int(pdf["_opening"].iloc[0])
     starts = []
-    for table in pdf["table"]:
+    for level, demand, after, table in zip(pdf["_level"], pdf["_demand"], pdf["_after"], pdf["table"]):
         starts.append(stock)
-        if stock >= 0:
+        if stock == level:
+            stock = int(after)
+        elif stock >= demand:
+            stock -= int(demand)
+        elif stock >= 0:
             stock = int(table[stock])
     return pd.DataFrame({"product_id": pdf["product_id"].to_numpy(), "_part": pdf["_part"].to_numpy(),
                          "_chained": starts})
 
 
+def _slice_plan(summary: list, openings: dict) -> tuple[list, list]:
+    """From per-slice demand and largest amount of the spanning products: table plans and products to fold whole.
+
+    The table of a product needs levels up to its largest amount less one (the
+    most a refusal can leave), and never above its opening stock.  Only a
+    product with an amount beyond ``TABLE_LIMIT`` and a larger stock is folded
+    whole.
+    """
+    by_product: dict[int, list] = {}
+    for r in summary:
+        by_product.setdefault(r["product_id"], []).append(r)
+    plan, whole = [], []
+    for pid, rows in by_product.items():
+        opening = openings[pid]
+        top = max(0, min(opening, max(int(r["_largest"] or 0) for r in rows) - 1))
+        if top > TABLE_LIMIT:
+            whole.append(pid)
+            continue
+        level = opening
+        for r in sorted(rows, key=lambda r: r["_part"]):
+            plan.append((pid, r["_part"], opening, level, int(r["_demand"]), top))
+            level -= int(r["_demand"])
+    return plan, whole
+
+
 def allocate_stock(requests: DataFrame, order: list[str]) -> DataFrame:
     """Allocate each product's stock to its requests in ``order``; a request that does not fit is refused.
 
@@ -96,13 +141,11 @@ def allocate_stock(requests: DataFrame, order: list[str]) -> DataFrame:
     which then drops; a refused request uses nothing.
 
     Requests are range-partitioned on (product, order), so a product with
-    very many requests is split into slices in order.  A product that spans
-    slices has a stock transfer table computed per slice; chaining the tables
-    gives each slice its starting stock, and then every slice is allocated in
-    parallel.  Only products spanning a slice boundary need tables (at most
-    one per boundary), so their list is bounded by the partition count: it is
-    collected, and the chained starts are broadcast.  A spanning product whose
-    stock is too large to table is allocated whole by the ordered fold instead.
+    very many requests is split into slices in order.  Only products spanning
+    a slice boundary need to be chained (at most one per boundary), so their
+    per-slice summaries are bounded by the partition count: they are collected,
+    and the chained starting stocks are broadcast.  Every slice is then
+    allocated in parallel.
     """
     n = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = requests.repartitionByRange(n, "product_id", *order).withColumn(
@@ -119,24 +162,28 @@ def allocate_stock(requests: DataFrame, order: list[str]) -> DataFrame:
     for r in ends:
         for end in {(r["lo"]["product_id"], r["lo"]["product_stock"]), (r["hi"]["product_id"], r["hi"]["product_stock"])}:
             seen.setdefault(end[0], [end[1], set()])[1].add(r["_part"])
-    spans = [{"product_id": pid, "_opening": opening} for pid, (opening, parts) in seen.items() if len(parts) > 1]
+    openings = {pid: opening for pid, (opening, parts) in seen.items() if len(parts) > 1}
     spark = requests.sparkSession
-    chain = [(r["product_id"], r["_opening"]) for r in spans if r["_opening"] <= TABLE_LIMIT]
-    whole_ids = [r["product_id"] for r in spans if r["_opening"] > TABLE_LIMIT]
-    sliced = ranged
-    if whole_ids:
-        sliced = sliced.where(~F.col("product_id").isin(whole_ids))
-    if chain:
-        chained = spark.createDataFrame(chain, "product_id long, _opening int")
-        tables = ranged.join(F.broadcast(chained.select("product_id")), "product_id", "left_semi").select(
-            "product_id", "_part", "order_amount", "product_stock", *order
-        ).groupBy("product_id", "_part").applyInPandas(_transfer_table_by(list(order)), TABLE_SCHEMA)
-        starts = tables.join(F.broadcast(chained), "product_id").groupBy("product_id").applyInPandas(
-            _chain_tables, START_SCHEMA
-        )
-        sliced = sliced.join(F.broadcast(starts), ["product_id", "_part"], "left").withColumn(
-            "_start", F.coalesce("_chained", "product_stock")
-        )
+    sliced, whole_ids = ranged, []
+    if openings:
+        spanning = F.broadcast(spark.createDataFrame([(pid,) for pid in openings], "product_id long"))
+        # One row per slice of a spanning product: at most two per slice.
+        summary = ranged.join(spanning, "product_id", "left_semi").groupBy("product_id", "_part").agg(
+            F.sum(F.when(F.col("order_amount") >= 1, F.col("order_amount")).otherwise(0)).alias("_demand"),
+            F.max("order_amount").alias("_largest"),
+        ).collect()
+        plan, whole_ids = _slice_plan(summary, openings)
+        if whole_ids:
+            sliced = sliced.where(~F.col("product_id").isin(whole_ids))
+        if plan:
+            plans = F.broadcast(spark.createDataFrame(plan, PLAN_SCHEMA))
+            tables = ranged.join(plans, ["product_id", "_part"]).select(
+                "product_id", "_part", "_opening", "_level", "_demand", "_top", "order_amount", *order
+            ).groupBy("product_id", "_part").applyInPandas(_transfer_table_by(list(order)), TABLE_SCHEMA)
+            starts = tables.groupBy("product_id").applyInPandas(_chain_tables, START_SCHEMA)
+            sliced = sliced.join(F.broadcast(starts), ["product_id", "_part"], "left")
+    if "_chained" in sliced.columns:
+        sliced = sliced.withColumn("_start", F.coalesce("_chained", "product_stock"))
     else:
         sliced = sliced.withColumn("_start", F.col("product_stock"))
     sliced = sliced.sortWithinPartitions("_part", "product_id", *order)

@@ -21,14 +21,18 @@ def sequential(lines, stocks):
     return out
 
 
-@pytest.mark.parametrize("seed,hot_stock", [(1, 500), (2, 37), (3, 100_000), (4, -3)])
-def test_sliced_shipping_matches_sequential(spark, seed, hot_stock):
+@pytest.mark.parametrize("seed,hot_stock,huge_amount", [
+    (1, 500, 150), (2, 37, 150), (3, 100_000, 150), (4, -3, 150), (5, 30_000, 150),
+    # Stock far above the table size, with one amount beyond it: that product is folded whole.
+    (6, 10_000_000, 70_000), (7, 200_000, 70_000),
+])
+def test_sliced_shipping_matches_sequential(spark, seed, hot_stock, huge_amount):
     rng = random.Random(seed)
     stocks = {1: hot_stock, 2: 40, 3: 0}
     lines = []
     for oid in range(1, 1201):
         pid = 1 if rng.random() < 0.8 else rng.choice([2, 3])
-        amount = rng.choice([0, 1, 1, 2, 3, 5, 8, 20, 150, -1])
+        amount = rng.choice([0, 1, 1, 2, 3, 5, 8, 20, 150, -1, huge_amount, 60])
         lines.append((oid, pid, amount))
     m = market(spark, listings=[listing(p, 100, stock=s) for p, s in stocks.items()],
                order_lines=[line(o, 7, p, a, "ORDERED") for o, p, a in lines])
