@@ -1,10 +1,12 @@
 """Fulfilment: shipping against stock, the order status machine, and settlement.
 
 Stock is per product and status is per order, and shipping couples the two:
-a line's ship depends on every earlier ship of the same product.  Both folds
-are therefore keyed by product, in (ts, event_id) order for actions and in
-order_id order for bulk shipping.  Everything around the folds (deduplication
-of unknown orders, new snapshots, the ledger) is plain DataFrame work.
+a line's ship depends on every earlier ship of the same product.  Stock is
+therefore allocated by product, in order_id order for bulk shipping and in
+(ts, event_id) order for actions, over range slices chained by small per-slice
+summaries, so a busy product is never handled in one task.  Actions otherwise
+fold per order.  Everything around the folds (deduplication of unknown orders,
+new snapshots, the ledger) is plain DataFrame work.
 """
 
 from __future__ import annotations
@@ -281,36 +283,6 @@ class OrderMachine:
         return True, status, target, shipped
 
 
-def order_action_step(strict: bool = True):
-    def step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        machine = OrderMachine(strict)
-        last_event = None
-        for pdf in batches:
-            out = {k: [] for k in ("event_id", "ts", "order_id", "product_id", "action", "accepted",
-                                   "status_before", "status_after", "shipped_amount")}
-            cols = [pdf[c].tolist() for c in ("event_id", "ts", "order_id", "product_id", "action",
-                                              "actor_id", "order_status", "buyer_id", "seller_id",
-                                              "order_amount", "product_stock")]
-            for (event_id, ts, order_id, product_id, action, actor, initial, buyer, seller,
-                 amount, stock) in zip(*cols):
-                if event_id == last_event:
-                    continue
-                last_event = event_id
-                if product_id != machine.product:
-                    machine.start_product(product_id, stock)
-                seller = None if seller is None or pd.isna(seller) else int(seller)
-                accepted, before, after, shipped = machine.apply(
-                    order_id, initial, action, actor, buyer, seller, int(amount)
-                )
-                for k, v in (("event_id", event_id), ("ts", ts), ("order_id", order_id),
-                             ("product_id", product_id), ("action", action), ("accepted", accepted),
-                             ("status_before", before), ("status_after", after),
-                             ("shipped_amount", shipped)):
-                    out[k].append(v)
-            yield pd.DataFrame(out)
-    return step
-
-
 def prepare_actions(m: Marketplace, actions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split actions into those on known orders (with order and listing fields) and the rest."""
     lines = m.order_lines.select("order_id", "order_status", "buyer_id", "product_id", "order_amount")
@@ -324,60 +296,78 @@ def prepare_actions(m: Marketplace, actions: DataFrame) -> tuple[DataFrame, Data
     return known, unknown
 
 
-def _order_step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _order_step_for(strict: bool):
     """The status machine per order, with the stock decision of its ship attempt already made."""
-    current, status, last_event = None, None, None
-    for pdf in batches:
-        out = {k: [] for k in ("event_id", "ts", "order_id", "product_id", "action", "accepted",
-                               "status_before", "status_after", "shipped_amount")}
-        cols = [pdf[c].tolist() for c in ("event_id", "ts", "order_id", "product_id", "action", "actor_id",
-                                          "order_status", "buyer_id", "seller_id", "order_amount",
-                                          "_ship_event", "_granted")]
-        for (event_id, ts, order_id, product_id, action, actor, initial, buyer, seller, amount,
-             ship_event, granted) in zip(*cols):
-            if event_id == last_event:
-                continue
-            last_event = event_id
-            if order_id != current:
-                current, status = order_id, initial
-            before, accepted, shipped = status, False, 0
-            rule = TRANSITIONS.get(action)
-            if rule is not None and status == rule[0]:
-                has_seller = seller is not None and not pd.isna(seller)
-                ok = (has_seller and actor == int(seller)) if rule[2] == "seller" else actor == buyer
-                if ok and action == "ship":
-                    ok = event_id == ship_event and bool(granted)
-                    shipped = int(amount) if ok else 0
-                if ok:
-                    status, accepted = rule[1], True
-            for k, v in (("event_id", event_id), ("ts", ts), ("order_id", order_id), ("product_id", product_id),
-                         ("action", action), ("accepted", accepted), ("status_before", before),
-                         ("status_after", status), ("shipped_amount", shipped)):
-                out[k].append(v)
-        yield pd.DataFrame(out)
-
-
-def _per_order_actions(m: Marketplace, known: DataFrame) -> DataFrame:
-    """Strict rules without a per-product fold.
-
-    Stock only ever falls, so once an order's first valid ship attempt is
-    refused for stock, every later attempt is refused too; and a valid cancel
-    or reject before that attempt closes the order.  Each order therefore puts
-    at most one request on its product's stock: its first valid ship attempt,
-    if it comes before any valid cancel or reject.  Those requests are
-    allocated by :func:`allocate_stock` in (ts, event_id) order, which splits a
-    busy product into parallel slices; everything else is a fold per order.
+    def order_step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, status, last_event = None, None, None
+        for pdf in batches:
+            out = {k: [] for k in ("event_id", "ts", "order_id", "product_id", "action", "accepted",
+                                   "status_before", "status_after", "shipped_amount")}
+            cols = [pdf[c].tolist() for c in ("event_id", "ts", "order_id", "product_id", "action", "actor_id",
+                                              "order_status", "buyer_id", "seller_id", "order_amount",
+                                              "_ship_event", "_granted")]
+            for (event_id, ts, order_id, product_id, action, actor, initial, buyer, seller, amount,
+                 ship_event, granted) in zip(*cols):
+                if event_id == last_event:
+                    continue
+                last_event = event_id
+                if order_id != current:
+                    current, status = order_id, initial
+                before, accepted, shipped = status, False, 0
+                rule = TRANSITIONS.get(action)
+                if rule is not None and (status == rule[0] or (not strict and action in _LOOSE_STATE)):
+                    has_seller = seller is not None and not pd.isna(seller)
+                    if rule[2] == "seller":
+                        ok = has_seller and (not strict or actor == int(seller))
+                    else:
+                        ok = actor == buyer
+                    if ok and action == "ship":
+                        ok = event_id == ship_event and bool(granted)
+                        shipped = int(amount) if ok else 0
+                    if ok:
+                        status, accepted = rule[1], True
+                for k, v in (("event_id", event_id), ("ts", ts), ("order_id", order_id), ("product_id", product_id),
+                             ("action", action), ("accepted", accepted), ("status_before", before),
+                             ("status_after", status), ("shipped_amount", shipped)):
+                    out[k].append(v)
+            yield pd.DataFrame(out)
+    return order_step
+
+
+def _leaves_ordered(strict: bool):
+    """Condition on an action row: accepted from ORDERED without using stock (it closes the order)."""
+    seller_ok = F.col("seller_id").isNotNull()
+    if strict:
+        seller_ok = seller_ok & (F.col("actor_id") == F.col("seller_id"))
+    by_buyer = F.col("actor_id") == F.col("buyer_id")
+    closing = [a for a, (source, _, _) in TRANSITIONS.items()
+               if a != "ship" and (source == "ORDERED" or (not strict and a in _LOOSE_STATE))]
+    cond = F.lit(False)
+    for action in sorted(closing):
+        who = seller_ok if TRANSITIONS[action][2] == "seller" else by_buyer
+        cond = cond | ((F.col("action") == action) & who)
+    return cond
+
+
+def _per_order_actions(m: Marketplace, known: DataFrame, strict: bool = True) -> DataFrame:
+    """Order actions without a per-product fold, under either rule set.
+
+    No transition leads back to ORDERED and stock only ever falls, so once an
+    order's first valid ship attempt is refused for stock, every later attempt
+    is refused too; and an accepted action that leaves ORDERED before that
+    attempt closes the order.  Each order therefore puts at most one request on
+    its product's stock: its first valid ship attempt, if it comes before any
+    such closing action.  Those requests are allocated by :func:`allocate_stock`
+    in (ts, event_id) order, which splits a busy product into parallel slices;
+    everything else is a fold per order.
     """
     seller = F.col("seller_id")
-    valid_ship = (F.col("action") == "ship") & seller.isNotNull() & (F.col("actor_id") == seller) & (
-        F.col("order_amount") >= 1
-    )
-    valid_close = ((F.col("action") == "cancel") & (F.col("actor_id") == F.col("buyer_id"))) | (
-        (F.col("action") == "reject") & seller.isNotNull() & (F.col("actor_id") == seller)
-    )
+    valid_ship = (F.col("action") == "ship") & seller.isNotNull() & (F.col("order_amount") >= 1)
+    if strict:
+        valid_ship = valid_ship & (F.col("actor_id") == seller)
     firsts = known.groupBy("order_id").agg(
         F.min(F.when(valid_ship, F.struct("ts", "event_id"))).alias("_s"),
-        F.min(F.when(valid_close, F.struct("ts", "event_id"))).alias("_c"),
+        F.min(F.when(_leaves_ordered(strict), F.struct("ts", "event_id"))).alias("_c"),
     ).where(F.col("_s").isNotNull() & (F.col("_c").isNull() | (F.col("_s") < F.col("_c"))))
     ordered = m.order_lines.where(F.col("order_status") == "ORDERED").select("order_id", "product_id", "order_amount")
     requests = firsts.join(ordered, "order_id").join(
@@ -387,22 +377,17 @@ def _per_order_actions(m: Marketplace, known: DataFrame) -> DataFrame:
     granted = allocate_stock(requests, ["_t", "_ship_event"]).select("order_id", F.col("shipped").alias("_granted"))
     grants = requests.select("order_id", "_ship_event").join(granted, "order_id")
     staged = known.join(grants, "order_id", "left")
-    return fold_sorted(staged, "order_id", ["ts", "event_id"], _order_step, ACTION_SCHEMA)
+    return fold_sorted(staged, "order_id", ["ts", "event_id"], _order_step_for(strict), ACTION_SCHEMA)
 
 
 def run_order_actions(m: Marketplace, actions: DataFrame | None = None, strict: bool = True) -> DataFrame:
     """Every distinct action event with its outcome, in full detail.
 
-    Strict rules run as one fold per order plus a sliced stock allocation;
-    the loose rules, where cancels can follow any state, fold per product.
+    Both rule sets run as one fold per order plus a sliced stock allocation.
     """
     actions = m.order_actions if actions is None else actions
     known, unknown = prepare_actions(m, actions)
-    if strict:
-        folded = _per_order_actions(m, known)
-    else:
-        folded = fold_sorted(known, "product_id", ["ts", "event_id"], order_action_step(strict), ACTION_SCHEMA)
-    return folded.unionByName(unknown)
+    return _per_order_actions(m, known, strict).unionByName(unknown)
 
 
 def apply_order_actions(

@@ -11,12 +11,15 @@ from marketlens.operators import fulfilment
 from tests.builders import T0, line, listing, market
 from tests.test_order_actions_model import MOVES
 
+# Actions accepted from any status under the loose rules.
+LOOSE = {"cancel", "finalize", "return", "accept_return"}
+
 ACTIONS = ["ship", "ship", "ship", "reject", "cancel", "finalize", "return", "accept_return", "reject_return",
            "Ship", "refund"]
 STATUSES = ["ORDERED", "ORDERED", "ORDERED", "SHIPPED", "RETURNED", "SELECTED", "FINALIZED"]
 
 
-def sequential(lines, stock, sellers, events):
+def sequential(lines, stock, sellers, events, strict=True):
     status = {o: s for o, (_, _, _, s) in lines.items()}
     left = dict(stock)
     out = {}
@@ -30,9 +33,11 @@ def sequential(lines, stock, sellers, events):
             continue
         buyer, pid, amount, _ = lines[oid]
         rule = MOVES.get(action)
-        ok = rule is not None and status[oid] == rule[0]
-        if ok:
-            ok = actor == sellers.get(pid) if rule[2] == "seller" else actor == buyer
+        ok = rule is not None and (status[oid] == rule[0] or (not strict and action in LOOSE))
+        if ok and rule[2] == "seller":
+            ok = pid in sellers and (not strict or actor == sellers[pid])
+        elif ok:
+            ok = actor == buyer
         if ok and action == "ship":
             ok = pid in left and 1 <= amount <= left[pid]
             if ok:
@@ -43,8 +48,8 @@ def sequential(lines, stock, sellers, events):
     return out, left
 
 
-@pytest.mark.parametrize("seed", [11, 12, 13])
-def test_random_actions_match_sequential(spark, seed):
+@pytest.mark.parametrize("seed,strict", [(11, True), (12, True), (13, True), (14, False), (15, False)])
+def test_random_actions_match_sequential(spark, seed, strict):
     rng = random.Random(seed)
     sellers = {1: 100, 2: 200}
     stock = {1: rng.choice([15, 60, 300]), 2: 10}
@@ -68,11 +73,11 @@ def test_random_actions_match_sequential(spark, seed):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "16")
     try:
-        out, tables = fulfilment.apply_order_actions(m)
+        out, tables = fulfilment.apply_order_actions(m, strict=strict)
         got = {r["event_id"]: (r["accepted"], r["status_after"]) for r in out.collect()}
         final_stock = {r["product_id"]: r["product_stock"] for r in tables["listings"].collect()}
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
-    want, left = sequential(lines, stock, sellers, events)
+    want, left = sequential(lines, stock, sellers, events, strict)
     assert got == want
     assert final_stock == left
