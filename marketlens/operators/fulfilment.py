@@ -296,36 +296,45 @@ def prepare_actions(m: Marketplace, actions: DataFrame) -> tuple[DataFrame, Data
     return known, unknown
 
 
+_STEP_COLUMNS = ("event_id", "ts", "order_id", "product_id", "action", "actor_id", "buyer_id", "seller_id",
+                 "order_amount", "_ship_event", "_granted")
+
+
+def _order_move(status, action, actor, buyer, seller, amount, event_id, ship_event, granted, strict):
+    """One action on an order whose stock decision is already made: (accepted, new status, shipped)."""
+    rule = TRANSITIONS.get(action)
+    if rule is None or not (status == rule[0] or (not strict and action in _LOOSE_STATE)):
+        return False, status, 0
+    if rule[2] == "seller":
+        has_seller = seller is not None and not pd.isna(seller)
+        ok = has_seller and (not strict or actor == int(seller))
+    else:
+        ok = actor == buyer
+    shipped = 0
+    if ok and action == "ship":
+        ok = event_id == ship_event and bool(granted)
+        shipped = int(amount) if ok else 0
+    return (True, rule[1], shipped) if ok else (False, status, 0)
+
+
 def _order_step_for(strict: bool):
-    """The status machine per order, with the stock decision of its ship attempt already made."""
+    """The status machine over rows sorted by (slice, order, ts, event_id); each slice starts at ``_start``."""
     def order_step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, status, last_event = None, None, None
         for pdf in batches:
             out = {k: [] for k in ("event_id", "ts", "order_id", "product_id", "action", "accepted",
                                    "status_before", "status_after", "shipped_amount")}
-            cols = [pdf[c].tolist() for c in ("event_id", "ts", "order_id", "product_id", "action", "actor_id",
-                                              "order_status", "buyer_id", "seller_id", "order_amount",
-                                              "_ship_event", "_granted")]
-            for (event_id, ts, order_id, product_id, action, actor, initial, buyer, seller, amount,
+            cols = [pdf[c].tolist() for c in ("_part", "_start", *_STEP_COLUMNS)]
+            for (part, start, event_id, ts, order_id, product_id, action, actor, buyer, seller, amount,
                  ship_event, granted) in zip(*cols):
                 if event_id == last_event:
                     continue
                 last_event = event_id
-                if order_id != current:
-                    current, status = order_id, initial
-                before, accepted, shipped = status, False, 0
-                rule = TRANSITIONS.get(action)
-                if rule is not None and (status == rule[0] or (not strict and action in _LOOSE_STATE)):
-                    has_seller = seller is not None and not pd.isna(seller)
-                    if rule[2] == "seller":
-                        ok = has_seller and (not strict or actor == int(seller))
-                    else:
-                        ok = actor == buyer
-                    if ok and action == "ship":
-                        ok = event_id == ship_event and bool(granted)
-                        shipped = int(amount) if ok else 0
-                    if ok:
-                        status, accepted = rule[1], True
+                if (part, order_id) != current:
+                    current, status = (part, order_id), start
+                before = status
+                accepted, status, shipped = _order_move(status, action, actor, buyer, seller, amount,
+                                                        event_id, ship_event, granted, strict)
                 for k, v in (("event_id", event_id), ("ts", ts), ("order_id", order_id), ("product_id", product_id),
                              ("action", action), ("accepted", accepted), ("status_before", before),
                              ("status_after", status), ("shipped_amount", shipped)):
@@ -334,6 +343,85 @@ def _order_step_for(strict: bool):
     return order_step
 
 
+STATUS_TABLE_SCHEMA = "order_id long, _part int, order_status string, table map<string,string>"
+# Stands for a missing status in a status table, whose keys cannot be null.
+_NO_STATUS = "\x00"
+
+
+def _status_key(status):
+    return _NO_STATUS if status is None else status
+STATUS_START_SCHEMA = "order_id long, _part int, _chained string"
+
+
+def _status_table_for(strict: bool):
+    def status_table(pdf: pd.DataFrame) -> pd.DataFrame:
+        """For one slice of one order: the status after the slice, for every status it may start in."""
+        pdf = pdf.sort_values(["ts", "event_id"])
+        pdf = pdf[pdf["event_id"].ne(pdf["event_id"].shift())]
+        initial = pdf["order_status"].iloc[0]
+        domain = {initial} | {state for rule in TRANSITIONS.values() for state in rule[:2]}
+        rows = list(zip(*[pdf[c].tolist() for c in _STEP_COLUMNS]))
+        table = {}
+        for start in domain:
+            status = start
+            for (event_id, _, _, _, action, actor, buyer, seller, amount, ship_event, granted) in rows:
+                status = _order_move(status, action, actor, buyer, seller, amount, event_id, ship_event,
+                                     granted, strict)[1]
+            table[_status_key(start)] = _status_key(status)
+        return pd.DataFrame({"order_id": [pdf["order_id"].iloc[0]], "_part": [pdf["_part"].iloc[0]],
+                             "order_status": [initial], "table": [table]})
+    return status_table
+
+
+def _chain_statuses(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Starting status of each slice of one order: the previous slices' tables applied in order."""
+    pdf = pdf.sort_values("_part")
+    status = pdf["order_status"].iloc[0]
+    starts = []
+    for table in pdf["table"]:
+        starts.append(status)
+        status = dict(table)[_status_key(status)]
+        status = None if status == _NO_STATUS else status
+    return pd.DataFrame({"order_id": pdf["order_id"].to_numpy(), "_part": pdf["_part"].to_numpy(),
+                         "_chained": starts})
+
+
+def fold_order_slices(staged: DataFrame, strict: bool) -> DataFrame:
+    """Run the status machine over every order's actions in (ts, event_id) order, busy orders in slices.
+
+    Actions are range-partitioned on (order, ts, event_id).  An order whose
+    actions span slices (at most one per slice boundary) gets, per slice, a
+    table of status in -> status out over the machine's few statuses; chaining
+    the tables gives each slice its starting status, and every slice then runs
+    in parallel.
+    """
+    spark = staged.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = staged.repartitionByRange(n, "order_id", "ts", "event_id").withColumn(
+        "_part", F.spark_partition_id()
+    ).checkpoint(eager=True)
+    ends = ranged.groupBy("_part").agg(F.min("order_id").alias("lo"), F.max("order_id").alias("hi")).collect()
+    seen: dict[int, set] = {}
+    for r in ends:
+        for oid in {r["lo"], r["hi"]}:
+            seen.setdefault(oid, set()).add(r["_part"])
+    spanning = [(oid,) for oid, parts in seen.items() if len(parts) > 1]
+    if spanning:
+        ids = F.broadcast(spark.createDataFrame(spanning, "order_id long"))
+        tables = ranged.join(ids, "order_id", "left_semi").groupBy("order_id", "_part").applyInPandas(
+            _status_table_for(strict), STATUS_TABLE_SCHEMA
+        )
+        starts = tables.groupBy("order_id").applyInPandas(_chain_statuses, STATUS_START_SCHEMA)
+        ranged = ranged.join(F.broadcast(starts), ["order_id", "_part"], "left").withColumn(
+            "_start", F.coalesce("_chained", "order_status")
+        )
+    else:
+        ranged = ranged.withColumn("_start", F.col("order_status"))
+    return ranged.sortWithinPartitions("_part", "order_id", "ts", "event_id").select(
+        "_part", "_start", *_STEP_COLUMNS
+    ).mapInPandas(_order_step_for(strict), ACTION_SCHEMA)
+
+
 def _leaves_ordered(strict: bool):
     """Condition on an action row: accepted from ORDERED without using stock (it closes the order)."""
     seller_ok = F.col("seller_id").isNotNull()
@@ -359,7 +447,8 @@ def _per_order_actions(m: Marketplace, known: DataFrame, strict: bool = True) ->
     its product's stock: its first valid ship attempt, if it comes before any
     such closing action.  Those requests are allocated by :func:`allocate_stock`
     in (ts, event_id) order, which splits a busy product into parallel slices;
-    everything else is a fold per order.
+    everything else is the status machine per order, which splits a busy order
+    the same way (:func:`fold_order_slices`).
     """
     seller = F.col("seller_id")
     valid_ship = (F.col("action") == "ship") & seller.isNotNull() & (F.col("order_amount") >= 1)
@@ -377,7 +466,7 @@ def _per_order_actions(m: Marketplace, known: DataFrame, strict: bool = True) ->
     granted = allocate_stock(requests, ["_t", "_ship_event"]).select("order_id", F.col("shipped").alias("_granted"))
     grants = requests.select("order_id", "_ship_event").join(granted, "order_id")
     staged = known.join(grants, "order_id", "left")
-    return fold_sorted(staged, "order_id", ["ts", "event_id"], _order_step_for(strict), ACTION_SCHEMA)
+    return fold_order_slices(staged, strict)
 
 
 def run_order_actions(m: Marketplace, actions: DataFrame | None = None, strict: bool = True) -> DataFrame:

@@ -81,3 +81,33 @@ def test_random_actions_match_sequential(spark, seed, strict):
     want, left = sequential(lines, stock, sellers, events, strict)
     assert got == want
     assert final_stock == left
+
+
+@pytest.mark.parametrize("seed,strict", [(21, True), (22, False)])
+def test_busy_order_split_over_slices_matches_sequential(spark, seed, strict):
+    rng = random.Random(seed)
+    sellers = {1: 100}
+    stock = {1: 40}
+    lines = {1: (1001, 1, 3, "ORDERED"), 2: (1002, 1, 2, "ORDERED"), 3: (1003, 1, 1, "SHIPPED")}
+    events = []
+    for eid in range(1, 1201):
+        oid = 1 if rng.random() < 0.9 else rng.choice([2, 3])
+        actor = rng.choice([lines[oid][0], 100, 5])
+        events.append((eid, T0 + dt.timedelta(seconds=rng.randint(0, 5000)), oid, actor, rng.choice(ACTIONS)))
+    events += [events[i] for i in range(0, 1200, 53)]  # repeated deliveries of some events
+    m = market(spark,
+               listings=[listing(1, 100, stock=40)],
+               order_lines=[line(o, b, p, a, st) for o, (b, p, a, st) in lines.items()],
+               order_actions=[{"event_id": e, "ts": t, "order_id": o, "actor_id": a, "action": x}
+                              for e, t, o, a, x in events])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        out, tables = fulfilment.apply_order_actions(m, strict=strict)
+        got = {r["event_id"]: (r["accepted"], r["status_after"]) for r in out.collect()}
+        final_stock = {r["product_id"]: r["product_stock"] for r in tables["listings"].collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    want, left = sequential(lines, stock, sellers, events, strict)
+    assert got == want
+    assert final_stock == left
