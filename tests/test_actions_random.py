@@ -111,3 +111,30 @@ def test_busy_order_split_over_slices_matches_sequential(spark, seed, strict):
     want, left = sequential(lines, stock, sellers, events, strict)
     assert got == want
     assert final_stock == left
+
+
+@pytest.mark.parametrize("strict", [True, False])
+def test_busy_order_without_status_matches_sequential(spark, strict):
+    rng = random.Random(31)
+    sellers = {1: 100}
+    stock = {1: 10}
+    lines = {1: (1001, 1, 2, None), 2: (1002, 1, 1, "ORDERED")}
+    events = []
+    for eid in range(1, 601):
+        oid = 1 if rng.random() < 0.9 else 2
+        actor = rng.choice([lines[oid][0], 100, 5])
+        events.append((eid, T0 + dt.timedelta(seconds=rng.randint(0, 3000)), oid, actor, rng.choice(ACTIONS)))
+    m = market(spark,
+               listings=[listing(1, 100, stock=10)],
+               order_lines=[line(o, b, p, a, st) for o, (b, p, a, st) in lines.items()],
+               order_actions=[{"event_id": e, "ts": t, "order_id": o, "actor_id": a, "action": x}
+                              for e, t, o, a, x in events])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        out, _ = fulfilment.apply_order_actions(m, strict=strict)
+        got = {r["event_id"]: (r["accepted"], r["status_after"]) for r in out.collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    want, _ = sequential(lines, stock, sellers, events, strict)
+    assert got == want
