@@ -92,14 +92,14 @@ def _range_least(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.
 
 
 def window_symbols(levels: list[Level], starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each window of ``size`` words, a symbol whose whole reach it holds: a unique number, and the name.
+    """For each window of ``size`` words, the reach of a symbol that lies inside it: first word and end word.
 
-    It is the one with the least name in the highest round that has any, the
+    The symbol is the one with the least name in the highest round that has any, the
     first of several.  So equal windows have the same one, and a symbol serves
     many windows in a row.
     """
-    number, names = np.full(len(starts), -1), np.zeros(len(starts), np.uint64)
-    open_, base = np.arange(len(starts)), 0
+    low, high = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64)
+    open_ = np.arange(len(starts))
     for k, level in reversed(list(enumerate(levels))):
         if not len(open_):
             break
@@ -111,7 +111,6 @@ def window_symbols(levels: list[Level], starts: np.ndarray, size: int) -> tuple[
         last = np.searchsorted(level.high[at], starts[open_] + size, side="right") - 1
         fits = last >= first
         chosen = (_range_least(rank[at], first[fits], last[fits]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        number[open_[fits]] = base + chosen
-        names[open_[fits]] = mix(level.names[chosen] + np.uint64(k))
-        open_, base = open_[~fits], base + len(level.names)
-    return number, names
+        low[open_[fits]], high[open_[fits]] = level.low[chosen], level.high[chosen]
+        open_ = open_[~fits]
+    return low, high

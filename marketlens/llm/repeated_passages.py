@@ -1,11 +1,12 @@
 """Removal of word passages that stand anywhere else in the corpus, by recompression.
 
 1. Each text is parsed into named symbols (see ``recompression``).  Every
-   window of ``size`` words is filed under one symbol inside it.  Neighbouring
-   windows mostly share it, so a text becomes a short list of spans.
+   window of ``size`` words is filed under one symbol inside it, known by the
+   words that it reaches over.  Neighbouring windows mostly share it, so a text
+   becomes a short list of spans.
 2. Spans are counted by symbol.  A symbol seen once proves that none of its
    windows is repeated.  This settles most of a corpus with one small row for
-   about a dozen words.
+   about ten words.
 3. Where all spans of a symbol read the same, all their windows are repeated.
    Elsewhere the single windows are hashed and counted.
 4. Words covered by a repeated window are removed from their texts.
@@ -28,7 +29,7 @@ from marketlens.llm.recompression import parse, window_symbols
 from marketlens.llm.tables import saved
 from marketlens.llm.words import column_words, range_hashes
 
-ROUNDS = 2
+ROUNDS = 3
 
 
 def _windows(first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -47,8 +48,8 @@ def _span_rows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
             if not len(starts):
                 continue
             levels = parse(words.hashes, np.repeat(np.arange(len(first) - 1), np.diff(first)), ROUNDS)
-            number, names = window_symbols(levels, starts, size)
-            new = np.append(True, (number[1:] != number[:-1]) | (text[1:] != text[:-1]))
+            low, high = window_symbols(levels, starts, size)
+            new = np.append(True, (low[1:] != low[:-1]) | (high[1:] != high[:-1]))
             begin = np.flatnonzero(new)
             end = np.append(begin[1:], len(starts)) - 1
             owner = text[begin]
@@ -57,7 +58,7 @@ def _span_rows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
             yield pa.RecordBatch.from_pydict({
                 "doc_id": ids.slice(row).take(pa.array(owner)),
                 "text_check": pa.array(check[owner]),
-                "symbol": pa.array(names[begin].view(np.int64)),
+                "symbol": pa.array(range_hashes(words.hashes, low[begin], high[begin]).view(np.int64)),
                 "span": pa.array(range_hashes(words.hashes, starts[begin], starts[end] + size).view(np.int64)),
                 "first": pa.array((starts[begin] - first[owner]).astype(np.int32)),
                 "last": pa.array((starts[end] - first[owner]).astype(np.int32)),
@@ -128,7 +129,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = 35) -> DataFrame:
         "doc_id long, text_check long, symbol long, span long, first int, last int"), "spans")
     symbols = spans.groupBy("symbol").agg(F.count("*").alias("n"), (F.min("span") == F.max("span")).alias("alike")).where("n > 1")
     key = ["doc_id", "text_check"]
-    found = saved(spans.join(symbols, "symbol").select(*key, "first", "last", "alike").distinct(), "repeated-symbols")
+    found = saved(spans.join(symbols, "symbol").select(*key, "first", "last", "alike"), "repeated-symbols")
 
     def by_text(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*key).agg(F.collect_list(F.struct("first", "last")).alias("spans"))
