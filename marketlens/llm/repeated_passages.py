@@ -41,8 +41,8 @@ def _windows(first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _span_rows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = batch.column("doc_id")
-        for row, words in column_words(batch.column("text")):
+        ids = batch.column("text_id")
+        for row, words in column_words(batch.column("body")):
             first = words.first
             starts, text = _windows(first, size)
             if not len(starts):
@@ -56,7 +56,7 @@ def _span_rows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
             bounds = words_bytes(words, first)
             check = np.array([zlib.crc32(words.data[a:b]) for a, b in bounds], np.int64)
             yield pa.RecordBatch.from_pydict({
-                "doc_id": ids.slice(row).take(pa.array(owner)),
+                "text_id": ids.slice(row).take(pa.array(owner)),
                 "text_check": pa.array(check[owner]),
                 "symbol": pa.array(range_hashes(words.hashes, low[begin], high[begin]).view(np.int64)),
                 "span": pa.array(range_hashes(words.hashes, starts[begin], starts[end] + size).view(np.int64)),
@@ -73,7 +73,7 @@ def words_bytes(words, first: np.ndarray) -> list[tuple[int, int]]:
 def _window_rows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Hashes of the single windows in the spans that each text is listed with."""
     for batch in batches:
-        for row, words in column_words(batch.column("text")):
+        for row, words in column_words(batch.column("body")):
             n = len(words.first) - 1
             spans = batch.column("spans").slice(row, n)
             owner = np.repeat(np.arange(n), spans.value_lengths().to_numpy())
@@ -83,7 +83,7 @@ def _window_rows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Re
             owner = np.repeat(owner, count)
             starts = words.first[owner] + at
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id").slice(row, n).take(pa.array(owner)),
+                "text_id": batch.column("text_id").slice(row, n).take(pa.array(owner)),
                 "text_check": batch.column("text_check").slice(row, n).take(pa.array(owner)),
                 "window": pa.array(range_hashes(words.hashes, starts, starts + size).view(np.int64)),
                 "first": pa.array(at.astype(np.int32)),
@@ -92,7 +92,7 @@ def _window_rows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Re
 
 def _kept_rows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, words in column_words(batch.column("text")):
+        for row, words in column_words(batch.column("body")):
             n = len(words.first) - 1
             spans = batch.column("spans").slice(row, n).to_pylist()
             texts, counts, removed = [], [], []
@@ -109,7 +109,7 @@ def _kept_rows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
                 counts.append(b - a)
                 removed.append(b - a - int(stay.sum()))
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id").slice(row, n), "text": pa.array(texts, pa.large_string()).cast(pa.string()),
+                "doc_id": batch.column("own_id").slice(row, n), "text": pa.array(texts, pa.large_string()).cast(pa.string()),
                 "n_words": pa.array(counts, pa.int64()), "n_removed": pa.array(removed, pa.int64())})
 
 
@@ -123,28 +123,24 @@ def remove_repeated_passages(docs: DataFrame, size: int = 35) -> DataFrame:
     on the texts as given; each place counts, also a second one in the same
     text or in a row that repeats another.  Null texts have no words.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    spans = saved(docs.mapInArrow(
+    # new names for all columns keep the plans of repeated uses alike, so that Spark shuffles the texts once
+    docs = docs.select(F.col("doc_id").cast("long").alias("own_id"), F.col("text").cast("string").alias("body"))
+    # ids may be null or repeated, so a text is found again by its id and a checksum of its words
+    docs = docs.withColumn("text_id", F.coalesce("own_id", F.lit(-1)))
+    spans = saved(docs.select("text_id", "body").mapInArrow(
         lambda batches: _span_rows(batches, size),
-        "doc_id long, text_check long, symbol long, span long, first int, last int"), "spans")
+        "text_id long, text_check long, symbol long, span long, first int, last int"), "spans")
     symbols = spans.groupBy("symbol").agg(F.count("*").alias("n"), (F.min("span") == F.max("span")).alias("alike")).where("n > 1")
-    key = ["doc_id", "text_check"]
+    key = ["text_id", "text_check"]
     found = saved(spans.join(symbols, "symbol").select(*key, "first", "last", "alike"), "repeated-symbols")
-
-    def by_text(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*key).agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-
-    # ids may be null or repeated, so a text is found again by its id and a checksum of its words
-    texts = docs.withColumn("text_check", F.crc32(F.btrim("text", F.lit(" \t\n\u000b\f\r"))))
-    texts = texts.withColumn("text_check", F.coalesce("text_check", F.lit(0))).repartition("doc_id", "text_check")
+    texts = docs.withColumn("text_check", F.coalesce(F.crc32(F.btrim("body", F.lit(" \t\n\u000b\f\r"))), F.lit(0)))
 
     def listed(rows: DataFrame, how: str) -> DataFrame:
-        other = by_text(rows).select(F.col("doc_id").alias("id"), F.col("text_check").alias("check"), "spans")
-        return texts.join(other, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_check") == F.col("check")), how).select(
-            "doc_id", "text_check", "text", "spans")
+        return texts.join(rows.groupBy(*key).agg(F.collect_list(F.struct("first", "last")).alias("spans")), key, how)
 
-    windows = saved(listed(found.where("not alike"), "inner").mapInArrow(
-        lambda batches: _window_rows(batches, size), "doc_id long, text_check long, window long, first int"), "windows")
+    # not saved: all that follows is one query, in which the texts are shuffled once and read three times
+    windows = listed(found.where("not alike"), "inner").mapInArrow(
+        lambda batches: _window_rows(batches, size), "text_id long, text_check long, window long, first int")
     again = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1")
     single = windows.join(again, "window", "left_semi").select(*key, "first", F.col("first").alias("last"))
     repeated = found.where("alike").select(*key, "first", "last").unionByName(single)
