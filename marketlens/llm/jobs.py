@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.llm.contamination import find_leaks
 from marketlens.llm.near_duplicates import find_near_duplicates
 from marketlens.llm.repeated_lines import drop_repeated_lines
 from marketlens.llm.repeated_passages import remove_repeated_passages
+from marketlens.llm.toxicity import fit_toxicity, score_toxicity
+from marketlens.llm.url_filter import Rule, judge_urls
+
+URL_RULES = (
+    Rule("allow", "org"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
 
 
 def near_duplicates(spark: SparkSession, path: str) -> DataFrame:
@@ -25,3 +36,27 @@ def repeated_passages(spark: SparkSession, path: str) -> DataFrame:
     """Word counts of each document, and a digest of the text left without passages that stand elsewhere too."""
     kept = remove_repeated_passages(spark.read.parquet(f"{path}/documents.parquet"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def page_verdicts(spark: SparkSession, path: str) -> DataFrame:
+    """Which crawled pages may be used, by their URLs."""
+    return judge_urls(spark.read.parquet(f"{path}/pages.parquet"), URL_RULES)
+
+
+def held_out_rows() -> Column:
+    """Whether a document is kept from training and left to measure with: a fifth, by a checksum of the id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, path: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones that are not held out."""
+    docs = spark.read.parquet(f"{path}/documents.parquet").select("doc_id", "text")
+    model = fit_toxicity(docs, spark.read.parquet(f"{path}/labels.parquet").where(~held_out_rows()))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out_rows().alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, path: str) -> DataFrame:
+    """Documents that hold test items, with the items and alignment scores."""
+    return find_leaks(spark.read.parquet(f"{path}/documents.parquet"), spark.read.parquet(f"{path}/benchmark.parquet"))

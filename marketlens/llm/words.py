@@ -19,6 +19,7 @@ SPACES = b" \t\n\x0b\x0c\r"
 CHUNK_BYTES = 4 << 20
 
 _IS_SPACE = np.isin(np.arange(256), list(SPACES))
+_IS_BREAK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
@@ -41,6 +42,19 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+class Ranges:
+    """Hashes of ranges of 64-bit ``values``, the same for equal ranges anywhere."""
+
+    def __init__(self, values: np.ndarray) -> None:
+        self._sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * powers(_BASE, len(values)), out=self._sums[1:])
+        self._inverse = powers(pow(_BASE, -1, 2**64), len(values) + 1)
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        spread = (self._sums[ends] - self._sums[starts]) * self._inverse[starts]
+        return mix(spread + (ends - starts).astype(np.uint64))
+
+
 @dataclass
 class Words:
     """Words of consecutive texts: hashes, byte ranges in ``data``, and each text's first word in ``first``."""
@@ -50,6 +64,7 @@ class Words:
     ends: np.ndarray
     first: np.ndarray
     data: np.ndarray
+    bytes: Ranges
 
     def texts(self) -> Iterator[tuple[int, int, int]]:
         """Number, first word and end word of each text."""
@@ -58,11 +73,8 @@ class Words:
 
 
 def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """One hash for each range of ``values`` (64-bit), the same for equal ranges anywhere."""
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * powers(_BASE, len(values)), out=sums[1:])
-    inverse = powers(pow(_BASE, -1, 2**64), len(values) + 1)
-    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    """One hash for each range of ``values``."""
+    return Ranges(values).hashes(starts, ends)
 
 
 def text_chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -82,26 +94,30 @@ def text_chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int
         row = end
 
 
-def split_words(data: np.ndarray, rows: np.ndarray, lower: bool = False) -> Words:
-    """The words of texts that lie one after another in ``data``; ``rows`` has where each begins, and the end."""
+def split_words(data: np.ndarray, rows: np.ndarray, lower: bool = False, plain: bool = False) -> Words:
+    """The words of texts that lie one after another in ``data``; ``rows`` has where each begins, and the end.
+
+    ``lower`` takes A-Z as a-z; ``plain`` lets ASCII punctuation and control characters part words as well.
+    """
     if lower:
         data = _LOWER[data]
     n = len(data)
     space = np.ones(n + 2, bool)
-    space[1:-1] = _IS_SPACE[data]
+    space[1:-1] = (_IS_BREAK if plain else _IS_SPACE)[data]
     begins = ~space[1:-1] & space[:-2]
     stops = ~space[1:-1] & space[2:]
     edges = rows[(rows > 0) & (rows < n)]  # a word never runs on into the next text
     begins[edges] = ~space[1:-1][edges]
     stops[edges - 1] = ~space[1:-1][edges - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    return Words(range_hashes(_BYTE_VALUES[data], starts, ends), starts, ends, np.searchsorted(starts, rows), data)
+    ranges = Ranges(_BYTE_VALUES[data])
+    return Words(ranges.hashes(starts, ends), starts, ends, np.searchsorted(starts, rows), data, ranges)
 
 
-def column_words(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, Words]]:
+def column_words(column: pa.Array, lower: bool = False, plain: bool = False) -> Iterator[tuple[int, Words]]:
     """:func:`split_words` over a whole column, in runs of whole texts; each with its first row."""
     for row, _, data, rows in text_chunks(column):
-        yield row, split_words(data, rows, lower)
+        yield row, split_words(data, rows, lower, plain)
 
 
 def shingle_sets(words: Words, size: int) -> Iterator[np.ndarray]:
