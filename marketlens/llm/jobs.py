@@ -6,9 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.contamination import find_leaks
+from marketlens.llm.language_model import score_texts
+from marketlens.llm.licenses import scan_licences
 from marketlens.llm.near_duplicates import find_near_duplicates
+from marketlens.llm.nearest_vectors import nearest_vectors
 from marketlens.llm.repeated_lines import drop_repeated_lines
 from marketlens.llm.repeated_passages import remove_repeated_passages
+from marketlens.llm.segmentation import decode_segmentations, sample_segmentations
 from marketlens.llm.toxicity import fit_toxicity, score_toxicity
 from marketlens.llm.url_filter import Rule, judge_urls
 
@@ -21,6 +25,11 @@ URL_RULES = (
 )
 
 
+def licences(spark: SparkSession, path: str) -> DataFrame:
+    """Licences that documents say they are under, with the notice and its differences from the usual wording."""
+    return scan_licences(spark.read.parquet(f"{path}/documents.parquet"))
+
+
 def near_duplicates(spark: SparkSession, path: str) -> DataFrame:
     """Groups of documents that share 85 % of their five-word shingles."""
     return find_near_duplicates(spark.read.parquet(f"{path}/documents.parquet"))
@@ -60,3 +69,20 @@ def toxicity_scores(spark: SparkSession, path: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, path: str) -> DataFrame:
     """Documents that hold test items, with the items and alignment scores."""
     return find_leaks(spark.read.parquet(f"{path}/documents.parquet"), spark.read.parquet(f"{path}/benchmark.parquet"))
+
+
+def text_segmentations(spark: SparkSession, path: str) -> DataFrame:
+    """Two sampled segmentations of every document, and whether each spells the text again."""
+    spelled = decode_segmentations(sample_segmentations(spark.read.parquet(f"{path}/documents.parquet")))
+    return spelled.select("doc_id", "sample", "pieces", "log_chance", "log_included", F.sha2("text", 256).alias("text_sha256"))
+
+
+def text_scores(spark: SparkSession, path: str) -> DataFrame:
+    """How well the corpus predicts each of its documents."""
+    return score_texts(spark.read.parquet(f"{path}/documents.parquet"))
+
+
+def similar_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = spark.read.parquet(f"{path}/embeddings.parquet")
+    return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))

@@ -55,6 +55,11 @@ class Ranges:
         return mix(spread + (ends - starts).astype(np.uint64))
 
 
+def byte_ranges(data: np.ndarray) -> Ranges:
+    """Hashes of byte strings within ``data``."""
+    return Ranges(_BYTE_VALUES[data])
+
+
 @dataclass
 class Words:
     """Words of consecutive texts: hashes, byte ranges in ``data``, and each text's first word in ``first``."""
@@ -110,7 +115,7 @@ def split_words(data: np.ndarray, rows: np.ndarray, lower: bool = False, plain:
     begins[edges] = ~space[1:-1][edges]
     stops[edges - 1] = ~space[1:-1][edges - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    ranges = Ranges(_BYTE_VALUES[data])
+    ranges = byte_ranges(data)
     return Words(ranges.hashes(starts, ends), starts, ends, np.searchsorted(starts, rows), data, ranges)
 
 
