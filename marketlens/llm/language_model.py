@@ -30,21 +30,21 @@ def _texts(words: Words) -> np.ndarray:
     return np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
 
 
-def _counts(keys: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
-    """Each key once with its count, and the least and largest id that holds it."""
-    order = np.lexsort((ids, keys))
-    keys, ids = keys[order], ids[order]
-    first = np.flatnonzero(np.append(np.ones(min(len(keys), 1), bool), keys[1:] != keys[:-1]))
-    last = np.append(first[1:], len(keys)) - 1 if len(first) else first
-    return pa.RecordBatch.from_pydict({"key": pa.array(keys[first]), "n": pa.array(last - first + 1),
-                                       "least": pa.array(ids[first]), "most": pa.array(ids[last])})
+def _counts(keys: np.ndarray, text: np.ndarray) -> pa.RecordBatch:
+    """Each key once with its count, and the number of texts that hold it."""
+    order = np.lexsort((text, keys))
+    keys, text = keys[order], text[order]
+    new = np.append(np.ones(min(len(keys), 1), bool), keys[1:] != keys[:-1])
+    first = np.flatnonzero(new)
+    new[1:] |= text[1:] != text[:-1]
+    texts = np.diff(np.append(0, np.cumsum(new))[np.append(first, len(keys))])
+    return pa.RecordBatch.from_pydict({"key": pa.array(keys[first]), "n": pa.array(np.diff(np.append(first, len(keys)))), "texts": pa.array(texts)})
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-        for row, words in column_words(batch.column("text"), lower=True, plain=True):
-            yield _counts(words.hashes.view(np.int64), ids[row + _texts(words)])
+        for _, words in column_words(batch.column("text"), lower=True, plain=True):
+            yield _counts(words.hashes.view(np.int64), _texts(words))
 
 
 class _Numbered:
@@ -68,10 +68,8 @@ class _Numbered:
 
 def _gram_counts(batches: Iterator[pa.RecordBatch], numbered: _Numbered, size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-        for row, words in column_words(batch.column("text"), lower=True, plain=True):
-            keys, text = numbered.grams(words, size)
-            yield _counts(keys, ids[row + text])
+        for _, words in column_words(batch.column("text"), lower=True, plain=True):
+            yield _counts(*numbered.grams(words, size))
 
 
 def _gram_rows(batches: Iterator[pa.RecordBatch], numbered: _Numbered, size: int) -> Iterator[pa.RecordBatch]:
@@ -102,8 +100,8 @@ def score_texts(docs: DataFrame, order: int = 2) -> DataFrame:
     ``score``, the mean natural logarithm of a word's score, null for a
     document without words.  Rows that repeat an id are one document.
 
-    All documents are counted.  An n-gram that one document alone holds is
-    left out of the tables, as a text must not vouch for itself.  The
+    All documents are counted.  An n-gram that one row alone holds is left
+    out of the tables, as a text must not vouch for itself.  The
     vocabulary is the 2**18 most frequent words that several documents hold;
     any other word scores as one seen once.  Words are compared without case
     or punctuation.
@@ -111,14 +109,14 @@ def score_texts(docs: DataFrame, order: int = 2) -> DataFrame:
     if not 1 <= order <= 3:
         raise ValueError("order must be 1, 2 or 3")
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63)).alias("doc_id"), F.col("text").cast("string").alias("text"))
-    schema = "key long, n long, least long, most long"
+    schema = "key long, n long, texts long"
 
     def shared(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("key").agg(F.sum("n").alias("n"), F.min("least").alias("least"), F.max("most").alias("most"))
+        return counts.groupBy("key").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts"))
 
     words = saved(shared(docs.mapInArrow(_word_counts, schema)), "word-counts")
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] or 1
-    top = words.where("least < most").orderBy(F.desc("n"), "key").limit(1 << WORD_BITS).select("key", "n").toPandas()
+    top = words.where("texts > 1").orderBy(F.desc("n"), "key").limit(1 << WORD_BITS).select("key", "n").toPandas()
     hashes = top["key"].to_numpy(np.int64).view(np.uint64)
     by_hash = np.argsort(hashes)
     numbered, counts = _Numbered(hashes[by_hash]), top["n"].to_numpy(np.int64)[by_hash]
@@ -128,7 +126,7 @@ def score_texts(docs: DataFrame, order: int = 2) -> DataFrame:
 
     known = docs.sparkSession.createDataFrame(pa.table({"key": np.arange(len(counts)), "n": counts, "score": scores}))
     for size in range(2, order + 1):
-        grams = shared(docs.mapInArrow(lambda batches, size=size: _gram_counts(batches, numbered, size), schema)).where("least < most")
+        grams = shared(docs.mapInArrow(lambda batches, size=size: _gram_counts(batches, numbered, size), schema)).where("texts > 1")
         context = known.select(F.col("key").alias("context"), F.col("n").alias("context_n"))
         ending = known.select(F.col("key").alias("ending"), (F.col("score") + math.log(BACKOFF)).alias("shorter"))
         known = saved(
