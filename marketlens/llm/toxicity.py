@@ -15,6 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import FMClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,6 +60,15 @@ def _term_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"toxic": batch.column("toxic").slice(row, n), "terms": pa.array(own, pa.list_(pa.int64()))})
 
 
+def _features(batches: Iterator[pa.RecordBatch], terms: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A one for each of the sorted ``terms`` that a row holds, else a zero."""
+    for batch in batches:
+        for at in range(0, len(batch), 1000):
+            part = batch.slice(at, 1000)
+            own = [np.isin(terms, np.asarray(t.values).view(np.uint64)).astype(float) for t in part.column("terms")]
+            yield pa.RecordBatch.from_pydict({"toxic": part.column("toxic"), "held": pa.array(own, pa.list_(pa.float64()))})
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_terms: int = 512,
                  factors: int = 4, iterations: int = 100) -> ToxicityModel:
     """Learn which terms go with ``labels.toxic`` (0 or 1).
@@ -84,9 +94,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max
     score = (F.col("t") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share) + 1)
     best = seen.select("term", score.alias("score")).orderBy(F.abs("score").desc(), "term").limit(max_terms).toPandas()
     terms = np.sort(best["term"].to_numpy().view(np.uint64))
-    known = F.array(*[F.lit(int(t)) for t in terms.view(np.int64)])
-    data = saved(rows.select("toxic", array_to_vector(F.transform(
-        known, lambda t: F.array_contains("terms", t).cast("double"))).alias("features")), "toxicity-features")
+    data = saved(rows.mapInArrow(lambda batches: _features(batches, terms), "toxic double, held array<double>"), "toxicity-features")
+    # the assembler stores the mostly empty vectors as sparse ones
+    data = VectorAssembler(inputCols=["vector"], outputCol="features").transform(
+        data.select("toxic", array_to_vector("held").alias("vector"))).select("toxic", "features")
     model = FMClassifier(labelCol="toxic", featuresCol="features", factorSize=factors, maxIter=iterations,
                          stepSize=0.05, regParam=1e-4, seed=5).fit(data.coalesce(8))
     return ToxicityModel(terms, model.linear.toArray(), model.factors.toArray(), model.intercept)
