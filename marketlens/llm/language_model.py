@@ -26,6 +26,19 @@ BACKOFF = 0.4
 WORD_BITS = 18  # the vocabulary has at most 2**18 words, and three of them fit in a long
 
 
+# a filter of one bit for each remainder, 4 MB at any size of the tables, spares most unknown n-grams the join
+FILTER_SLOTS = 33_554_393
+
+
+def _filter(keys: DataFrame) -> np.ndarray:
+    """Bits set for the remainders of all ``keys``."""
+    slots = keys.select((F.col("key") % FILTER_SLOTS).alias("slot")).groupBy(F.shiftright("slot", 6).alias("at")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).toPandas()
+    out = np.zeros(FILTER_SLOTS // 64 + 1, np.int64)
+    out[slots["at"].to_numpy(np.int64)] = slots["bits"].to_numpy(np.int64)
+    return out
+
+
 def _texts(words: Words) -> np.ndarray:
     return np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
 
@@ -72,10 +85,13 @@ def _gram_counts(batches: Iterator[pa.RecordBatch], numbered: _Numbered, size: i
             yield _counts(*numbered.grams(words, size))
 
 
-def _gram_rows(batches: Iterator[pa.RecordBatch], numbered: _Numbered, size: int) -> Iterator[pa.RecordBatch]:
+def _gram_rows(batches: Iterator[pa.RecordBatch], numbered: _Numbered, size: int, known: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, words in column_words(batch.column("text"), lower=True, plain=True):
             keys, text = numbered.grams(words, size)
+            slot = keys % FILTER_SLOTS
+            maybe = (known[slot >> 6] >> (slot & 63) & 1).astype(bool)
+            keys, text = keys[maybe], text[maybe]
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id").take(pa.array(row + text)), "key": pa.array(keys)})
 
 
@@ -133,7 +149,7 @@ def score_texts(docs: DataFrame, order: int = 2) -> DataFrame:
             grams.withColumn("context", F.shiftright("key", WORD_BITS)).join(context, "context")
             .withColumn("ending", F.col("key").bitwiseAND((1 << WORD_BITS * (size - 1)) - 1)).join(ending, "ending")
             .select("key", "n", F.log(F.col("n") / F.col("context_n")).alias("score"), "shorter"), "n-gram-scores")
-        rows = docs.mapInArrow(lambda batches, size=size: _gram_rows(batches, numbered, size), "doc_id long, key long")
+        rows = docs.mapInArrow(lambda batches, size=size, bits=_filter(known): _gram_rows(batches, numbered, size, bits), "doc_id long, key long")
         gains = rows.join(known.select("key", (F.col("score") - F.col("shorter")).alias("gain")), "key")
         sums = sums.unionByName(gains.groupBy("doc_id").agg(F.sum("gain").alias("total")).select(
             "doc_id", F.lit(0).cast("long").alias("n_words"), "total"))
