@@ -58,7 +58,7 @@ def running_totals(
     )
     out = local.join(offsets, ["_part", *keys], "inner")
     if position:
-        out = out.withColumn(position, (F.col("_local") + F.col("_off")).cast("int"))
+        out = out.withColumn(position, F.col("_local") + F.col("_off"))
     for name in sums:
         prior = F.col(f"_o_{name}")
         out = out.withColumn(name, F.when(prior.isNull(), F.col(f"_r_{name}")).otherwise(prior + F.col(f"_r_{name}")))

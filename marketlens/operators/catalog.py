@@ -160,7 +160,7 @@ def review_feed(m: Marketplace, product_id: int | None = None) -> DataFrame:
         authored, ["product_id"], [F.col("post_date").desc(), F.col("review_id").asc()]
     )
     return numbered.select(
-        "product_id", "position", "review_id", "username", "star_count", "review_content",
+        "product_id", F.col("position").cast("int").alias("position"), "review_id", "username", "star_count", "review_content",
         "post_date",
     )
 

@@ -9,6 +9,8 @@ so a key claimed by very many rows is still decided by partial aggregation.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,34 @@ def _earliest_claims(df: DataFrame, key: Column, name: str) -> DataFrame:
     return claims.groupBy("_k").agg(F.min("_at").alias(name))
 
 
+def _settle_claims(contenders: DataFrame) -> DataFrame:
+    """``(ts, event_id, _claim)``: null for sign-ups that get all they claim, else what an earlier one took.
+
+    In each round those that come first for all their values are accepted, and
+    those that want one of these values are refused.  The rest go on.
+    """
+    claims = {"_u": "username", "_e": "email", "_t": "tax number"}
+    left = contenders.select(*ORDER, *claims).distinct().checkpoint()
+    settled = []
+    while settled == [] or not left.isEmpty():
+        ranked = left
+        for key in claims:
+            first = _earliest_claims(left, F.col(key), f"_f{key}").withColumnRenamed("_k", key)
+            ranked = ranked.join(first, key, "left")
+        is_first = [F.col(key).isNull() | (F.col(f"_f{key}") == F.struct(*ORDER)) for key in claims]
+        won = ranked.where(is_first[0] & is_first[1] & is_first[2]).select(*ORDER, *claims).checkpoint()
+        rest = left.join(won, list(ORDER), "left_anti")
+        for key in claims:
+            rest = rest.join(won.select(key, F.lit(True).alias(f"_w{key}")).where(F.col(key).isNotNull()).distinct(), key, "left")
+        rest = rest.withColumn("_claim", _first_reason(
+            *[(F.col(f"_w{key}").isNotNull(), f"{name} claimed earlier in batch") for key, name in claims.items()]
+        )).checkpoint()
+        settled += [won.select(*ORDER, F.lit(None).cast("string").alias("_claim")),
+                    rest.where(F.col("_claim").isNotNull()).select(*ORDER, "_claim")]
+        left = rest.where(F.col("_claim").isNull()).select(*ORDER, *claims)
+    return reduce(DataFrame.unionByName, settled)
+
+
 def register_accounts(m: Marketplace, signups: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Register buyers and sellers in bulk.
 
@@ -45,7 +75,8 @@ def register_accounts(m: Marketplace, signups: DataFrame) -> tuple[DataFrame, di
     surname, email, and for sellers business_name and tax_number.  A sign-up
     needs every field; its username and email (and a seller's tax number) must
     be free, compared without case or trailing spaces, both among existing
-    accounts and within the batch, where the earliest claim wins.  Accepted
+    accounts and within the batch, where the earliest claim wins.  Only an
+    accepted sign-up holds what it claims.  Accepted
     sign-ups get user ids after the current largest, a zero balance and a
     buyer or seller row.
     """
@@ -65,17 +96,8 @@ def register_accounts(m: Marketplace, signups: DataFrame) -> tuple[DataFrame, di
         (F.col("_te").isNotNull(), "email taken"),
         (F.col("_tt").isNotNull(), "tax number taken"),
     ))
-    contenders = s.where(F.col("_pre").isNull())
-    first_u = _earliest_claims(contenders, F.col("_u"), "_fu").withColumnRenamed("_k", "_u")
-    first_e = _earliest_claims(contenders, F.col("_e"), "_fe").withColumnRenamed("_k", "_e")
-    first_t = _earliest_claims(contenders, F.col("_t"), "_ft").withColumnRenamed("_k", "_t")
-    me = F.struct(*ORDER)
-    judged = s.join(first_u, "_u", "left").join(first_e, "_e", "left").join(first_t, "_t", "left").withColumn(
-        "reason", F.coalesce("_pre", _first_reason(
-            (F.col("_fu") != me, "username claimed earlier in batch"),
-            (F.col("_fe") != me, "email claimed earlier in batch"),
-            (F.col("_t").isNotNull() & (F.col("_ft") != me), "tax number claimed earlier in batch"),
-        ))
+    judged = s.join(_settle_claims(s.where(F.col("_pre").isNull())), ["ts", "event_id"], "left").withColumn(
+        "reason", F.coalesce("_pre", "_claim")
     )
     accepted = judged.where(F.col("reason").isNull())
     accounts, assigned = append_rows(
@@ -100,10 +122,10 @@ def update_profiles(m: Marketplace, edits: DataFrame) -> tuple[DataFrame, dict[s
     """Apply profile edits: the last edit per user wins, and unique keys must still hold.
 
     ``edits``: event_id, ts, user_id and any of the contact and business
-    columns (a null leaves the stored value).  A winning edit is refused if its
-    username, email or tax number, compared without case or trailing spaces,
-    is held by another user after the batch; between two edits claiming the
-    same value the earlier wins.
+    columns (a null leaves the stored value).  A winning edit is refused if it
+    changes the username, email or tax number to one that another user has
+    stored, compared without case or trailing spaces; between two edits
+    claiming the same value the earlier wins.
     """
     given = [c for c in CONTACT + BUSINESS if c in edits.columns]
     last = edits.groupBy("user_id").agg(
@@ -124,16 +146,19 @@ def update_profiles(m: Marketplace, edits: DataFrame) -> tuple[DataFrame, dict[s
             shop_after = shop_after.withColumn(c, F.coalesce(f"_new_{c}", c))
     edited = known.select("user_id", F.struct(*ORDER).alias("_at"))
 
-    def conflicts(table: DataFrame, column: str) -> DataFrame:
-        held = table.select("user_id", fold(column).alias("_k")).join(edited, "user_id", "left")
-        stored_holder = held.where(F.col("_at").isNull()).select("_k").distinct().withColumn("_stored", F.lit(True))
-        first_edit = held.where(F.col("_at").isNotNull()).groupBy("_k").agg(F.min("_at").alias("_first"))
-        return held.where(F.col("_at").isNotNull()).join(stored_holder, "_k", "left").join(first_edit, "_k").where(
+    def conflicts(before: DataFrame, table: DataFrame, column: str) -> DataFrame:
+        stored = before.select("user_id", fold(column).alias("_k"))
+        changed = table.select("user_id", fold(column).alias("_k")).join(edited, "user_id").join(
+            stored.withColumnRenamed("_k", "_b"), "user_id"
+        ).where(~F.col("_k").eqNullSafe(F.col("_b")))
+        holder = stored.select("_k").distinct().withColumn("_stored", F.lit(True))
+        first_edit = changed.groupBy("_k").agg(F.min("_at").alias("_first"))
+        return changed.join(holder, "_k", "left").join(first_edit, "_k").where(
             F.col("_stored").isNotNull() | (F.col("_at") != F.col("_first"))
         ).select("user_id", F.lit(f"{column} taken").alias("_why"))
 
-    refused = conflicts(after, "username").unionByName(conflicts(after, "email")).unionByName(
-        conflicts(shop_after, "tax_number")
+    refused = conflicts(m.accounts, after, "username").unionByName(conflicts(m.accounts, after, "email")).unionByName(
+        conflicts(m.shops, shop_after, "tax_number")
     ).groupBy("user_id").agg(F.min("_why").alias("_why"))
     outcome = last.join(refused, "user_id", "left").join(
         m.accounts.select("user_id", F.lit(True).alias("_acct")), "user_id", "left"
@@ -350,10 +375,10 @@ def apply_favorite_changes(m: Marketplace, changes: DataFrame) -> tuple[DataFram
 
     ``changes``: event_id, ts, op ('add' or 'remove'), user_id, product_id.
     An add needs a listed product and sets the date to its ts; a later add
-    restores a removed pair.
+    restores a removed pair.  A favourite whose product is gone can be removed.
     """
-    valid = changes.where(F.col("op").isin("add", "remove")).join(
-        m.listings.select("product_id"), "product_id", "left_semi"
+    valid = changes.where(F.col("op") == "add").join(m.listings.select("product_id"), "product_id", "left_semi").unionByName(
+        changes.where(F.col("op") == "remove")
     )
     last = valid.groupBy("user_id", "product_id").agg(
         F.max_by(F.struct("op", "ts", "event_id"), F.struct(*ORDER)).alias("_l")

@@ -150,7 +150,8 @@ def retire_listings(m: Marketplace, requests: DataFrame) -> tuple[DataFrame, dic
 
     ``requests`` has seller_id and product_id.  A request by anyone but the
     owner, or for a listing with an open line (a cart line is open), is
-    refused and changes nothing.  Retired listings lose their photos.
+    refused and changes nothing.  Retired listings lose their photos and are
+    updated as of now.
     """
     owned = requests.select("product_id", "seller_id").join(
         m.listings.select("product_id", "seller_id"), ["product_id", "seller_id"], "left_semi"
@@ -169,6 +170,8 @@ def retire_listings(m: Marketplace, requests: DataFrame) -> tuple[DataFrame, dic
     flag = retired.withColumn("_r", F.lit(True))
     listings = m.listings.join(flag, "product_id", "left").withColumn(
         "is_deleted", F.when(F.col("_r"), F.lit(True)).otherwise(F.col("is_deleted"))
-    ).drop("_r").select(*m.listings.columns)
+    ).withColumn("last_update_date", F.when(F.col("_r"), F.localtimestamp()).otherwise(F.col("last_update_date"))).drop("_r").select(
+        *m.listings.columns
+    )
     photos = m.photos.join(retired, "product_id", "left_anti")
     return outcome, {"listings": listings, "photos": photos}

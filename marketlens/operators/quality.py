@@ -209,7 +209,7 @@ def check_photo_cap(m: Marketplace, cap: int = 5) -> DataFrame:
     ids = m.photos.select("product_id", "image_id")
     over = ids.groupBy("product_id").count().where(F.col("count") > cap).select("product_id")
     numbered = group_positions(ids.join(over, "product_id", "left_semi"), ["product_id"], ["image_id"])
-    return numbered.where(F.col("position") > cap).select("product_id", "image_id", "position")
+    return numbered.where(F.col("position") > cap).select("product_id", "image_id", F.col("position").cast("int").alias("position"))
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

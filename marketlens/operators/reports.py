@@ -20,7 +20,13 @@ WARNING = "Warning Report"
 
 
 def parsed(col: str = "report_file") -> Column:
-    return F.try_parse_json(F.col(col))
+    """The JSON value of a whole text; null if it is broken or anything follows the value."""
+    # try_parse_json ignores what follows a value, but then the end mark is not found behind it;
+    # no text can hold its own digest
+    end = F.md5(F.col(col).cast("binary"))
+    marked = F.try_parse_json(F.concat(F.lit("["), col, F.lit(',"'), end, F.lit('"]')))
+    whole = F.try_variant_get(marked, "$[1]", "string") == end
+    return F.when(whole, F.try_parse_json(F.col(col)))
 
 
 def json_field(v: Column, field: str, kind: str = "string") -> Column:

@@ -16,6 +16,7 @@ from marketlens.operators import reports, sales
 from marketlens.sources.tables import Marketplace
 
 DEFAULT_LIMIT = 10
+DEFAULT_PRICE_BAND = {"min_price": 0, "max_price": 999_999}
 
 
 def _c(name):
@@ -81,6 +82,9 @@ def run_report(
     build, order, honoured, shape = REPORT_TYPES[report_type]
     given = dict(params or {})
     used = {k: v for k, v in given.items() if k in honoured and v not in (None, "", "all")}
+    for bound, price in DEFAULT_PRICE_BAND.items():
+        if bound in honoured:
+            used.setdefault(bound, price)
     used.setdefault("limit", DEFAULT_LIMIT)
     result = build(m, used)
     shown = {k: v for k, v in used.items() if k != "limit" or "limit" in honoured}

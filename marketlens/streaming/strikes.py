@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marketlens import schema
-from marketlens.operators.reports import WARNING, integer_field, json_field
+from marketlens.operators.reports import WARNING, integer_field, json_field, parsed
 from marketlens.streaming.common import STATE_SCHEMA, load_state, read_feed, save_state, start_sink, take_ready
 
 STRIKES = 3
@@ -39,11 +39,12 @@ def _strike_state(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
         yield pd.DataFrame(rows, columns=["user_id", "blocked_report_id", "blocked_us", "warnings"])
 
 
-def strike_stream(spark: SparkSession, feed: str, delay: str = "0 seconds",
+def strike_stream(spark: SparkSession, feed: str, delay: str,
                   max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Users blocked by the rule; a warning may arrive up to ``delay`` after later ones and still count in order."""
     reports = read_feed(spark, feed, schema.SAVED_REPORTS, "report_date", delay, max_files_per_trigger)
     reports = reports.dropDuplicatesWithinWatermark(["system_report_id"])
-    v = F.try_parse_json(F.col("report_file"))
+    v = parsed()
     warnings = reports.where(F.col("report_name") == WARNING).select(
         "system_report_id", "_ts_us", "_event_time", integer_field(v, "user_id").alias("user_id"),
         json_field(v, "product_id", "variant").isNotNull().alias("is_product_warning"),
@@ -57,6 +58,6 @@ def strike_stream(spark: SparkSession, feed: str, delay: str = "0 seconds",
     )
 
 
-def stream_strikes(spark: SparkSession, feed: str, sink: str, checkpoint: str, delay: str = "0 seconds",
+def stream_strikes(spark: SparkSession, feed: str, sink: str, checkpoint: str, delay: str,
                    max_files_per_trigger: int | None = 1, available_now: bool = True) -> StreamingQuery:
     return start_sink(strike_stream(spark, feed, delay, max_files_per_trigger), sink, checkpoint, available_now)

@@ -154,3 +154,39 @@ def test_retire_needs_the_owner_and_no_open_line(spark):
     assert got == {1: (False, 0), 2: (False, 0), 3: (True, 2)}
     assert {r["product_id"]: r["is_deleted"] for r in tables["listings"].collect()} == {1: False, 2: False, 3: True}
     assert tables["photos"].count() == 0
+
+
+SIGNUP = ("event_id long, ts timestamp_ntz, role string, username string, name string, surname string, email string, "
+          "business_name string, tax_number string")
+
+
+def test_refused_sign_up_holds_no_name(spark):
+    m = market(spark, accounts=[account(1)])
+    wanted = [("a", "a"), ("b", "a"), ("b", "b"), ("c", "b"), ("c", "c"), ("d", "user1@example.test"), ("d", "d")]
+    signups = spark.createDataFrame(
+        [(i, _at(i), "buyer", name, "A", "B", mail, None, None) for i, (name, mail) in enumerate(wanted)], SIGNUP)
+    out, tables = changes.register_accounts(m, signups)
+    got = {r["event_id"]: r["reason"] for r in out.collect()}
+    assert {i for i, reason in got.items() if reason is None} == {0, 2, 4, 6}
+    assert got[1] == got[3] == "email claimed earlier in batch"
+    assert tables["accounts"].count() == 5
+
+
+def test_profile_edits_keep_names_unique(spark):
+    names = ["x", "taken", "third", "Same", "same "]
+    m = market(spark, accounts=[account(i, username=name) for i, name in enumerate(names, 1)])
+    edits = spark.createDataFrame(
+        [(1, _at(1), 1, "taken", None), (2, _at(2), 3, "X", None), (3, _at(3), 4, "Same", "2 Test Road"), (4, _at(4), 2, "free", None)],
+        "event_id long, ts timestamp_ntz, user_id long, username string, contact_info_address string")
+    _, tables = changes.update_profiles(m, edits)
+    got = {r["user_id"]: (r["username"], r["contact_info_address"]) for r in tables["accounts"].collect()}
+    assert got == {1: ("x", None), 2: ("free", None), 3: ("third", None), 4: ("Same", "2 Test Road"), 5: ("same ", None)}
+
+
+def test_favourite_of_a_missing_listing_can_be_removed(spark):
+    m = market(spark, favorites=[{"user_id": 7, "product_id": 1, "favorite_date": T0}])
+    rows = spark.createDataFrame([(1, _at(1), "remove", 7, 1), (2, _at(2), "add", 8, 1)],
+                                 "event_id long, ts timestamp_ntz, op string, user_id long, product_id long")
+    out, tables = changes.apply_favorite_changes(m, rows)
+    assert {r["event_id"]: r["accepted"] for r in out.collect()} == {1: True, 2: False}
+    assert tables["favorites"].count() == 0

@@ -138,3 +138,11 @@ def test_public_and_addressed_reports(spark):
     m = market(spark, accounts=[account(5, username="Someone "), account(6)], saved_reports=rows)
     got = sorted((r["system_report_id"], r["viewer_id"]) for r in reports.visible_reports(m).collect())
     assert got == [(1, 5), (2, None)]
+
+
+def test_text_after_a_json_value_breaks_it(spark):
+    """Deliberately broken JSON, made up for the test."""
+    broken = ['{"user_id": 5} x', '{"user_id": 5}, 1', '{"user_id": 5},"<end>"] x', '{"user_id": 5', "", '{"user_id": 5}]']
+    whole = ['{"user_id": 5}', ' {"user_id": "5"}\n', '{"user_id": 5, "description": "a ] b, \\"<end>\\""}']
+    m = market(spark, saved_reports=[_warning(i, 5) | {"report_file": text} for i, text in enumerate(broken + whole)])
+    assert sorted(r["system_report_id"] for r in reports.warnings(m).collect()) == [6, 7, 8]
