@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.measures import line_total
 from marketlens.functions.ranking import running_totals
 from marketlens.functions.status import CART
+from marketlens.schema import BALANCE
 from marketlens.sources.tables import Marketplace
 
 # Address stored on a new cart line until the buyer enters one.
@@ -57,7 +58,7 @@ def checkout_carts(m: Marketplace, buyers: DataFrame | None = None) -> tuple[Dat
     outcome = verdict.select(
         "buyer_id", accepted.alias("accepted"), F.col("_first._reason").alias("reason"),
         F.col("_first.order_id").alias("failed_order_id"), "lines", charged.alias("charged"),
-        (F.col("balance") - charged).cast("decimal(10,2)").alias("new_balance"),
+        (F.col("balance") - charged).cast(BALANCE).alias("new_balance"),
     )
     ok_buyers = outcome.where("accepted").select("buyer_id", "charged")
     ordered = cart.join(ok_buyers, "buyer_id", "left_semi").join(
@@ -69,7 +70,7 @@ def checkout_carts(m: Marketplace, buyers: DataFrame | None = None) -> tuple[Dat
     new_accounts = m.accounts.join(
         ok_buyers.withColumnRenamed("buyer_id", "user_id"), "user_id", "left"
     ).withColumn(
-        "balance", (F.col("balance") - F.coalesce("charged", F.lit(0))).cast("decimal(10,2)")
+        "balance", (F.col("balance") - F.coalesce("charged", F.lit(0))).cast(BALANCE)
     ).drop("charged").select(*m.accounts.columns)
     return outcome, {"order_lines": new_lines, "accounts": new_accounts}
 

@@ -15,13 +15,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.functions.folds import fold_sorted
+from marketlens.functions.folds import chain_slices
 from marketlens.functions.measures import line_total
 from marketlens.functions.status import PAYOUT_TO_SELLER, REFUND_TO_BUYER, TRANSITIONS
+from marketlens.schema import BALANCE
 from marketlens.sources.tables import Marketplace
 
 SHIP_SCHEMA = T.StructType([
@@ -55,83 +56,11 @@ def _ship_step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         })
 
 
-# A product whose lines span slices is summarised per slice by its valid demand
-# (the sum of its amounts of at least 1), the stock left when the slice starts
-# at the level every earlier slice leaves if it grants everything, and a table
-# of remaining stock in -> out for the small levels reached after a refusal.
-TABLE_LIMIT = 1 << 16
-TABLE_SCHEMA = "product_id long, _part int, _opening long, _level long, _demand long, _after long, table array<int>"
-START_SCHEMA = "product_id long, _part int, _chained int"
-PLAN_SCHEMA = "product_id long, _part int, _opening long, _level long, _demand long, _top int"
-
-
-def _transfer_table_by(order: list[str]):
-    def transfer_table(pdf: pd.DataFrame) -> pd.DataFrame:
-        """For one slice of one product: the stock left after it from its no-refusal level, and the table."""
-        pdf = pdf.sort_values(order)
-        amounts = pdf["order_amount"].to_numpy()
-        stock = int(pdf["_level"].iloc[0])
-        for a in amounts:
-            if 1 <= a <= stock:
-                stock -= int(a)
-        level = np.arange(int(pdf["_top"].iloc[0]) + 1, dtype=np.int64)
-        for a in amounts:
-            if a >= 1:
-                level = np.where(level >= a, level - a, level)
-        first = pdf.iloc[0]
-        return pd.DataFrame({"product_id": [first["product_id"]], "_part": [first["_part"]],
-                             "_opening": [first["_opening"]], "_level": [first["_level"]],
-                             "_demand": [first["_demand"]], "_after": [stock],
-                             "table": [level.astype(np.int32).tolist()]})
-    return transfer_table
-
-
-def _chain_tables(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Starting stock of each slice of one product, chaining the slice summaries in order.
-
-    Until the first refusal every slice starts at its no-refusal level and ends
-    at ``_after``.  A refused request leaves less stock than its own amount, so
-    from then on the level is below the product's largest amount and is read
-    from the table; a level that covers the slice's whole demand grants it all.
-    """
-    pdf = pdf.sort_values("_part")
-    stock = int(pdf["_opening"].iloc[0])
-    starts = []
-    for level, demand, after, table in zip(pdf["_level"], pdf["_demand"], pdf["_after"], pdf["table"]):
-        starts.append(stock)
-        if stock == level:
-            stock = int(after)
-        elif stock >= demand:
-            stock -= int(demand)
-        elif stock >= 0:
-            stock = int(table[stock])
-    return pd.DataFrame({"product_id": pdf["product_id"].to_numpy(), "_part": pdf["_part"].to_numpy(),
-                         "_chained": starts})
-
-
-def _slice_plan(summary: list, openings: dict) -> tuple[list, list]:
-    """From per-slice demand and largest amount of the spanning products: table plans and products to fold whole.
-
-    The table of a product needs levels up to its largest amount less one (the
-    most a refusal can leave), and never above its opening stock.  Only a
-    product with an amount beyond ``TABLE_LIMIT`` and a larger stock is folded
-    whole.
-    """
-    by_product: dict[int, list] = {}
-    for r in summary:
-        by_product.setdefault(r["product_id"], []).append(r)
-    plan, whole = [], []
-    for pid, rows in by_product.items():
-        opening = openings[pid]
-        top = max(0, min(opening, max(int(r["_largest"] or 0) for r in rows) - 1))
-        if top > TABLE_LIMIT:
-            whole.append(pid)
-            continue
-        level = opening
-        for r in sorted(rows, key=lambda r: r["_part"]):
-            plan.append((pid, r["_part"], opening, level, int(r["_demand"]), top))
-            level -= int(r["_demand"])
-    return plan, whole
+def _stock_after(stock: int, part: Row) -> int | None:
+    """Stock left after a slice that grants all of its requests, or none; None if it may grant some."""
+    if part["_demand"] and stock >= part["_demand"]:
+        return stock - part["_demand"]
+    return stock if part["_least"] is None or stock < part["_least"] else None
 
 
 def allocate_stock(requests: DataFrame, order: list[str]) -> DataFrame:
@@ -146,13 +75,29 @@ def allocate_stock(requests: DataFrame, order: list[str]) -> DataFrame:
     very many requests is split into slices in order.  Only products spanning
     a slice boundary need to be chained (at most one per boundary), so their
     per-slice summaries are bounded by the partition count: they are collected,
-    and the chained starting stocks are broadcast.  Every slice is then
-    allocated in parallel.
+    and the chained starting stocks are broadcast.  A slice that can grant only
+    some of its requests is shipped once more to see what it leaves.  Each such
+    slice uses stock up, so few of them come before the rest is refused whole.
     """
-    n = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = requests.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = requests.repartitionByRange(n, "product_id", *order).withColumn(
         "_part", F.spark_partition_id()
     ).checkpoint(eager=True)
+
+    def ship(rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions("_part", "product_id", *order).select(
+            "_part", "order_id", "product_id", "order_amount", "_start"
+        ).mapInPandas(_ship_step, SHIP_SCHEMA)
+
+    def started(starts: list) -> DataFrame:
+        return F.broadcast(spark.createDataFrame(starts, "product_id long, _part int, _chained long"))
+
+    def left_by(starts: list) -> dict[int, int]:
+        rows = ranged.join(started(starts), ["product_id", "_part"]).withColumn("_start", F.col("_chained"))
+        # stock only falls, so the least is what the slice leaves
+        return {r[0]: r[1] for r in ship(rows).groupBy("product_id").agg(F.min("stock_after")).collect()}
+
     # Slices cover contiguous product ranges, so a product spans slices only if it
     # ends one slice and starts the next: the first and last product of every
     # slice (one row per slice, a bounded summary) tell which products span.
@@ -165,40 +110,24 @@ def allocate_stock(requests: DataFrame, order: list[str]) -> DataFrame:
         for end in {(r["lo"]["product_id"], r["lo"]["product_stock"]), (r["hi"]["product_id"], r["hi"]["product_stock"])}:
             seen.setdefault(end[0], [end[1], set()])[1].add(r["_part"])
     openings = {pid: opening for pid, (opening, parts) in seen.items() if len(parts) > 1}
-    spark = requests.sparkSession
-    sliced, whole_ids = ranged, []
-    if openings:
-        spanning = F.broadcast(spark.createDataFrame([(pid,) for pid in openings], "product_id long"))
-        # One row per slice of a spanning product: at most two per slice.
-        summary = ranged.join(spanning, "product_id", "left_semi").groupBy("product_id", "_part").agg(
-            F.sum(F.when(F.col("order_amount") >= 1, F.col("order_amount")).otherwise(0)).alias("_demand"),
-            F.max("order_amount").alias("_largest"),
-        ).collect()
-        plan, whole_ids = _slice_plan(summary, openings)
-        if whole_ids:
-            sliced = sliced.where(~F.col("product_id").isin(whole_ids))
-        if plan:
-            plans = F.broadcast(spark.createDataFrame(plan, PLAN_SCHEMA))
-            tables = ranged.join(plans, ["product_id", "_part"]).select(
-                "product_id", "_part", "_opening", "_level", "_demand", "_top", "order_amount", *order
-            ).groupBy("product_id", "_part").applyInPandas(_transfer_table_by(list(order)), TABLE_SCHEMA)
-            starts = tables.groupBy("product_id").applyInPandas(_chain_tables, START_SCHEMA)
-            sliced = sliced.join(F.broadcast(starts), ["product_id", "_part"], "left")
-    if "_chained" in sliced.columns:
-        sliced = sliced.withColumn("_start", F.coalesce("_chained", "product_stock"))
-    else:
-        sliced = sliced.withColumn("_start", F.col("product_stock"))
-    sliced = sliced.sortWithinPartitions("_part", "product_id", *order)
-    folded = sliced.select("_part", "order_id", "product_id", "order_amount", "_start").mapInPandas(
-        _ship_step, SHIP_SCHEMA
-    )
-    if not whole_ids:
-        return folded
-    whole = ranged.where(F.col("product_id").isin(whole_ids)).select(
-        F.lit(0).alias("_part"), "order_id", "product_id", "order_amount",
-        F.col("product_stock").alias("_start"), *[c for c in order if c != "order_id"],
-    )
-    return folded.unionByName(fold_sorted(whole, "product_id", list(order), _ship_step, SHIP_SCHEMA))
+    if not openings:
+        return ship(ranged.withColumn("_start", F.col("product_stock")))
+    spanning = F.broadcast(spark.createDataFrame([(pid,) for pid in openings], "product_id long"))
+    valid = F.when(F.col("order_amount") >= 1, F.col("order_amount"))
+    # One row per slice of a spanning product: at most two per slice.
+    summary = ranged.join(spanning, "product_id", "left_semi").groupBy("product_id", "_part").agg(
+        F.coalesce(F.sum(valid), F.lit(0)).alias("_demand"), F.min(valid).alias("_least")
+    ).collect()
+    starts = chain_slices(summary, "product_id", openings, _stock_after, left_by)
+    return ship(ranged.join(started(starts), ["product_id", "_part"], "left").withColumn(
+        "_start", F.coalesce("_chained", "product_stock")))
+
+
+def _use_stock(m: Marketplace, used: DataFrame) -> DataFrame:
+    """The listings without the stock ``_used``, updated at ``_at``."""
+    return m.listings.join(used, "product_id", "left").withColumn(
+        "product_stock", (F.col("product_stock") - F.coalesce("_used", F.lit(0))).cast("int")
+    ).withColumn("last_update_date", F.greatest("last_update_date", "_at")).select(*m.listings.columns)
 
 
 def ship_orders(m: Marketplace, lines: DataFrame | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
@@ -225,9 +154,7 @@ def ship_orders(m: Marketplace, lines: DataFrame | None = None) -> tuple[DataFra
         "order_status", F.coalesce("_new", "order_status")
     ).drop("_new").select(*m.order_lines.columns)
     used = outcome.where("shipped").groupBy("product_id").agg(F.sum("order_amount").alias("_used"))
-    new_listings = m.listings.join(used, "product_id", "left").withColumn(
-        "product_stock", (F.col("product_stock") - F.coalesce("_used", F.lit(0))).cast("int")
-    ).drop("_used").select(*m.listings.columns)
+    new_listings = _use_stock(m, used.withColumn("_at", F.localtimestamp()))
     result = outcome.select("order_id", "product_id", "shipped", "stock_after")
     return result, {"order_lines": new_lines, "listings": new_listings}
 
@@ -236,7 +163,7 @@ def ship_orders(m: Marketplace, lines: DataFrame | None = None) -> tuple[DataFra
 
 ACTION_SCHEMA = T.StructType([
     T.StructField("event_id", T.LongType()), T.StructField("ts", T.TimestampNTZType()),
-    T.StructField("order_id", T.LongType()), T.StructField("product_id", T.LongType()),
+    T.StructField("order_id", T.LongType()), T.StructField("product_id", T.StringType()),
     T.StructField("action", T.StringType()), T.StructField("accepted", T.BooleanType()),
     T.StructField("status_before", T.StringType()), T.StructField("status_after", T.StringType()),
     T.StructField("shipped_amount", T.IntegerType()),
@@ -259,28 +186,27 @@ class OrderMachine:
         self.stock = None if stock is None or pd.isna(stock) else int(stock)
         self.status = {}
 
-    def apply(self, order_id, initial_status, action, actor, buyer, seller, amount):
+    def apply(self, order_id, initial_status, action, may, amount):
         """Return (accepted, status before, status after, shipped amount)."""
         status = self.status.setdefault(order_id, initial_status)
-        rule = TRANSITIONS.get(action)
-        if rule is None:
-            return False, status, status, 0
-        source, target, who = rule
-        if status != source and (self.strict or action not in _LOOSE_STATE):
-            return False, status, status, 0
-        if who == "seller":
-            if seller is None or (self.strict and actor != seller):
-                return False, status, status, 0
-        elif actor != buyer:
-            return False, status, status, 0
-        shipped = 0
-        if action == "ship":
-            if self.stock is None or not (1 <= amount <= self.stock):
-                return False, status, status, 0
-            self.stock -= amount
-            shipped = amount
-        self.status[order_id] = target
-        return True, status, target, shipped
+        granted = self.stock is not None and amount is not None and 1 <= amount <= self.stock
+        accepted, self.status[order_id], shipped = _order_move(status, action, amount, may, granted, self.strict)
+        if shipped:
+            self.stock -= shipped
+        return accepted, status, self.status[order_id], shipped
+
+
+def may_act(strict: bool = True) -> Column:
+    """Whether the actor is the party whose action it is.
+
+    Ids are compared here and not in the folds: pandas rounds large ids in a column with nulls.
+    """
+    seller = F.col("seller_id").isNotNull()
+    if strict:
+        seller = seller & (F.col("actor_id") == F.col("seller_id"))
+    of_seller = sorted(action for action, rule in TRANSITIONS.items() if rule[2] == "seller")
+    own = F.when(F.col("action").isin(of_seller), seller).otherwise(F.col("actor_id") == F.col("buyer_id"))
+    return F.coalesce(own, F.lit(False))
 
 
 def prepare_actions(m: Marketplace, actions: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -296,25 +222,17 @@ def prepare_actions(m: Marketplace, actions: DataFrame) -> tuple[DataFrame, Data
     return known, unknown
 
 
-_STEP_COLUMNS = ("event_id", "ts", "order_id", "product_id", "action", "actor_id", "buyer_id", "seller_id",
-                 "order_amount", "_ship_event", "_granted")
+_STEP_COLUMNS = ("event_id", "ts", "order_id", "product_id", "action", "order_amount", "_may", "_granted")
 
 
-def _order_move(status, action, actor, buyer, seller, amount, event_id, ship_event, granted, strict):
+def _order_move(status, action, amount, may, granted, strict):
     """One action on an order whose stock decision is already made: (accepted, new status, shipped)."""
     rule = TRANSITIONS.get(action)
-    if rule is None or not (status == rule[0] or (not strict and action in _LOOSE_STATE)):
+    if rule is None or not may or not (status == rule[0] or (not strict and action in _LOOSE_STATE)):
         return False, status, 0
-    if rule[2] == "seller":
-        has_seller = seller is not None and not pd.isna(seller)
-        ok = has_seller and (not strict or actor == int(seller))
-    else:
-        ok = actor == buyer
-    shipped = 0
-    if ok and action == "ship":
-        ok = event_id == ship_event and bool(granted)
-        shipped = int(amount) if ok else 0
-    return (True, rule[1], shipped) if ok else (False, status, 0)
+    if action == "ship":
+        return (True, rule[1], int(amount)) if granted else (False, status, 0)
+    return True, rule[1], 0
 
 
 def _order_step_for(strict: bool):
@@ -325,16 +243,14 @@ def _order_step_for(strict: bool):
             out = {k: [] for k in ("event_id", "ts", "order_id", "product_id", "action", "accepted",
                                    "status_before", "status_after", "shipped_amount")}
             cols = [pdf[c].tolist() for c in ("_part", "_start", *_STEP_COLUMNS)]
-            for (part, start, event_id, ts, order_id, product_id, action, actor, buyer, seller, amount,
-                 ship_event, granted) in zip(*cols):
+            for part, start, event_id, ts, order_id, product_id, action, amount, may, granted in zip(*cols):
                 if event_id == last_event:
                     continue
                 last_event = event_id
                 if (part, order_id) != current:
                     current, status = (part, order_id), start
                 before = status
-                accepted, status, shipped = _order_move(status, action, actor, buyer, seller, amount,
-                                                        event_id, ship_event, granted, strict)
+                accepted, status, shipped = _order_move(status, action, amount, may, granted, strict)
                 for k, v in (("event_id", event_id), ("ts", ts), ("order_id", order_id), ("product_id", product_id),
                              ("action", action), ("accepted", accepted), ("status_before", before),
                              ("status_after", status), ("shipped_amount", shipped)):
@@ -364,9 +280,8 @@ def _status_table_for(strict: bool):
         table = {}
         for start in domain:
             status = start
-            for (event_id, _, _, _, action, actor, buyer, seller, amount, ship_event, granted) in rows:
-                status = _order_move(status, action, actor, buyer, seller, amount, event_id, ship_event,
-                                     granted, strict)[1]
+            for _, _, _, _, action, amount, may, granted in rows:
+                status = _order_move(status, action, amount, may, granted, strict)[1]
             table[_status_key(start)] = _status_key(status)
         return pd.DataFrame({"order_id": [pdf["order_id"].iloc[0]], "_part": [pdf["_part"].iloc[0]],
                              "order_status": [initial], "table": [table]})
@@ -422,19 +337,11 @@ def fold_order_slices(staged: DataFrame, strict: bool) -> DataFrame:
     ).mapInPandas(_order_step_for(strict), ACTION_SCHEMA)
 
 
-def _leaves_ordered(strict: bool):
+def _leaves_ordered(strict: bool) -> Column:
     """Condition on an action row: accepted from ORDERED without using stock (it closes the order)."""
-    seller_ok = F.col("seller_id").isNotNull()
-    if strict:
-        seller_ok = seller_ok & (F.col("actor_id") == F.col("seller_id"))
-    by_buyer = F.col("actor_id") == F.col("buyer_id")
-    closing = [a for a, (source, _, _) in TRANSITIONS.items()
-               if a != "ship" and (source == "ORDERED" or (not strict and a in _LOOSE_STATE))]
-    cond = F.lit(False)
-    for action in sorted(closing):
-        who = seller_ok if TRANSITIONS[action][2] == "seller" else by_buyer
-        cond = cond | ((F.col("action") == action) & who)
-    return cond
+    closing = sorted(a for a, (source, _, _) in TRANSITIONS.items()
+                     if a != "ship" and (source == "ORDERED" or (not strict and a in _LOOSE_STATE)))
+    return F.col("action").isin(closing) & may_act(strict)
 
 
 def _per_order_actions(m: Marketplace, known: DataFrame, strict: bool = True) -> DataFrame:
@@ -450,10 +357,7 @@ def _per_order_actions(m: Marketplace, known: DataFrame, strict: bool = True) ->
     everything else is the status machine per order, which splits a busy order
     the same way (:func:`fold_order_slices`).
     """
-    seller = F.col("seller_id")
-    valid_ship = (F.col("action") == "ship") & seller.isNotNull() & (F.col("order_amount") >= 1)
-    if strict:
-        valid_ship = valid_ship & (F.col("actor_id") == seller)
+    valid_ship = (F.col("action") == "ship") & may_act(strict) & (F.col("order_amount") >= 1)
     firsts = known.groupBy("order_id").agg(
         F.min(F.when(valid_ship, F.struct("ts", "event_id"))).alias("_s"),
         F.min(F.when(_leaves_ordered(strict), F.struct("ts", "event_id"))).alias("_c"),
@@ -465,8 +369,12 @@ def _per_order_actions(m: Marketplace, known: DataFrame, strict: bool = True) ->
              F.col("_s.ts").alias("_t"), F.col("_s.event_id").alias("_ship_event"))
     granted = allocate_stock(requests, ["_t", "_ship_event"]).select("order_id", F.col("shipped").alias("_granted"))
     grants = requests.select("order_id", "_ship_event").join(granted, "order_id")
-    staged = known.join(grants, "order_id", "left")
-    return fold_order_slices(staged, strict)
+    # product ids pass the fold as text, as pandas rounds large ones in a column with nulls
+    staged = known.join(grants, "order_id", "left").select(
+        "event_id", "ts", "order_id", F.col("product_id").cast("string").alias("product_id"), "action", "order_status",
+        "order_amount", may_act(strict).alias("_may"),
+        F.coalesce(F.col("_granted") & (F.col("event_id") == F.col("_ship_event")), F.lit(False)).alias("_granted"))
+    return fold_order_slices(staged, strict).withColumn("product_id", F.col("product_id").cast("long"))
 
 
 def run_order_actions(m: Marketplace, actions: DataFrame | None = None, strict: bool = True) -> DataFrame:
@@ -497,10 +405,9 @@ def apply_order_actions(
     new_lines = m.order_lines.join(final, "order_id", "left").withColumn(
         "order_status", F.coalesce("_new", "order_status")
     ).drop("_new").select(*m.order_lines.columns)
-    used = accepted.groupBy("product_id").agg(F.sum("shipped_amount").alias("_used"))
-    new_listings = m.listings.join(used, "product_id", "left").withColumn(
-        "product_stock", (F.col("product_stock") - F.coalesce("_used", F.lit(0))).cast("int")
-    ).drop("_used").select(*m.listings.columns)
+    used = accepted.where("shipped_amount > 0").groupBy("product_id").agg(
+        F.sum("shipped_amount").alias("_used"), F.max("ts").alias("_at"))
+    new_listings = _use_stock(m, used)
     transitions = accepted.select(
         "event_id", "ts", "order_id", "product_id", "action",
         F.col("status_before").alias("from_status"), F.col("status_after").alias("to_status"),
@@ -530,7 +437,7 @@ def settle_orders(m: Marketplace, transitions: DataFrame) -> tuple[DataFrame, di
     )
     credit = ledger.groupBy(F.col("payee_id").alias("user_id")).agg(F.sum("amount").alias("_credit"))
     accounts = m.accounts.join(credit, "user_id", "left").withColumn(
-        "balance", (F.col("balance") + F.coalesce("_credit", F.lit(0))).cast("decimal(10,2)")
+        "balance", (F.col("balance") + F.coalesce("_credit", F.lit(0))).cast(BALANCE)
     ).drop("_credit").select(*m.accounts.columns)
     return ledger, {"accounts": accounts}
 

@@ -3,7 +3,7 @@
 A withdrawal goes through only if it is at most the balance at that moment,
 and a refused one changes nothing, so later withdrawals see the same balance.
 Money is carried through the fold as integer cents.  A busy account is split
-into slices that run in parallel whenever its balance is known to cover them.
+into slices that run in parallel once the balance each one opens with is known.
 """
 
 from __future__ import annotations
@@ -12,11 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.functions.folds import fold_sorted
+from marketlens.functions.folds import chain_slices
+from marketlens.schema import BALANCE
 from marketlens.sources.tables import Marketplace
 
 KINDS = ("deposit", "withdraw")
@@ -91,23 +92,40 @@ def _slice_summary(pdf: pd.DataFrame) -> pd.DataFrame:
                          "net": [int(change.sum())], "need": [need]})
 
 
+def _balance_after(balance: int, part: Row) -> int | None:
+    """The balance after a slice if all its withdrawals pass; None if one may not."""
+    return balance + part["net"] if part["need"] is None or balance >= part["need"] else None
+
+
 def _fold_wallets(known: DataFrame) -> DataFrame:
     """Fold every account's requests in order, splitting busy accounts into parallel slices.
 
     Requests are range-partitioned on (user, ts, event_id).  An account that
     spans slices gets a summary per slice (net change and the smallest opening
-    balance at which all its withdrawals pass); while the chained balance
-    covers that need, the slice's start is known and it runs in parallel.
-    From the first slice whose need is not covered, the account's remaining
-    requests are folded in one task from the exact balance reached.  The
-    spanning accounts are at most one per slice boundary, so their summaries
-    are a bounded set, chained on the driver and broadcast back.
+    balance at which all its withdrawals pass).  A slice that the balance does
+    not cover is folded once more to see what it leaves.  The spanning accounts
+    are at most one per slice boundary, so their summaries are a bounded set,
+    chained on the driver and broadcast back.
     """
     spark = known.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = known.repartitionByRange(n, "user_id", "ts", "event_id").withColumn(
         "_part", F.spark_partition_id()
     ).checkpoint(eager=True)
+
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions("_part", "user_id", "ts", "event_id").select(
+            "_part", "event_id", "ts", "user_id", "kind", "amount_cents", "_start"
+        ).mapInPandas(_wallet_step, WALLET_SCHEMA)
+
+    def started(starts: list) -> DataFrame:
+        return F.broadcast(spark.createDataFrame(starts, "user_id long, _part int, _chained long"))
+
+    def left_by(starts: list) -> dict[int, int]:
+        rows = ranged.join(started(starts), ["user_id", "_part"]).withColumn("_start", F.col("_chained"))
+        moved = {r[0]: r[1] for r in fold(rows).groupBy("user_id").agg(F.sum("delta_cents")).collect()}
+        return {user: balance + moved[user] for user, _, balance in starts}
+
     ends = ranged.groupBy("_part").agg(
         F.min(F.struct("user_id", "opening_cents")).alias("lo"),
         F.max(F.struct("user_id", "opening_cents")).alias("hi"),
@@ -117,47 +135,15 @@ def _fold_wallets(known: DataFrame) -> DataFrame:
         for end in {tuple(r["lo"]), tuple(r["hi"])}:
             seen.setdefault(end[0], [end[1], set()])[1].add(r["_part"])
     spanning = {uid: opening for uid, (opening, parts) in seen.items() if len(parts) > 1}
-    starts, serial = [], []
-    if spanning:
-        ids = spark.createDataFrame([(u,) for u in spanning], "user_id long")
-        summaries = ranged.join(F.broadcast(ids), "user_id", "left_semi").select(
-            "user_id", "_part", "ts", "event_id", "kind", "amount_cents"
-        ).groupBy("user_id", "_part").applyInPandas(_slice_summary, SUMMARY_SCHEMA).collect()
-        by_user: dict[int, list] = {}
-        for r in summaries:
-            by_user.setdefault(r["user_id"], []).append((r["_part"], r["net"], r["need"]))
-        for uid, slices in by_user.items():
-            balance = int(spanning[uid])
-            for part, net, need in sorted(slices):
-                if need is not None and balance < need:
-                    serial.append((uid, part, balance))
-                    break
-                starts.append((uid, part, balance))
-                balance += net
-    sliced = ranged
-    tail = None
-    if serial:
-        cut = F.broadcast(spark.createDataFrame(serial, "user_id long, _from int, _serial_start long"))
-        marked = ranged.join(cut, "user_id", "left")
-        is_tail = F.col("_from").isNotNull() & (F.col("_part") >= F.col("_from"))
-        tail = marked.where(is_tail).select(
-            F.lit(-1).alias("_part"), "event_id", "ts", "user_id", "kind", "amount_cents",
-            F.col("_serial_start").alias("_start"),
-        )
-        sliced = marked.where(~is_tail).drop("_from", "_serial_start")
-    if starts:
-        known_starts = F.broadcast(spark.createDataFrame(starts, "user_id long, _part int, _chained long"))
-        sliced = sliced.join(known_starts, ["user_id", "_part"], "left").withColumn(
-            "_start", F.coalesce("_chained", "opening_cents")
-        )
-    else:
-        sliced = sliced.withColumn("_start", F.col("opening_cents"))
-    folded = sliced.sortWithinPartitions("_part", "user_id", "ts", "event_id").select(
-        "_part", "event_id", "ts", "user_id", "kind", "amount_cents", "_start"
-    ).mapInPandas(_wallet_step, WALLET_SCHEMA)
-    if tail is None:
-        return folded
-    return folded.unionByName(fold_sorted(tail, "user_id", ["ts", "event_id"], _wallet_step, WALLET_SCHEMA))
+    if not spanning:
+        return fold(ranged.withColumn("_start", F.col("opening_cents")))
+    ids = spark.createDataFrame([(u,) for u in spanning], "user_id long")
+    summaries = ranged.join(F.broadcast(ids), "user_id", "left_semi").select(
+        "user_id", "_part", "ts", "event_id", "kind", "amount_cents"
+    ).groupBy("user_id", "_part").applyInPandas(_slice_summary, SUMMARY_SCHEMA).collect()
+    starts = chain_slices(summaries, "user_id", spanning, _balance_after, left_by)
+    return fold(ranged.join(started(starts), ["user_id", "_part"], "left").withColumn(
+        "_start", F.coalesce("_chained", "opening_cents")))
 
 
 def _cents_to_money(c) -> F.Column:
@@ -187,6 +173,6 @@ def apply_wallet_events(m: Marketplace, events: DataFrame | None = None) -> tupl
     moved = folded.groupBy("user_id").agg(F.sum("delta_cents").alias("_delta"))
     accounts = m.accounts.join(moved, "user_id", "left").withColumn(
         "balance",
-        (F.col("balance") + (F.coalesce("_delta", F.lit(0)).cast("decimal(20,0)") / 100)).cast("decimal(10,2)"),
+        (F.col("balance") + (F.coalesce("_delta", F.lit(0)).cast("decimal(20,0)") / 100)).cast(BALANCE),
     ).drop("_delta").select(*m.accounts.columns)
     return outcome, {"accounts": accounts}

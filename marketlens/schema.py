@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(10, 2)
+# balances add up payments, so they outgrow the range of a price
+BALANCE = T.DecimalType(18, 2)
 
 _L = T.LongType()
 _I = T.IntegerType()
@@ -24,7 +26,7 @@ def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
 
 ACCOUNTS = _struct(
     ("user_id", _L), ("username", _S), ("name", _S), ("surname", _S), ("email", _S),
-    ("is_blocked", _B), ("balance", MONEY), ("contact_info_address", _S),
+    ("is_blocked", _B), ("balance", BALANCE), ("contact_info_address", _S),
     ("contact_info_phone_no", _S),
 )
 SHOPS = _struct(

@@ -15,12 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marketlens import schema
-from marketlens.operators.fulfilment import OrderMachine
+from marketlens.operators.fulfilment import OrderMachine, may_act
 from marketlens.streaming.common import STATE_SCHEMA, load_state, read_feed, save_state, start_sink, take_ready
 
 OUT_SCHEMA = ("event_id long, ts_us long, order_id long, product_id long, action string, accepted boolean, "
               "from_status string, status_after string")
-_FIELDS = ("order_id", "actor_id", "action", "order_status", "buyer_id", "seller_id", "order_amount")
+_FIELDS = ("order_id", "action", "order_status", "order_amount", "_may")
 
 
 def _none(v):
@@ -32,22 +32,20 @@ def _order_state(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
     st = load_state(state, {"init": False, "stock": None, "status": {}, "pending": []})
     for pdf in batches:
         cols = [pdf[c].tolist() for c in ("_ts_us", "event_id", *_FIELDS, "product_stock")]
-        for ts, eid, oid, actor, action, status, buyer, seller, amount, stock in zip(*cols):
+        for ts, eid, oid, action, status, amount, may, stock in zip(*cols):
             if not st["init"]:
                 st["init"], st["stock"] = True, _none(stock)
-            st["pending"].append([int(ts), int(eid), int(oid), int(actor), action, _none(status),
-                                  _none(buyer), _none(seller), _none(amount)])
+            st["pending"].append([int(ts), int(eid), int(oid), action, _none(status), _none(amount), bool(may)])
     watermark = state.getCurrentWatermarkMs()
     machine = OrderMachine(strict=True)
     machine.start_product(product, st["stock"])
     machine.status = {int(k): v for k, v in st["status"].items()}
     rows = []
-    for ts, eid, oid, actor, action, status, buyer, seller, amount in take_ready(st, watermark):
+    for ts, eid, oid, action, status, amount, may in take_ready(st, watermark):
         if product is None or status is None:
             rows.append((eid, ts, oid, product, action, False, None, None))
             continue
-        ok, before, after, _ = machine.apply(oid, status, action, actor, buyer,
-                                             None if seller is None else int(seller), int(amount))
+        ok, before, after, _ = machine.apply(oid, status, action, may, amount)
         rows.append((eid, ts, oid, product, action, ok, before, after))
     st["stock"] = machine.stock
     st["status"] = {str(k): v for k, v in machine.status.items()}
@@ -66,7 +64,7 @@ def order_action_stream(spark: SparkSession, feed: str, order_lines: DataFrame,
     stock = listings.select("product_id", "seller_id", "product_stock")
     keyed = events.select("event_id", "_ts_us", "_event_time", "order_id", "actor_id", "action").join(
         lines, "order_id", "left"
-    ).join(stock, "product_id", "left")
+    ).join(stock, "product_id", "left").withColumn("_may", may_act())
     out = keyed.groupBy("product_id").applyInPandasWithState(
         _order_state, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )

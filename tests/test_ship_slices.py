@@ -23,7 +23,7 @@ def sequential(lines, stocks):
 
 @pytest.mark.parametrize("seed,hot_stock,huge_amount", [
     (1, 500, 150), (2, 37, 150), (3, 100_000, 150), (4, -3, 150), (5, 30_000, 150),
-    # Stock far above the table size, with one amount beyond it: that product is folded whole.
+    # Large amounts against a large stock: refusals leave much stock for later requests.
     (6, 10_000_000, 70_000), (7, 200_000, 70_000),
 ])
 def test_sliced_shipping_matches_sequential(spark, seed, hot_stock, huge_amount):
