@@ -1,9 +1,9 @@
 """Training documents that hold test items of a benchmark, also edited ones.
 
-Each item is known by its word n-grams.  A first pass counts them in the corpus
-and keeps the rarer half of each item's, its seeds.  A second pass looks for
-seeds in every document and aligns the item with the words around each one by
-Smith-Waterman.  Edits, insertions and gaps lower the score little by little.
+Each item is known by its word n-grams, its seeds.  Wherever a document has one,
+rare or common, the item is aligned with the words around it by Smith-Waterman.
+Edits, insertions and gaps lower the score little by little.  Passages that
+share too few words with the item to reach the wanted score are not aligned.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from marketlens.llm.words import Words, column_words, range_hashes
 SEED_WORDS = 3
 BLOCK_BYTES = 32 << 20  # of test items that one pass looks for
 _MATCH, _MISMATCH, _GAP = 2, 1, 1
+_LOW = np.uint64((1 << 12) - 1)  # bits of a word's hash that tell most words of an item apart
 
 
 @dataclass
@@ -33,9 +34,6 @@ class Items:
     item: np.ndarray
     place: np.ndarray
 
-    def keep(self, which: np.ndarray) -> Items:
-        return Items(self.ids, self.words, self.seeds[which], self.item[which], self.place[which])
-
 
 def _n_grams(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, text and place in the text of every n-gram."""
@@ -77,23 +75,15 @@ class _Finder:
         return at[self.seeds[low] == hashes[at]]
 
 
-def _seed_counts(batches: Iterator[pa.RecordBatch], seeds: np.ndarray) -> Iterator[pa.RecordBatch]:
-    finder, total = _Finder(seeds), np.zeros(len(seeds), np.int64)
-    for batch in batches:
-        for _, words in column_words(batch.column("text"), lower=True, plain=True):
-            hashes, _, _ = _n_grams(words)
-            np.add.at(total, np.searchsorted(seeds, hashes[finder.find(hashes)]), 1)
-    held = np.flatnonzero(total)
-    yield pa.RecordBatch.from_pydict({"seed": pa.array(held), "n": pa.array(total[held])})
-
-
-def _rarer_half(items: Items, counts: np.ndarray) -> Items:
-    order = np.lexsort((items.place, counts, items.item))
-    size = np.bincount(items.item, minlength=len(items.ids))
-    rank = np.arange(len(order)) - (np.cumsum(size) - size)[items.item[order]]
-    keep = np.zeros(len(order), bool)
-    keep[order[rank < (size[items.item[order]] + 1) // 2]] = True
-    return items.keep(keep)
+def _may_reach(item: np.ndarray, passages: np.ndarray, min_score: float) -> np.ndarray:
+    """Rows of ``passages`` that share enough words with ``item``, in any order, for an alignment of ``min_score``."""
+    used, own = np.unique(item & _LOW, return_counts=True)
+    number = np.full(int(_LOW) + 1, len(used), np.int64)
+    number[used] = np.arange(len(used))
+    width = len(used) + 1
+    cells = number[passages & _LOW] + np.arange(0, len(passages) * width, width)[:, None]
+    held = np.bincount(cells.ravel(), minlength=len(passages) * width).reshape(-1, width)[:, :-1]
+    return np.flatnonzero(np.minimum(held, own).sum(axis=1) >= min_score * len(item) - 1e-6)
 
 
 def align(item: np.ndarray, passages: np.ndarray) -> np.ndarray:
@@ -110,7 +100,7 @@ def align(item: np.ndarray, passages: np.ndarray) -> np.ndarray:
 
 
 def _leaks(batches: Iterator[pa.RecordBatch], items: Items, min_score: float) -> Iterator[pa.RecordBatch]:
-    finder = _Finder(items.seeds)
+    finder, sizes = _Finder(items.seeds), np.array([len(w) for w in items.words])
     for batch in batches:
         for row, words in column_words(batch.column("text"), lower=True, plain=True):
             hashes, text, place = _n_grams(words)
@@ -120,20 +110,24 @@ def _leaks(batches: Iterator[pa.RecordBatch], items: Items, min_score: float) ->
             seed = np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())
             hit = np.repeat(hit, n)
             item, owner = items.item[seed], text[hit]
-            sizes = np.array([len(w) for w in items.words])
             begin = place[hit] - items.place[seed]  # where the item would begin; near ones share a passage
-            spots = np.unique(np.stack([item, owner, begin // np.maximum(sizes[item] // 4, 4)]), axis=1)
+            spot = begin // np.maximum(sizes[item] // 4, 4)
+            order = np.lexsort((spot, owner, item))
+            spots = np.stack([item, owner, spot])[:, order]
+            spots = spots[:, np.append(True, (spots[:, 1:] != spots[:, :-1]).any(axis=0))[:len(order)]]
             found: dict[tuple[int, int], float] = {}
-            for i in np.unique(spots[0]):
-                _, own, spot = spots[:, spots[0] == i]
+            known, starts = np.unique(spots[0], return_index=True)
+            for i, start, end in zip(known.tolist(), starts, np.append(starts[1:], spots.shape[1]), strict=True):
                 size = int(sizes[i])
                 grid = max(size // 4, 4)
                 width = size + grid + 2 * (size // 3 + 2)
-                for a in range(0, len(own), 512):
-                    at = words.first[own[a:a + 512], None] + (spot[a:a + 512] * grid - size // 3 - 2)[:, None] + np.arange(width)
-                    inside = (at >= words.first[own[a:a + 512], None]) & (at < words.first[own[a:a + 512] + 1, None])
+                for a in range(start, end, 512):
+                    own = spots[1, a:min(a + 512, end)]
+                    at = (words.first[own] + spots[2, a:min(a + 512, end)] * grid - size // 3 - 2)[:, None] + np.arange(width)
+                    inside = (at >= words.first[own, None]) & (at < words.first[own + 1, None])
                     passages = np.where(inside, words.hashes[np.clip(at, 0, len(words.hashes) - 1)], 0)
-                    for o, score in zip(own[a:a + 512].tolist(), align(items.words[i], passages).tolist(), strict=True):
+                    likely = _may_reach(items.words[i], passages, min_score)
+                    for o, score in zip(own[likely].tolist(), align(items.words[i], passages[likely]).tolist(), strict=True):
                         if score >= min_score and score > found.get((o, i), 0):
                             found[o, i] = score
             yield pa.RecordBatch.from_pydict({
@@ -150,9 +144,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5) ->
     ``score``, the best alignment as a share of a full match, from
     ``min_score`` up.  Words are compared without case or punctuation.  Items
     of fewer than three words are too short to judge and match nothing, as do
-    null texts.  Each input row is judged on its own, so repeated rows repeat
+    null texts.  An edited copy must keep three words in a row somewhere.  Each input row is judged on its own, so repeated rows repeat
     their pairs.  A benchmark of any size works: its items are taken in blocks,
-    each with its own passes over ``docs``.
+    each with its own pass over ``docs``.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -165,11 +159,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5) ->
         own = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
         known = _items(own.orderBy("item_id", "text").collect())  # at most about a block's bytes
         if len(known.seeds):
-            distinct = np.unique(known.seeds)
-            counts = np.zeros(len(distinct), np.int64)
-            for seed, n in docs.select("text").mapInArrow(
-                    lambda batches, seeds=distinct: _seed_counts(batches, seeds), "seed long, n long").groupBy("seed").agg(F.sum("n")).collect():
-                counts[seed] = n
-            rare = _rarer_half(known, counts[np.searchsorted(distinct, known.seeds)])
-            out = out.unionByName(docs.mapInArrow(lambda batches, rare=rare: _leaks(batches, rare, min_score), schema))
+            out = out.unionByName(docs.mapInArrow(lambda batches, known=known: _leaks(batches, known, min_score), schema))
     return out

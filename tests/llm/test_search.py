@@ -76,3 +76,17 @@ def test_leaks_whole_and_edited(spark):
     found = find_leaks(table, benchmark).collect()
     assert {(r.doc_id, r.item_id) for r in found} == expected
     assert find_leaks(table, benchmark.limit(0)).count() == 0
+
+
+def test_leaks_found_by_common_words_alone(spark):
+    """Made-up copies whose changed words leave no rare n-gram: every fifth word differs, and whole copies hold the rest."""
+    rng = random.Random(8)
+    words = [f"w{k}" for k in range(3000)]
+    items = [(i, " ".join(rng.choices(words, k=40))) for i in range(10)]
+    docs = []
+    for i, text in items:
+        edited = [f"new{k}" if k % 5 == 4 else w for k, w in enumerate(text.split())]
+        docs.append((i, " ".join(rng.choices(words, k=50) + edited + rng.choices(words, k=50))))
+        docs.append((100 + i, text if i % 2 else "nothing of it"))
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(10)} | {(100 + i, i) for i in range(1, 10, 2)}
