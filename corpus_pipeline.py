@@ -32,8 +32,8 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, path: str) -> DataFr
 
 
 def keep_one_of_alike(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """One document of each group of near-duplicates, and one row of those that repeat it."""
-    gone = find_near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    """One document of each group that shares 80 % of its shingles, and one row of those that repeat it."""
+    gone = find_near_duplicates(docs, similarity=0.8).where("not kept").select("doc_id").distinct()
     kept = docs.join(gone, "doc_id", "left_anti").withColumn("_text", F.xxhash64("text"))
     return kept.dropDuplicates(["doc_id", "_text"]).select(docs.columns)
 
