@@ -1,10 +1,10 @@
 """Licence notices in documents, told apart by compression.
 
-A line that speaks of rights is a candidate.  It is compressed by zstandard once
-alone and once with each template as a raw dictionary.  The template that saves
-most knows its wording best.  The winner is confirmed by the exact differences
-in wording: the words that name the licence and its version must all stand in
-the line.
+A line that speaks of rights is a candidate, alone and with the lines around it,
+as headers and licence texts run over several.  It is compressed by zstandard
+once alone and once with each template as a raw dictionary.  A template that
+saves bytes knows the wording.  It is confirmed if the text names the licence
+and its version together, and by the exact differences in wording.
 """
 
 from __future__ import annotations
@@ -22,52 +22,92 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CANDIDATE = r"(?i)licen[sc]|copyright|\bspdx\b|permission is|public domain|all rights reserved|\bCC[ -](BY|0)\b|warrant(y|ies)"
-BLOCK_WORDS = 200  # longer lines are judged in overlapping parts of this length
+CANDIDATE = (r"(?i)licen[sc]|copyright|\bspdx\b|permission is|public domain|all rights reserved|\bCC[ -](BY|0)\b|warrant(y|ies)"
+             r"|redistribution and use|\b[AL]?GPL|\bBSD-[23]|\bApache-2|\bMPL-2")
+BLOCK_WORDS = 200  # longer lines are judged in overlapping parts of this length, and neighbouring lines are joined up to it
 
 
 @dataclass(frozen=True)
 class Template:
-    """Usual notices of one licence, and the words that tell it from its relatives; ``a|b`` means either."""
+    """Usual notices of one licence, and a pattern of the words that tell it from its relatives.
+
+    The pattern is searched in the words as :func:`_words` gives them, joined by blanks.
+    """
 
     licence: str
     terms: str
-    naming: tuple[str, ...]
+    naming: str
     notices: tuple[str, ...]
 
 
-def _common(name: str) -> tuple[str, ...]:
+def _common(name: str, short: str) -> tuple[str, ...]:
     return (f"Licensed under the {name}.", f"Released under the {name}.", f"This work is licensed under the {name}.",
-            f"Distributed under the terms of the {name}.")
+            f"Distributed under the terms of the {name}.", f"SPDX-License-Identifier: {short}", f"License: {short}",
+            f"Released under {short}.", f"{name}")
+
+
+def _versioned(name: str, version: str) -> str:
+    """Pattern of a licence's name with its version close by."""
+    return (rf"\b(?:{name})(?: licen[sc]e)?(?:(?: \S+){{0,10}}? v(?:ersion)?)? {version}(?= |$)"
+            rf"|\bv(?:ersion)? {version} of the (?:gnu )?(?:{name})\b")
+
+
+def _gnu(name: str, version: str) -> str:
+    return (f"This program is free software: you can redistribute it and/or modify it under the terms of the {name} as published by "
+            f"the Free Software Foundation, either version {version} of the License, or (at your option) any later version.")
 
 
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+        "conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+        "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+        "the following disclaimer in the documentation and/or other materials provided with the distribution.")
+_GPL = r"(?<!lesser )(?<!library )(?<!affero )general public|gpl"
+_LGPL = r"(?:lesser|library) general public|lgpl"
+
 # public licences with the terms that matter for training, and the words that name them
 TEMPLATES = (
-    Template("MIT", "permissive", ("mit",), (*_common("MIT License"),
-             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software")),
-    Template("Apache-2.0", "permissive", ("apache", "2.0|2"), _common("Apache License, Version 2.0")),
-    Template("BSD-3-Clause", "permissive", ("bsd", "3-clause|3|new"), _common("BSD 3-Clause License")),
-    Template("BSD-2-Clause", "permissive", ("bsd", "2-clause|2|simplified"), _common("BSD 2-Clause License")),
-    Template("MPL-2.0", "weak copyleft", ("mozilla|mpl", "2.0"), _common("Mozilla Public License, version 2.0")),
-    Template("LGPL-3.0", "weak copyleft", ("lesser|lgpl", "3|3.0|v3"), _common("GNU Lesser General Public License, version 3")),
-    Template("GPL-2.0", "copyleft", ("general|gpl", "2|2.0|v2"), _common("GNU General Public License, version 2")),
-    Template("GPL-3.0", "copyleft", ("general|gpl", "3|3.0|v3"), _common("GNU General Public License, version 3")),
-    Template("AGPL-3.0", "copyleft", ("affero|agpl", "3|3.0|v3"), _common("GNU Affero General Public License, version 3")),
-    Template("CC0-1.0", "permissive", ("cc0|zero",), (*_common("CC0 1.0 Universal"), "Dedicated to the public domain under CC0.")),
-    Template("CC-BY-4.0", "permissive", ("by|attribution", "4.0"), _common("CC BY 4.0")),
-    Template("CC-BY-SA-4.0", "copyleft", ("by-sa|sharealike", "4.0"), _common("CC BY-SA 4.0")),
-    Template("CC-BY-NC-4.0", "non-commercial", ("by-nc|noncommercial", "4.0"), _common("CC BY-NC 4.0")),
-    Template("all-rights-reserved", "closed", ("rights", "reserved"), ("Copyright. All rights reserved.",)),
+    Template("MIT", "permissive", r"\bmit(?: x 11)? licen[sc]|\b(?:under(?: the)?|licen[sc]e|identifier) mit\b|permission is hereby granted free of "
+             "charge to any person obtaining a copy of this software", (*_common("MIT License", "MIT"),
+             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+             "files (the \"Software\"), to deal in the Software without restriction")),
+    Template("Apache-2.0", "permissive", _versioned("apache(?: software)?", "2"), (*_common("Apache License, Version 2.0", "Apache-2.0"),
+             "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.")),
+    Template("BSD-3-Clause", "permissive", r"\bbsd 3\b|\b3 clause bsd\b|\b(?:new|modified|revised) bsd\b|\bbsd new\b|redistribution and use in source "
+             "and binary forms .*neither the names? of", (*_common("BSD 3-Clause License", "BSD-3-Clause"),
+             f"{_BSD} 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products")),
+    Template("BSD-2-Clause", "permissive", r"\bbsd 2\b|\b2 clause bsd\b|\bsimplified bsd\b|\bbsd simplified\b|redistribution and use in source and "
+             "binary forms (?:(?!neither the name).)*this software is provided", (*_common("BSD 2-Clause License", "BSD-2-Clause"),
+             f"{_BSD} THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS")),
+    Template("MPL-2.0", "weak copyleft", _versioned("mozilla public|mpl", "2"), (*_common("Mozilla Public License, version 2.0", "MPL-2.0"),
+             "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.")),
+    *(Template(f"{short}-{version}", terms, _versioned(pattern, version.removesuffix(".0")), (
+        *_common(f"{name}, version {version.removesuffix('.0')}", f"{short}-{version}"), _gnu(name, version.removesuffix(".0"))))
+      for short, version, terms, pattern, name in (
+          ("LGPL", "2.1", "weak copyleft", _LGPL, "GNU Lesser General Public License"),
+          ("LGPL", "3.0", "weak copyleft", _LGPL, "GNU Lesser General Public License"),
+          ("GPL", "2.0", "copyleft", _GPL, "GNU General Public License"),
+          ("GPL", "3.0", "copyleft", _GPL, "GNU General Public License"),
+          ("AGPL", "3.0", "copyleft", "affero general public|agpl", "GNU Affero General Public License"))),
+    Template("CC0-1.0", "permissive", r"\bcc 0\b|\bcc zero\b", (*_common("CC0 1.0 Universal", "CC0-1.0"), "Dedicated to the public domain under CC0.")),
+    Template("CC-BY-4.0", "permissive", r"\b(?:by|attribution)(?: international)?(?: licen[sc]e)?(?: v(?:ersion)?)? 4(?= |$)", (
+        *_common("CC BY 4.0", "CC-BY-4.0"), "Creative Commons Attribution 4.0 International License")),
+    Template("CC-BY-SA-4.0", "copyleft", r"\b(?:by sa|attribution share ?alike)(?: licen[sc]e)?(?: v(?:ersion)?)? 4(?= |$)", (
+        *_common("CC BY-SA 4.0", "CC-BY-SA-4.0"), "Creative Commons Attribution-ShareAlike 4.0 International License")),
+    Template("CC-BY-NC-4.0", "non-commercial", r"\b(?:by nc|attribution non ?commercial)(?: licen[sc]e)?(?: v(?:ersion)?)? 4(?= |$)", (
+        *_common("CC BY-NC 4.0", "CC-BY-NC-4.0"), "Creative Commons Attribution-NonCommercial 4.0 International License")),
+    Template("all-rights-reserved", "closed", r"\ball rights(?: are)? reserved\b", ("Copyright. All rights reserved.",)),
 )
 
 
 def _words(text: str) -> list[str]:
-    return re.findall(r"\w+(?:[-.]\w+)*", text.lower())
+    """Lower-case words and numbers; ``GPLv3`` and ``GPL-3.0`` both give ``gpl`` and ``3``, the former with a ``v`` between."""
+    text = re.sub(r"(?<=[gm]pl)v(?=\d)", " v ", text.lower())
+    return [w.removesuffix(".0") for w in re.findall(r"\d+(?:\.\d+)*|[^\W\d_]+", text)]
 
 
-def differences(words: Sequence[str], template: Template) -> tuple[list[str], list[str]]:
-    """Words that the nearest notice of ``template`` has and ``words`` lack, and the reverse, within the part that matches."""
-    best: tuple[int, list[str], list[str]] | None = None
+def differences(words: Sequence[str], template: Template) -> tuple[list[str], list[str], int]:
+    """Words that the nearest notice of ``template`` has and ``words`` lack, the reverse within the part that matches, and the notice's length."""
+    best: tuple[tuple[bool, int], list[str], list[str], int] | None = None
     for notice in template.notices:
         own = _words(notice)
         blocks = [b for b in difflib.SequenceMatcher(None, own, words, autojunk=False).get_matching_blocks() if b.size]
@@ -75,8 +115,9 @@ def differences(words: Sequence[str], template: Template) -> tuple[list[str], li
         used = {k for b in blocks for k in range(b.b, b.b + b.size)}
         missing = [w for k, w in enumerate(own) if k not in kept]
         added = [words[k] for k in range(min(used), max(used) + 1) if k not in used] if used else []
-        if best is None or len(missing) + len(added) < best[0]:
-            best = len(missing) + len(added), missing, added
+        rank = len(missing) > len(own) // 2, len(missing) + len(added)  # a notice that is mostly absent is never the nearest
+        if best is None or rank < best[0]:
+            best = rank, missing, added, len(own)
     return best[1:]
 
 
@@ -89,31 +130,49 @@ class LicenceScanner:
             "\n".join(t.notices).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))) for t in templates]
         self.name = lru_cache(maxsize=10_000)(self._name)
 
-    def _name(self, block: str) -> tuple[Template, float, list[str], list[str]] | None:
-        """The confirmed template with the share of bytes it saves and the differences in wording."""
+    def _name(self, block: str) -> list[tuple[Template, float, list[str], list[str]]]:
+        """The confirmed templates, each with the share of bytes it saves and the differences in wording."""
         words, data = _words(block), block.encode()
-        held = set(words)
-        alone = len(self._plain.compress(data))
-        ranked = sorted(((1 - len(c.compress(data)) / alone, -k) for k, (_, c) in enumerate(self._with)), reverse=True)
-        for saving, k in ranked:
-            template = self._with[-k][0]
-            if saving <= 0:
-                break
-            if all(held & set(name.split("|")) for name in template.naming):
-                missing, added = differences(words, template)
-                if len(missing) <= len(_words(template.notices[0])) // 2:
-                    return template, saving, missing, added
-        return None
+        joined, alone, found = " ".join(words), len(self._plain.compress(data)), []
+        for template, compressor in self._with:
+            if re.search(template.naming, joined):
+                saving = 1 - len(compressor.compress(data)) / alone
+                missing, added, size = differences(words, template)
+                if saving > 0 and len(missing) <= size // 2:
+                    found.append((template, saving, missing, added))
+        return found
+
+
+def _parts(words: list[str]) -> Iterator[str]:
+    for at in range(0, max(len(words) - BLOCK_WORDS // 2, 1), BLOCK_WORDS // 2):
+        block = " ".join(words[at:at + BLOCK_WORDS])
+        if re.search(CANDIDATE, block):
+            yield block
 
 
 def _blocks(text: str) -> Iterator[str]:
-    for line in text.split("\n"):
-        if re.search(CANDIDATE, line):
-            words = line.split()
-            for at in range(0, max(len(words) - BLOCK_WORDS // 2, 1), BLOCK_WORDS // 2):
-                block = " ".join(words[at:at + BLOCK_WORDS])
-                if re.search(CANDIDATE, block):
-                    yield block
+    """Each candidate line, its paragraph, and the text from it on, without comment signs where lines are joined."""
+    lines = text.split("\n")
+    likely = [k for k, line in enumerate(lines) if re.search(CANDIDATE, line)]
+    plain = [re.sub(r"^[\s*#/;!<>%-]+", "", line).split() for line in lines] if likely and len(lines) > 1 else []
+    done = -1
+    for k in likely:
+        yield from _parts(lines[k].split())
+        if not plain:
+            continue
+        if k > done:
+            first = done = k
+            while first and plain[first - 1]:
+                first -= 1
+            while done + 1 < len(plain) and plain[done + 1]:
+                done += 1
+            yield from _parts([w for line in plain[first:done + 1] for w in line])
+        onward: list[str] = []
+        for line in plain[k:k + BLOCK_WORDS]:
+            onward += line
+            if len(onward) >= BLOCK_WORDS:
+                break
+        yield " ".join(onward[:BLOCK_WORDS])
 
 
 def _found(batches: Iterator[pa.RecordBatch], templates: Sequence[Template]) -> Iterator[pa.RecordBatch]:
@@ -125,10 +184,9 @@ def _found(batches: Iterator[pa.RecordBatch], templates: Sequence[Template]) ->
         for i in pc.indices_nonzero(likely).to_pylist():
             best: dict[str, tuple] = {}
             for block in _blocks(batch.column("text")[i].as_py()):
-                found = scanner.name(block)
-                if found and found[1] > best.get(found[0].licence, (0, 0, 0.0))[2]:
-                    template, saving, missing, added = found
-                    best[template.licence] = (template.licence, template.terms, saving, missing, added, block)
+                for template, saving, missing, added in scanner.name(block):
+                    if saving > best.get(template.licence, (0, 0, 0.0))[2]:
+                        best[template.licence] = (template.licence, template.terms, saving, missing, added, block)
             owner += [i] * len(best)
             rows += best.values()
         columns = dict(zip(names, zip(*rows, strict=True), strict=True)) if rows else {name: () for name in names}

@@ -28,6 +28,35 @@ def test_licences(spark, text, licence):
     assert [r.licence for r in found] == ([licence] if licence else [])
 
 
+_GNU = """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU %sGeneral Public License as published by
+ * the Free Software Foundation, either version %s of the License, or
+ * (at your option) any later version."""
+_BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice.
+
+2. Redistributions in binary form must reproduce the above copyright notice.
+%s
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS "AS IS"."""
+
+
+def test_licence_headers_texts_and_identifiers(spark):
+    texts = [
+        (_GNU % ("", "3"), "GPL-3.0"), (_GNU % ("", "2"), "GPL-2.0"), (_GNU % ("Lesser ", "3"), "LGPL-3.0"),
+        (_GNU % ("Lesser ", "2.1"), "LGPL-2.1"), (_GNU % ("Affero ", "3"), "AGPL-3.0"),
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files", "MIT"),
+        ("# SPDX-License-Identifier: Apache-2.0\nimport os", "Apache-2.0"), ("SPDX-License-Identifier: MIT", "MIT"),
+        ("License: GPL-3.0", "GPL-3.0"), ("Released under GPLv3.", "GPL-3.0"), ("License: BSD-3-Clause", "BSD-3-Clause"),
+        (_BSD % "\n3. Neither the name of the holder nor the names of its contributors may be used.\n", "BSD-3-Clause"), (_BSD % "", "BSD-2-Clause"),
+        ("Ein Wagen mit Copyright.\nDie Lizenz kam mit 3 Seiten.", None)]
+    found = {}
+    for r in scan_licences(_frame(spark, [(i, t) for i, (t, _) in enumerate(texts)], "licence")).collect():
+        found.setdefault(r.doc_id, []).append(r.licence)
+    assert found == {i: [licence] for i, (_, licence) in enumerate(texts) if licence}
+
+
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_scores_equal_backoff(spark, order):
     rng = random.Random(1)
