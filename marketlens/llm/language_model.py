@@ -5,8 +5,10 @@ context.  If the corpus lacks that n-gram, it is ``BACKOFF`` times the score
 after a context one word shorter.
 
 A longer n-gram thus corrects what its shorter one gives by an amount that is
-the same in every document.  So each order is one join of exploded n-grams
-with the table of corrections, and a document's score is a plain sum.
+the same in every document.  So a document's score is a plain sum of the
+corrections of its n-grams.  N-grams are known by 64-bit hashes.  The most
+frequent ones are looked up where the text is read, and all others are joined
+with the table of corrections, which may have any size.
 """
 
 from __future__ import annotations
@@ -20,10 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.tables import saved
-from marketlens.llm.words import Words, column_words
+from marketlens.llm.words import Words, column_words, range_hashes
 
 BACKOFF = 0.4
-WORD_BITS = 18  # the vocabulary has at most 2**18 words, and three of them fit in a long
+FREQUENT = 1 << 18  # n-grams that are looked up without a join
 
 
 # a filter of one bit for each remainder, 4 MB at any size of the tables, spares most unknown n-grams the join
@@ -32,78 +34,92 @@ FILTER_SLOTS = 33_554_393
 
 def _filter(keys: DataFrame) -> np.ndarray:
     """Bits set for the remainders of all ``keys``."""
-    slots = keys.select((F.col("key") % FILTER_SLOTS).alias("slot")).groupBy(F.shiftright("slot", 6).alias("at")).agg(
+    slots = keys.select(F.pmod("key", F.lit(FILTER_SLOTS)).alias("slot")).groupBy(F.shiftright("slot", 6).alias("at")).agg(
         F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).toPandas()
     out = np.zeros(FILTER_SLOTS // 64 + 1, np.int64)
     out[slots["at"].to_numpy(np.int64)] = slots["bits"].to_numpy(np.int64)
     return out
 
 
-def _texts(words: Words) -> np.ndarray:
-    return np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
+def _in_filter(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    slot = keys % FILTER_SLOTS
+    return (bits[slot >> 6] >> (slot & 63) & 1).astype(bool)
 
 
-def _counts(keys: np.ndarray, text: np.ndarray) -> pa.RecordBatch:
-    """Each key once with its count, and the number of texts that hold it."""
-    order = np.lexsort((text, keys))
-    keys, text = keys[order], text[order]
-    new = np.append(np.ones(min(len(keys), 1), bool), keys[1:] != keys[:-1])
-    first = np.flatnonzero(new)
-    new[1:] |= text[1:] != text[:-1]
-    texts = np.diff(np.append(0, np.cumsum(new))[np.append(first, len(keys))])
-    return pa.RecordBatch.from_pydict({"key": pa.array(keys[first]), "n": pa.array(np.diff(np.append(first, len(keys)))), "texts": pa.array(texts)})
-
+def _texts(words: Words) -> np.ndarray:
+    return np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, words in column_words(batch.column("text"), lower=True, plain=True):
-            yield _counts(words.hashes.view(np.int64), _texts(words))
 
+def _keys(words: Words, at: np.ndarray, size: int) -> np.ndarray:
+    """Keys of the runs of ``size`` words that begin ``at``."""
+    return (words.hashes[at] if size == 1 else range_hashes(words.hashes, at, at + size)).view(np.int64)
 
-class _Numbered:
-    """Numbers words by their place in the sorted ``vocabulary``; others get -1."""
 
-    def __init__(self, vocabulary: np.ndarray) -> None:
-        self._vocabulary = vocabulary
+def _grams(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and text of every run of ``size`` words."""
+    text = _texts(words)
+    n = max(len(text) - size + 1, 0)
+    at = np.flatnonzero(text[:n] == text[size - 1:size - 1 + n])
+    return at, text[at]
 
-    def grams(self, words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Key and text of every run of ``size`` known words."""
-        at = np.minimum(np.searchsorted(self._vocabulary, words.hashes), len(self._vocabulary) - 1)
-        number = np.where(self._vocabulary[at] == words.hashes, at, -1) if len(self._vocabulary) else np.full(len(at), -1)
-        text = _texts(words)
-        n = max(len(number) - size + 1, 0)
-        key, known = np.zeros(n, np.int64), text[:n] == text[size - 1:size - 1 + n]
-        for k in range(size):
-            key = key << WORD_BITS | number[k:k + n]
-            known &= number[k:k + n] >= 0
-        return key[known], text[:n][known]
 
+def _counts(batches: Iterator[pa.RecordBatch], size: int, shorter: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """Each n-gram with its count and the number of texts that hold it; longer ones also with their context and ending.
 
-def _gram_counts(batches: Iterator[pa.RecordBatch], numbered: _Numbered, size: int) -> Iterator[pa.RecordBatch]:
+    An n-gram that several texts hold has a context and an ending that they hold too, so others are left out early.
+    """
     for batch in batches:
         for _, words in column_words(batch.column("text"), lower=True, plain=True):
-            yield _counts(*numbered.grams(words, size))
-
-
-def _gram_rows(batches: Iterator[pa.RecordBatch], numbered: _Numbered, size: int, known: np.ndarray) -> Iterator[pa.RecordBatch]:
+            at, text = _grams(words, size)
+            if shorter is not None:
+                known = _in_filter(shorter, _keys(words, at, size - 1)) & _in_filter(shorter, _keys(words, at + 1, size - 1))
+                at, text = at[known], text[known]
+            keys = _keys(words, at, size)
+            order = np.lexsort((text, keys))
+            keys, text, at = keys[order], text[order], at[order]
+            new = np.append(np.ones(min(len(keys), 1), bool), keys[1:] != keys[:-1])
+            first = np.flatnonzero(new)
+            new[1:] |= text[1:] != text[:-1]
+            ends = np.append(first, len(keys))
+            columns = {"key": keys[first], "n": np.diff(ends), "texts": np.diff(np.append(0, np.cumsum(new))[ends])}
+            if size > 1:
+                columns |= {"context": _keys(words, at[first], size - 1), "ending": _keys(words, at[first] + 1, size - 1)}
+            yield pa.RecordBatch.from_pydict({name: pa.array(c) for name, c in columns.items()})
+
+
+def _place(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``keys`` stand in ``sorted_keys``, and whether they do."""
+    if not len(sorted_keys):
+        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+    at = np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)
+    return at, sorted_keys[at] == keys
+
+
+def _rare_rows(batches: Iterator[pa.RecordBatch], filters: list[np.ndarray], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """N-grams of each text that may have a correction and are not among the ``frequent`` ones."""
     for batch in batches:
         for row, words in column_words(batch.column("text"), lower=True, plain=True):
-            keys, text = numbered.grams(words, size)
-            slot = keys % FILTER_SLOTS
-            maybe = (known[slot >> 6] >> (slot & 63) & 1).astype(bool)
-            keys, text = keys[maybe], text[maybe]
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id").take(pa.array(row + text)), "key": pa.array(keys)})
+            for size, bits in enumerate(filters, 1):
+                at, text = _grams(words, size)
+                keys = _keys(words, at, size)
+                maybe = _in_filter(bits, keys)
+                keys, text = keys[maybe], text[maybe]
+                rare = ~_place(frequent, keys)[1]
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": batch.column("doc_id").take(pa.array(row + text[rare])), "key": pa.array(keys[rare])})
 
 
-def _word_sums(batches: Iterator[pa.RecordBatch], numbered: _Numbered, scores: np.ndarray, unknown: float,
+def _base_sums(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, gains: np.ndarray, unknown: float,
                order: int) -> Iterator[pa.RecordBatch]:
-    """Scores of each text if all its words back off from every longer context they have."""
+    """Scores of each text if only the ``frequent`` n-grams had corrections."""
     for batch in batches:
         for row, words in column_words(batch.column("text"), lower=True, plain=True):
             n = np.diff(words.first)
-            keys, text = numbered.grams(words, 1)
-            total = np.bincount(text, scores[keys] - unknown, len(n)) + n * unknown
-            total += math.log(BACKOFF) * sum(np.maximum(n - size, 0) for size in range(1, order))
+            total = n * unknown + math.log(BACKOFF) * sum(np.maximum(n - size, 0) for size in range(1, order))
+            for size in range(1, order + 1):
+                at, text = _grams(words, size)
+                place, held = _place(frequent, _keys(words, at, size))
+                total += np.bincount(text[held], gains[place[held]], len(n))
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id").slice(row, len(n)), "n_words": pa.array(n), "total": pa.array(total)})
 
@@ -117,42 +133,38 @@ def score_texts(docs: DataFrame, order: int = 2) -> DataFrame:
     document without words.  Rows that repeat an id are one document.
 
     All documents are counted.  An n-gram that one row alone holds is left
-    out of the tables, as a text must not vouch for itself.  The
-    vocabulary is the 2**18 most frequent words that several documents hold;
-    any other word scores as one seen once.  Words are compared without case
-    or punctuation.
+    out of the tables, as a text must not vouch for itself; such a
+    word scores as one seen once.  Words are compared without case or
+    punctuation.
     """
     if not 1 <= order <= 3:
         raise ValueError("order must be 1, 2 or 3")
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63)).alias("doc_id"), F.col("text").cast("string").alias("text"))
-    schema = "key long, n long, texts long"
 
-    def shared(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("key").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts"))
+    def counted(size: int, shorter: np.ndarray | None = None) -> DataFrame:
+        parts = ["context", "ending"] if size > 1 else []
+        counts = docs.mapInArrow(lambda batches: _counts(batches, size, shorter),
+                                 ", ".join(f"{name} long" for name in ["key", "n", "texts", *parts]))
+        return counts.groupBy("key").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts"), *(F.min(p).alias(p) for p in parts))
 
-    words = saved(shared(docs.mapInArrow(_word_counts, schema)), "word-counts")
+    words = saved(counted(1), "word-counts")
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] or 1
-    top = words.where("texts > 1").orderBy(F.desc("n"), "key").limit(1 << WORD_BITS).select("key", "n").toPandas()
-    hashes = top["key"].to_numpy(np.int64).view(np.uint64)
-    by_hash = np.argsort(hashes)
-    numbered, counts = _Numbered(hashes[by_hash]), top["n"].to_numpy(np.int64)[by_hash]
-    scores = np.log(np.maximum(counts, 1) / total)
-    sums = docs.mapInArrow(lambda batches: _word_sums(batches, numbered, scores, -math.log(total), order),
-                           "doc_id long, n_words long, total double")
-
-    known = docs.sparkSession.createDataFrame(pa.table({"key": np.arange(len(counts)), "n": counts, "score": scores}))
+    known = words.where("texts > 1").select("key", "n", F.log(F.col("n") / total).alias("score"), F.log("n").alias("gain"))
+    table, filters = known, [_filter(known)]
     for size in range(2, order + 1):
-        grams = shared(docs.mapInArrow(lambda batches, size=size: _gram_counts(batches, numbered, size), schema)).where("texts > 1")
         context = known.select(F.col("key").alias("context"), F.col("n").alias("context_n"))
         ending = known.select(F.col("key").alias("ending"), (F.col("score") + math.log(BACKOFF)).alias("shorter"))
-        known = saved(
-            grams.withColumn("context", F.shiftright("key", WORD_BITS)).join(context, "context")
-            .withColumn("ending", F.col("key").bitwiseAND((1 << WORD_BITS * (size - 1)) - 1)).join(ending, "ending")
-            .select("key", "n", F.log(F.col("n") / F.col("context_n")).alias("score"), "shorter"), "n-gram-scores")
-        rows = docs.mapInArrow(lambda batches, size=size, bits=_filter(known): _gram_rows(batches, numbered, size, bits), "doc_id long, key long")
-        gains = rows.join(known.select("key", (F.col("score") - F.col("shorter")).alias("gain")), "key")
-        sums = sums.unionByName(gains.groupBy("doc_id").agg(F.sum("gain").alias("total")).select(
-            "doc_id", F.lit(0).cast("long").alias("n_words"), "total"))
+        score = F.log(F.col("n") / F.col("context_n"))
+        known = saved(counted(size, filters[-1]).where("texts > 1").join(context, "context").join(ending, "ending").select(
+            "key", "n", score.alias("score"), (score - F.col("shorter")).alias("gain")), "n-gram-scores")
+        table, filters = table.unionByName(known), [*filters, _filter(known)]
+    top = table.orderBy(F.desc("n"), "key").limit(FREQUENT).select("key", "gain").toArrow().sort_by("key")
+    frequent, gains = top["key"].to_numpy(), top["gain"].to_numpy()
+    sums = docs.mapInArrow(lambda batches: _base_sums(batches, frequent, gains, -math.log(total), order),
+                           "doc_id long, n_words long, total double")
+    rows = docs.mapInArrow(lambda batches: _rare_rows(batches, filters, frequent), "doc_id long, key long")
+    rare = rows.join(table.select("key", "gain"), "key").groupBy("doc_id").agg(F.sum("gain").alias("total"))
+    sums = sums.unionByName(rare.select("doc_id", F.lit(0).cast("long").alias("n_words"), "total"))
     return sums.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("total").alias("total")).select(
         F.nullif("doc_id", F.lit(-1 << 63)).alias("doc_id"), "n_words",
         F.when(F.col("n_words") > 0, F.col("total") / F.col("n_words")).alias("score"))

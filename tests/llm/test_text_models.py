@@ -81,6 +81,13 @@ def test_scores_equal_backoff(spark, order):
     assert score_texts(_frame(spark, []), order).count() == 0
 
 
+def test_scores_know_every_shared_word(spark):
+    """More words than are looked up without a join, each in two documents."""
+    text = " ".join(f"w{k}" for k in range(280_000))
+    found = score_texts(_frame(spark, [(1, text), (2, text)]), 1).collect()
+    assert [r.score for r in found] == [pytest.approx(math.log(2 / 560_000))] * 2
+
+
 def test_segmentations_spell_the_text(spark):
     rows = [(1, "The cat sat."), (2, "  two  spaces\n\tand 猫 ▁ \x00 😀é"), (3, ""), (4, None), (5, "x" * 3000), (6, "a")]
     drawn = sample_segmentations(_frame(spark, rows, "sample"), count=4)
