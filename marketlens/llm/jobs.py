@@ -78,8 +78,8 @@ def text_segmentations(spark: SparkSession, path: str) -> DataFrame:
 
 
 def text_scores(spark: SparkSession, path: str) -> DataFrame:
-    """How well the corpus predicts each of its documents."""
-    return score_texts(spark.read.parquet(f"{path}/documents.parquet"))
+    """How well the corpus predicts each of its documents, by up to two words of context."""
+    return score_texts(spark.read.parquet(f"{path}/documents.parquet"), order=3)
 
 
 def similar_vectors(spark: SparkSession, path: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from marketlens.llm.jobs import text_scores
 from marketlens.llm.language_model import BACKOFF, score_texts
 from marketlens.llm.licenses import scan_licences
 from marketlens.llm.segmentation import decode_segmentations, sample_segmentations
@@ -88,6 +89,13 @@ def test_scores_know_every_shared_word(spark):
     assert [r.score for r in found] == [pytest.approx(math.log(2 / 560_000))] * 2
 
 
+def test_score_job_uses_two_words_of_context(spark, tmp_path):
+    _frame(spark, [(1, "a b c"), (2, "a b c"), (3, "x b d"), (4, "x b d")]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r.score for r in text_scores(spark, str(tmp_path)).collect()}
+    # "c" always follows "a b", but only half of the times "b"
+    assert found[1] == pytest.approx((math.log(2 / 12) + math.log(1) + math.log(1)) / 3)
+
+
 def test_segmentations_spell_the_text(spark):
     rows = [(1, "The cat sat."), (2, "  two  spaces\n\tand 猫 ▁ \x00 😀é"), (3, ""), (4, None), (5, "x" * 3000), (6, "a")]
     drawn = sample_segmentations(_frame(spark, rows, "sample"), count=4)
