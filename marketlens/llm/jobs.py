@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.contamination import find_leaks
+from marketlens.llm.fill_in_middle import fill_in_middle, restore_texts
 from marketlens.llm.language_model import score_texts
 from marketlens.llm.licenses import scan_licences
+from marketlens.llm.manifest import build_manifest, fold_path, path_digest, row_digest
 from marketlens.llm.near_duplicates import find_near_duplicates
 from marketlens.llm.nearest_vectors import nearest_vectors
+from marketlens.llm.page_text import extract_text
 from marketlens.llm.repeated_lines import drop_repeated_lines
 from marketlens.llm.repeated_passages import remove_repeated_passages
 from marketlens.llm.segmentation import decode_segmentations, sample_segmentations
@@ -86,3 +89,29 @@ def similar_vectors(spark: SparkSession, path: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     vectors = spark.read.parquet(f"{path}/embeddings.parquet")
     return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def page_texts(spark: SparkSession, path: str) -> DataFrame:
+    """Main text of every crawled page."""
+    return extract_text(spark.read.parquet(f"{path}/pages.parquet")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def middle_last_texts(spark: SparkSession, path: str) -> DataFrame:
+    """How each document is cut for fill-in-middle training, with digests of the output and of the text restored from it."""
+    restored = restore_texts(fill_in_middle(spark.read.parquet(f"{path}/documents.parquet")))
+    return restored.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                           F.sha2("text", 256).alias("restored_sha256"))
+
+
+def corpus_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """Digest and proof of every document, and whether copies that lost line feeds on their way are found out.
+
+    Half of the documents, by a checksum of the id, are checked as a copy without line feeds.
+    """
+    lossy = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    text = F.when(lossy, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    rows = build_manifest(spark.read.parquet(f"{path}/documents.parquet"), ["doc_id", "source", "lang", "n_chars", "text"],
+                          received=row_digest(["doc_id", "source", "lang", "n_chars", text]))
+    return rows.select(
+        "doc_id", "leaf", "subroot", "root", path_digest().alias("proof_sha256"), fold_path("received").alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
