@@ -35,7 +35,7 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def _subfolders(spark: SparkSession, path: str) -> list[str]:
+def subfolders(spark: SparkSession, path: str) -> list[str]:
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return []
@@ -48,7 +48,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def finished_attempt(spark: SparkSession, folder: str) -> str | None:
     """The first attempt under ``folder`` that Spark committed, if any."""
-    for attempt in _subfolders(spark, folder):
+    for attempt in subfolders(spark, folder):
         if attempt.rsplit("/", 1)[-1].startswith("attempt-") and is_complete(spark, attempt):
             return attempt
     return None

@@ -1,89 +1,65 @@
 """Order actions as a stream: each event's outcome and the transitions to settle.
 
-State is kept per product: the stock and the status of every order of the
-product seen so far, plus the buffered events the watermark has not passed.
+The status of each order and the stock of each product are stored between
+micro-batches.  Within one, stock is allocated as in the batch job, so a busy
+product is split over many tasks and no state grows with its orders.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marketlens import schema
-from marketlens.operators.fulfilment import OrderMachine, may_act
-from marketlens.streaming.common import STATE_SCHEMA, load_state, read_feed, save_state, start_sink, take_ready
+from marketlens.operators.fulfilment import run_order_actions
+from marketlens.sources.tables import Marketplace
+from marketlens.streaming.ordered import StoredState, ordered_events, read_outcomes, start_ordered
 
-OUT_SCHEMA = ("event_id long, ts_us long, order_id long, product_id long, action string, accepted boolean, "
-              "from_status string, status_after string")
-_FIELDS = ("order_id", "action", "order_status", "order_amount", "_may")
+OUTCOMES = ("event_id long, order_id long, accepted boolean, status_after string, product_id long, action string, "
+            "from_status string, ts timestamp_ntz")
+STATE = {"statuses": "order_id long, order_status string", "stock": "product_id long, product_stock int"}
 
 
-def _none(v):
-    return None if v is None or pd.isna(v) else v
+def _known_lines(m: Marketplace, events: DataFrame, statuses: DataFrame) -> DataFrame:
+    """The order lines that ``events`` name, with their present statuses."""
+    first, last = events.agg(F.min("order_id"), F.max("order_id")).first()
+    lines = m.order_lines.where(F.col("order_id").between(first, last))  # lets the scan skip files and row groups
+    lines = lines.join(events.select("order_id").distinct(), "order_id", "left_semi")
+    now = statuses.select("order_id", F.col("order_status").alias("_now"))
+    return lines.join(now, "order_id", "left").withColumn("order_status", F.coalesce("_now", "order_status")).drop("_now")
 
 
-def _order_state(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    product = key[0]
-    st = load_state(state, {"init": False, "stock": None, "status": {}, "pending": []})
-    for pdf in batches:
-        cols = [pdf[c].tolist() for c in ("_ts_us", "event_id", *_FIELDS, "product_stock")]
-        for ts, eid, oid, action, status, amount, may, stock in zip(*cols):
-            if not st["init"]:
-                st["init"], st["stock"] = True, _none(stock)
-            st["pending"].append([int(ts), int(eid), int(oid), action, _none(status), _none(amount), bool(may)])
-    watermark = state.getCurrentWatermarkMs()
-    machine = OrderMachine(strict=True)
-    machine.start_product(product, st["stock"])
-    machine.status = {int(k): v for k, v in st["status"].items()}
-    rows = []
-    for ts, eid, oid, action, status, amount, may in take_ready(st, watermark):
-        if product is None or status is None:
-            rows.append((eid, ts, oid, product, action, False, None, None))
-            continue
-        ok, before, after, _ = machine.apply(oid, status, action, may, amount)
-        rows.append((eid, ts, oid, product, action, ok, before, after))
-    st["stock"] = machine.stock
-    st["status"] = {str(k): v for k, v in machine.status.items()}
-    save_state(state, st, watermark)
-    if rows:
-        yield pd.DataFrame(rows, columns=["event_id", "ts_us", "order_id", "product_id", "action", "accepted",
-                                          "from_status", "status_after"])
+def stream_order_actions(spark: SparkSession, feed: str, m: Marketplace, sink: str, checkpoint: str, delay: str = "3 days",
+                         max_files_per_trigger: int | None = 1, available_now: bool = True) -> StreamingQuery:
+    """Start the order action stream against the static order lines and listings of ``m``.
 
+    Outcomes go under ``sink``; read them with :func:`order_outcomes`.
+    """
+    def fold(events: DataFrame, stored: StoredState) -> tuple[DataFrame, dict[str, DataFrame]]:
+        left = stored.read("stock", STATE["stock"]).withColumnRenamed("product_stock", "_now")
+        listings = m.listings.join(left, "product_id", "left").withColumn("product_stock", F.coalesce("_now", "product_stock"))
+        lines = _known_lines(m, events, stored.read("statuses", STATE["statuses"])).checkpoint()
+        listings = listings.join(lines.select("product_id").distinct(), "product_id", "left_semi").drop("_now").checkpoint()
+        detail = run_order_actions(m.with_tables(order_lines=lines, listings=listings), events).checkpoint()
+        accepted = detail.where("accepted")
+        statuses = accepted.groupBy("order_id").agg(F.max_by("status_after", F.struct("ts", "event_id")).alias("order_status"))
+        used = accepted.where("shipped_amount > 0").groupBy("product_id").agg(F.sum("shipped_amount").alias("_used"))
+        stock = listings.join(used, "product_id").select("product_id", (F.col("product_stock") - F.col("_used")).cast("int").alias("product_stock"))
+        return detail.select("event_id", "order_id", "accepted", "status_after", "product_id", "action",
+                             F.col("status_before").alias("from_status"), "ts"), {"statuses": statuses, "stock": stock}
 
-def order_action_stream(spark: SparkSession, feed: str, order_lines: DataFrame, listings: DataFrame,
-                        delay: str = "3 days", max_files_per_trigger: int | None = 1) -> DataFrame:
-    """The outcome stream of the action feed, against static order lines and listings."""
-    events = read_feed(spark, feed, schema.ORDER_ACTIONS, "ts", delay, max_files_per_trigger)
-    events = events.dropDuplicatesWithinWatermark(["event_id"]).where(F.col("order_id").isNotNull())
-    lines = order_lines.select("order_id", "order_status", "buyer_id", "product_id", "order_amount")
-    stock = listings.select("product_id", "seller_id", "product_stock")
-    keyed = events.select("event_id", "_ts_us", "_event_time", "order_id", "actor_id", "action").join(
-        lines, "order_id", "left"
-    ).join(stock, "product_id", "left").withColumn("_may", may_act())
-    out = keyed.groupBy("product_id").applyInPandasWithState(
-        _order_state, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    return out.select(
-        "event_id", "order_id", "accepted", "status_after", "product_id", "action", "from_status",
-        F.timestamp_micros("ts_us").cast("timestamp_ntz").alias("ts"),
-    )
+    events = ordered_events(spark, feed, schema.ORDER_ACTIONS, delay, max_files_per_trigger)
+    return start_ordered(events, fold, STATE, sink, checkpoint, available_now)
 
 
-def stream_order_actions(spark: SparkSession, feed: str, order_lines: DataFrame, listings: DataFrame,
-                         sink: str, checkpoint: str, delay: str = "3 days",
-                         max_files_per_trigger: int | None = 1, available_now: bool = True) -> StreamingQuery:
-    """Start the order action stream into a Parquet sink of outcomes and transitions."""
-    stream = order_action_stream(spark, feed, order_lines, listings, delay, max_files_per_trigger)
-    return start_sink(stream, sink, checkpoint, available_now)
+def order_outcomes(spark: SparkSession, sink: str) -> DataFrame:
+    """Every event that the stream has decided so far."""
+    return read_outcomes(spark, sink, OUTCOMES)
 
 
 def transitions(outcomes: DataFrame) -> DataFrame:
-    """Accepted events of the sink, shaped for :func:`marketlens.operators.fulfilment.settle_orders`."""
+    """Accepted events, shaped for :func:`marketlens.operators.fulfilment.settle_orders`."""
     return outcomes.where("accepted").select(
         "event_id", "ts", "order_id", "product_id", "action", "from_status",
         F.col("status_after").alias("to_status"),

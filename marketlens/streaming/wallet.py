@@ -1,66 +1,41 @@
-"""Wallet requests as a stream: one outcome and the balance after it, per event."""
+"""Wallet requests as a stream: one outcome and the balance after it, per event.
 
-from __future__ import annotations
+Balances are stored between micro-batches.  Within one, requests are folded as
+in the batch job, which splits a busy account over many tasks.
+"""
 
-from collections.abc import Iterator
+from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marketlens import schema
-from marketlens.operators.wallet import BALANCE_AFTER, wallet_rule
-from marketlens.streaming.common import STATE_SCHEMA, load_state, read_feed, save_state, start_sink, take_ready
+from marketlens.operators.wallet import BALANCE_AFTER, apply_wallet_events
+from marketlens.sources.tables import Marketplace
+from marketlens.streaming.ordered import StoredState, ordered_events, read_outcomes, start_ordered
 
-OUT_SCHEMA = "event_id long, user_id long, accepted boolean, balance_cents long"
+OUTCOMES = f"event_id long, user_id long, accepted boolean, balance_after {BALANCE_AFTER}"
+STATE = {"balances": f"user_id long, balance {schema.BALANCE.simpleString()}"}
 
 
-def _wallet_state(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    st = load_state(state, {"init": False, "balance": None, "pending": []})
-    for pdf in batches:
-        for ts, eid, kind, cents, opening in zip(pdf["_ts_us"], pdf["event_id"], pdf["kind"],
-                                                  pdf["amount_cents"], pdf["opening_cents"]):
-            if not st["init"]:
-                st["init"] = True
-                st["balance"] = None if pd.isna(opening) else int(opening)
-            st["pending"].append([int(ts), int(eid), kind, None if pd.isna(cents) else int(cents)])
-    watermark = state.getCurrentWatermarkMs()
-    rows = []
-    for ts, eid, kind, cents in take_ready(st, watermark):
-        if st["balance"] is None:
-            rows.append((eid, key[0], False, None))
-            continue
-        ok, st["balance"] = wallet_rule(st["balance"], kind, cents)
-        rows.append((eid, key[0], ok, st["balance"]))
-    save_state(state, st, watermark)
-    if rows:
-        yield pd.DataFrame(rows, columns=["event_id", "user_id", "accepted", "balance_cents"])
+def stream_wallet_events(spark: SparkSession, feed: str, m: Marketplace, sink: str, checkpoint: str, delay: str = "3 days",
+                         max_files_per_trigger: int | None = 1, available_now: bool = True) -> StreamingQuery:
+    """Start the wallet stream from the balances in ``m.accounts``; with ``available_now`` it stops at the feed's end.
 
+    Outcomes go under ``sink``; read them with :func:`wallet_outcomes`.
+    """
+    def fold(events: DataFrame, stored: StoredState) -> tuple[DataFrame, dict[str, DataFrame]]:
+        now = stored.read("balances", STATE["balances"]).withColumnRenamed("balance", "_now")
+        accounts = m.accounts.join(events.select("user_id").distinct(), "user_id", "left_semi").join(now, "user_id", "left")
+        accounts = accounts.withColumn("balance", F.coalesce("_now", "balance")).drop("_now").checkpoint()
+        outcome, tables = apply_wallet_events(m.with_tables(accounts=accounts), events)
+        return outcome, {"balances": tables["accounts"].select("user_id", "balance")}
 
-def wallet_stream(spark: SparkSession, feed: str, accounts: DataFrame, delay: str = "3 days",
-                  max_files_per_trigger: int | None = 1) -> DataFrame:
-    """The outcome stream of the wallet feed under ``feed``, opening balances from ``accounts``."""
-    events = read_feed(spark, feed, schema.WALLET_EVENTS, "ts", delay, max_files_per_trigger)
-    events = events.dropDuplicatesWithinWatermark(["event_id"]).where(F.col("user_id").isNotNull())
-    opening = accounts.select("user_id", (F.col("balance") * 100).cast("long").alias("opening_cents"))
-    keyed = events.select(
-        "event_id", "_ts_us", "_event_time", "user_id", "kind",
-        (F.col("amount") * 100).cast("long").alias("amount_cents"),
-    ).join(opening, "user_id", "left")
-    out = keyed.groupBy("user_id").applyInPandasWithState(
-        _wallet_state, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    return out.select(
-        "event_id", "user_id", "accepted",
-        (F.col("balance_cents").cast("decimal(20,0)") / 100).cast(BALANCE_AFTER).alias("balance_after"),
-    )
+    events = ordered_events(spark, feed, schema.WALLET_EVENTS, delay, max_files_per_trigger)
+    return start_ordered(events, fold, STATE, sink, checkpoint, available_now)
 
 
-def stream_wallet_events(spark: SparkSession, feed: str, accounts: DataFrame, sink: str, checkpoint: str,
-                         delay: str = "3 days", max_files_per_trigger: int | None = 1,
-                         available_now: bool = True) -> StreamingQuery:
-    """Start the wallet stream into a Parquet sink; with ``available_now`` it stops at the feed's end."""
-    return start_sink(wallet_stream(spark, feed, accounts, delay, max_files_per_trigger), sink, checkpoint,
-                      available_now)
+def wallet_outcomes(spark: SparkSession, sink: str) -> DataFrame:
+    """Every request that the stream has decided so far."""
+    return read_outcomes(spark, sink, OUTCOMES)
