@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import (
     accounts, carts, catalog, complaints, fulfilment, moderation, orders, quality, reports, sales,
-    wallet,
+    sellers, wallet,
 )
 from marketlens.plans import dashboard, ingest, report_runner
 from marketlens.session import new_run_dir
@@ -304,6 +304,21 @@ def save_report(spark: SparkSession, path: str) -> DataFrame:
     return read_snapshot_table(spark, out, "saved")
 
 
+def seller_reports(spark: SparkSession, path: str) -> DataFrame:
+    """Save seven reports for every shop by admin 1; returns their rows."""
+    m = load_tables(spark, path)
+    out = new_run_dir(spark, "seller_reports")
+    write_snapshot(spark, out, {"rows": sellers.seller_report_rows(m)})
+    rows = read_snapshot_table(spark, out, "rows")
+    table, _ = sellers.save_seller_reports(m, rows, admin_id=1, as_of=RANKING_AS_OF)
+    write_snapshot(spark, f"{out}/saved", {"saved_reports": table})
+    return rows
+
+
+def seller_scorecards(spark: SparkSession, path: str) -> DataFrame:
+    return sellers.seller_scorecards(load_tables(spark, path))
+
+
 # ---------------------------------------------------------------- orders and money
 
 def publish(spark: SparkSession, job: str, outcome: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
