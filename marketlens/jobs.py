@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import (
-    accounts, carts, catalog, complaints, fulfilment, moderation, orders, quality, reports, sales,
+    accounts, carts, catalog, changes, complaints, fulfilment, moderation, orders, quality, reports, sales,
     sellers, wallet,
 )
-from marketlens.plans import dashboard, ingest, report_runner
+from marketlens.plans import cycle, dashboard, ingest, report_runner
 from marketlens.session import new_run_dir
-from marketlens.sources import photos
+from marketlens.sources import feeds, photos
 from marketlens.sources.snapshot import read_snapshot_table, write_snapshot
 from marketlens.sources.tables import load_tables
 
@@ -393,3 +393,49 @@ def seller_ledger(spark: SparkSession, path: str) -> DataFrame:
     _, applied = fulfilment.apply_order_actions(m)
     ledger, _ = fulfilment.settle_orders(m, applied["transitions"])
     return fulfilment.seller_ledger(m, ledger)
+
+
+# ---------------------------------------------------------------- change feeds
+
+def register_accounts(spark: SparkSession, path: str) -> DataFrame:
+    return publish(spark, "register_accounts", *changes.register_accounts(load_tables(spark, path), feeds.sign_ups(spark, path)))
+
+
+def update_profiles(spark: SparkSession, path: str) -> DataFrame:
+    return publish(spark, "update_profiles", *changes.update_profiles(load_tables(spark, path), feeds.profile_edits(spark, path)))
+
+
+def add_listings(spark: SparkSession, path: str) -> DataFrame:
+    return publish(spark, "add_listings", *changes.add_listings(load_tables(spark, path), *feeds.listing_offers(spark, path)))
+
+
+def edit_listings(spark: SparkSession, path: str) -> DataFrame:
+    return publish(spark, "edit_listings", *changes.edit_listings(load_tables(spark, path), *feeds.listing_edits(spark, path)))
+
+
+def apply_review_changes(spark: SparkSession, path: str) -> DataFrame:
+    return publish(spark, "apply_review_changes", *changes.apply_review_changes(load_tables(spark, path), feeds.review_changes(spark, path)))
+
+
+def apply_favorite_changes(spark: SparkSession, path: str) -> DataFrame:
+    return publish(spark, "apply_favorite_changes", *changes.apply_favorite_changes(load_tables(spark, path), feeds.favorite_changes(spark, path)))
+
+
+def apply_cart_changes(spark: SparkSession, path: str) -> DataFrame:
+    return publish(spark, "apply_cart_changes", *carts.apply_cart_changes(load_tables(spark, path), feeds.cart_changes(spark, path)))
+
+
+def daily_cycle(spark: SparkSession, path: str) -> DataFrame:
+    return cycle.daily_cycle(spark, load_tables(spark, path), feeds.cart_changes(spark, path), new_run_dir(spark, "daily_cycle"))
+
+
+def wallet_statements(spark: SparkSession, path: str) -> DataFrame:
+    """Run a daily cycle and write the statement of every account."""
+    m, out = load_tables(spark, path), new_run_dir(spark, "wallet_statements")
+    cycle.daily_cycle(spark, m, feeds.cart_changes(spark, path), out)
+    write_snapshot(spark, f"{out}/statements", {"lines": cycle.wallet_statements(spark, m, out)})
+    return read_snapshot_table(spark, f"{out}/statements", "lines")
+
+
+def catalog_cycle(spark: SparkSession, path: str) -> DataFrame:
+    return cycle.catalog_cycle(spark, load_tables(spark, path), path, new_run_dir(spark, "catalog_cycle"))

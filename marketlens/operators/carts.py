@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.measures import line_total
 from marketlens.functions.ranking import running_totals
 from marketlens.functions.status import CART
+from marketlens.operators.tables import append_rows, new_ids, once
 from marketlens.schema import BALANCE
 from marketlens.sources.tables import Marketplace
 
@@ -129,33 +130,36 @@ def apply_cart_changes(m: Marketplace, changes: DataFrame, day: dt.date | None =
     """Add cart lines, or delete a buyer's own cart lines, in bulk.
 
     ``changes`` has event_id, ts, op ('add' or 'delete'), buyer_id, product_id,
-    order_id (for deletes) and quantity (for adds).  An add needs an existing
-    product and a quantity of at least 1; it becomes a SELECTED, BALANCE line
-    with the placeholder address, dated the day of its ``ts`` (or ``day``).
-    New ids follow the current largest order_id, in (ts, event_id) order.
+    order_id and quantity (for adds).  An add needs an existing product and a
+    quantity of at least 1; it becomes a SELECTED, BALANCE line with the
+    placeholder address, dated the day of its ``ts`` (or ``day``).  It may
+    bring the new line's id, which must be free, and a later delete may name
+    it; without one it gets the next id, in (ts, event_id) order.  A line can
+    be deleted once.
     """
-    from marketlens.operators.tables import append_rows
-
-    adds = changes.where(F.col("op") == "add")
-    known = m.listings.select("product_id")
-    valid_add = adds.join(known, "product_id", "left_semi").where(F.col("quantity") >= 1)
+    changes, at = once(changes), F.struct("ts", "event_id")
+    adds = new_ids(changes.where(F.col("op") == "add"), m.order_lines, "order_id")
+    valid_add = adds.join(m.listings.select("product_id"), "product_id", "left_semi").where(F.col("quantity") >= 1)
     new_rows = valid_add.select(
-        "event_id", "ts", F.lit(CART).alias("order_status"),
+        "event_id", "ts", "order_id", F.lit(CART).alias("order_status"),
         F.col("quantity").cast("int").alias("order_amount"),
         (F.lit(day) if day is not None else F.to_date("ts")).alias("order_date"),
         F.lit(PLACEHOLDER_ADDRESS).alias("order_address"), F.lit("BALANCE").alias("payment_method"),
         "buyer_id", "product_id",
     )
-    appended, assigned = append_rows(m.order_lines, new_rows, "order_id", ["ts", "event_id"])
-    deletes = changes.where(F.col("op") == "delete").select("event_id", "buyer_id", "order_id")
-    own = deletes.join(
-        m.order_lines.where(F.col("order_status") == CART).select("order_id", "buyer_id"),
-        ["order_id", "buyer_id"], "left_semi",
-    )
-    remaining = appended.join(own.select("order_id"), "order_id", "left_anti")
+    appended, assigned = append_rows(m.order_lines, new_rows, "order_id", ["ts", "event_id"], "order_lines")
+    assigned = assigned.checkpoint()
+    in_cart = m.order_lines.where(F.col("order_status") == CART).select("order_id", "buyer_id").unionByName(
+        assigned.select("order_id", "buyer_id"))
+    added_at = assigned.select("order_id", at.alias("_added"))
+    own = changes.where(F.col("op") == "delete").select("event_id", "ts", "buyer_id", "order_id").join(
+        in_cart, ["order_id", "buyer_id"], "left_semi").join(added_at, "order_id", "left").where(
+        F.col("_added").isNull() | (F.col("_added") < at))
+    gone = own.groupBy("order_id").agg(F.min(at)["event_id"].alias("event_id")).checkpoint()
+    remaining = appended.join(gone.select("order_id"), "order_id", "left_anti")
     outcome = changes.select("event_id", "op").join(
         assigned.select("event_id", F.col("order_id").alias("new_order_id")), "event_id", "left"
-    ).join(own.select("event_id", F.lit(True).alias("_deleted")), "event_id", "left").select(
+    ).join(gone.select("event_id", F.lit(True).alias("_deleted")), "event_id", "left").select(
         "event_id", "op",
         (F.col("new_order_id").isNotNull() | F.col("_deleted").isNotNull()).alias("accepted"),
         "new_order_id",

@@ -2,7 +2,8 @@
 
 Each job takes a DataFrame of changes with ``event_id`` and ``ts`` and returns
 one outcome row per change (``accepted`` and a ``reason`` when refused) plus
-the new tables.  Inputs are never modified.  "Earliest claim wins" and "last
+the new tables.  Inputs are never modified, and an event that arrives twice
+counts once.  "Earliest claim wins" and "last
 edit wins" are aggregates (``min``/``max_by`` over (ts, event_id)) joined back,
 so a key claimed by very many rows is still decided by partial aggregation.
 """
@@ -14,8 +15,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.ranking import group_positions
 from marketlens.functions.text import fold
-from marketlens.operators.tables import append_rows, with_defaults
+from marketlens.operators.tables import append_rows, new_ids, once, with_defaults
 from marketlens.sources.photos import PICTURE_EXTENSIONS, UPLOAD_CAP
 from marketlens.sources.tables import Marketplace
 
@@ -41,9 +43,9 @@ def _earliest_claims(df: DataFrame, key: Column, name: str) -> DataFrame:
 
 
 def _settle_claims(contenders: DataFrame) -> DataFrame:
-    """``(ts, event_id, _claim)``: null for sign-ups that get all they claim, else what an earlier one took.
+    """``(ts, event_id, _claim)``: null for changes that get all they claim, else what an earlier one took.
 
-    In each round those that come first for all their values are accepted, and
+    ``contenders`` has ``_u``, ``_e`` and ``_t``, null where a change claims nothing.  In each round those that come first for all their values are accepted, and
     those that want one of these values are refused.  The rest go on.
     """
     claims = {"_u": "username", "_e": "email", "_t": "tax number"}
@@ -80,7 +82,7 @@ def register_accounts(m: Marketplace, signups: DataFrame) -> tuple[DataFrame, di
     sign-ups get user ids after the current largest, a zero balance and a
     buyer or seller row.
     """
-    s = signups.withColumn("_u", fold("username")).withColumn("_e", fold("email")).withColumn(
+    s = once(signups).withColumn("_u", fold("username")).withColumn("_e", fold("email")).withColumn(
         "_t", F.when(F.col("role") == "seller", fold("tax_number"))
     )
     taken_u = m.accounts.select(fold("username").alias("_u")).distinct().withColumn("_tu", F.lit(True))
@@ -122,53 +124,37 @@ def update_profiles(m: Marketplace, edits: DataFrame) -> tuple[DataFrame, dict[s
     """Apply profile edits: the last edit per user wins, and unique keys must still hold.
 
     ``edits``: event_id, ts, user_id and any of the contact and business
-    columns (a null leaves the stored value).  A winning edit is refused if it
-    changes the username, email or tax number to one that another user has
-    stored, compared without case or trailing spaces; between two edits
-    claiming the same value the earlier wins.
+    columns (a null leaves the stored value).  A user's earlier edits are
+    refused as overtaken.  The last one is refused if it changes the username,
+    email or tax number to one that another user has stored, compared without
+    case or trailing spaces.  Between two edits that claim the same value the
+    earlier wins, unless it is refused for another one.
     """
     given = [c for c in CONTACT + BUSINESS if c in edits.columns]
+    edits = once(edits)
     last = edits.groupBy("user_id").agg(
         F.max_by(F.struct("event_id", "ts", *given), F.struct(*ORDER)).alias("_e")
     ).select("user_id", "_e.*")
-    known = last.join(m.accounts.select("user_id"), "user_id", "left_semi")
-    after = m.accounts.select("user_id", *CONTACT).join(
-        known.select("user_id", *[F.col(c).alias(f"_new_{c}") for c in given if c in CONTACT]), "user_id", "left"
-    )
-    for c in CONTACT:
-        if c in given:
-            after = after.withColumn(c, F.coalesce(f"_new_{c}", c))
-    shop_after = m.shops.select("user_id", *BUSINESS).join(
-        known.select("user_id", *[F.col(c).alias(f"_new_{c}") for c in given if c in BUSINESS]), "user_id", "left"
-    )
-    for c in BUSINESS:
-        if c in given:
-            shop_after = shop_after.withColumn(c, F.coalesce(f"_new_{c}", c))
-    edited = known.select("user_id", F.struct(*ORDER).alias("_at"))
-
-    def conflicts(before: DataFrame, table: DataFrame, column: str) -> DataFrame:
-        stored = before.select("user_id", fold(column).alias("_k"))
-        changed = table.select("user_id", fold(column).alias("_k")).join(edited, "user_id").join(
-            stored.withColumnRenamed("_k", "_b"), "user_id"
-        ).where(~F.col("_k").eqNullSafe(F.col("_b")))
-        holder = stored.select("_k").distinct().withColumn("_stored", F.lit(True))
-        first_edit = changed.groupBy("_k").agg(F.min("_at").alias("_first"))
-        return changed.join(holder, "_k", "left").join(first_edit, "_k").where(
-            F.col("_stored").isNotNull() | (F.col("_at") != F.col("_first"))
-        ).select("user_id", F.lit(f"{column} taken").alias("_why"))
-
-    refused = conflicts(m.accounts, after, "username").unionByName(conflicts(m.accounts, after, "email")).unionByName(
-        conflicts(m.shops, shop_after, "tax_number")
-    ).groupBy("user_id").agg(F.min("_why").alias("_why"))
-    outcome = last.join(refused, "user_id", "left").join(
-        m.accounts.select("user_id", F.lit(True).alias("_acct")), "user_id", "left"
-    ).select(
-        "event_id", "user_id",
-        (F.col("_acct").isNotNull() & F.col("_why").isNull()).alias("accepted"),
-        F.when(F.col("_acct").isNull(), "unknown user").otherwise(F.col("_why")).alias("reason"),
-    )
-    winners = outcome.where("accepted").select("user_id")
-    applied = known.join(winners, "user_id", "left_semi")
+    stored = m.accounts.select("user_id", fold("username").alias("_bu"), fold("email").alias("_be")).join(
+        m.shops.select("user_id", fold("tax_number").alias("_bt")), "user_id", "left")
+    known = last.join(stored, "user_id").checkpoint()
+    judged, taken = known, []
+    for key, column, table in (("u", "username", m.accounts), ("e", "email", m.accounts), ("t", "tax_number", m.shops)):
+        # an edit claims what it changes; only a shop has a tax number to change
+        new = fold(column) if column in given else F.lit(None).cast("string")
+        changes_it = ~new.eqNullSafe(F.col(f"_b{key}")) & (F.col("_bt").isNotNull() if key == "t" else F.lit(True))
+        holders = table.select(fold(column).alias(f"_{key}"), F.lit(True).alias(f"_held_{key}")).distinct()
+        judged = judged.withColumn(f"_{key}", F.when(changes_it, new)).join(holders, f"_{key}", "left")
+        taken.append((F.col(f"_held_{key}").isNotNull(), f"{column} taken"))
+    judged = judged.withColumn("_pre", _first_reason(*taken)).checkpoint()
+    judged = judged.join(_settle_claims(judged.where(F.col("_pre").isNull())), list(ORDER), "left").select(
+        "user_id", "event_id", F.coalesce("_pre", "_claim").alias("_why")).checkpoint()
+    outcome = edits.select("event_id", "user_id").join(last.select("event_id", F.lit(True).alias("_last")), "event_id", "left").join(
+        judged.select("event_id", "_why", F.lit(True).alias("_known")), "event_id", "left").withColumn("reason", _first_reason(
+            (F.col("_last").isNull(), "overtaken by a later edit"), (F.col("_known").isNull(), "unknown user"),
+        )).select("event_id", "user_id", F.coalesce("reason", "_why").alias("reason")).select(
+            "event_id", "user_id", F.col("reason").isNull().alias("accepted"), "reason")
+    applied = known.join(judged.where(F.col("_why").isNull()).select("user_id"), "user_id", "left_semi")
 
     def overlay(table: DataFrame, columns) -> DataFrame:
         cols = [c for c in columns if c in given]
@@ -190,14 +176,31 @@ LISTING_FIELDS = ("product_name", "product_price", "product_stock", "product_des
 
 
 def picture_files(files: DataFrame) -> DataFrame:
-    """Files with their extension and whether they are an accepted picture."""
+    """Files with their extension, size and whether they are an accepted picture.
+
+    A ``length`` column, as ``binaryFile`` gives, spares reading ``content``.
+    """
     name = F.element_at(F.split("path", "/"), -1)
     ext = F.when(F.instr(name, ".") > 0, F.lower(F.substring_index(name, ".", -1)))
-    return files.withColumn("_ext", ext).withColumn(
-        "_ok", F.coalesce(ext.isin(*PICTURE_EXTENSIONS) & (F.length("content") <= UPLOAD_CAP), F.lit(False))
+    size = F.col("length") if "length" in files.columns else F.length("content")
+    return files.withColumn("_ext", ext).withColumn("_size", size).withColumn(
+        "_ok", F.coalesce(ext.isin(*PICTURE_EXTENSIONS) & (F.col("_size") <= UPLOAD_CAP), F.lit(False))
     )
 
 
+def _add_pictures(photos: DataFrame, wanted: DataFrame, files: DataFrame, keys: list[str],
+                  order: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Give the ``wanted`` files ids after the largest, and only then fetch their bytes from ``files``.
+
+    ``wanted`` has the ``keys`` of a file and ``product_id``.  Returns the new
+    ``photos`` and the wanted files with their ``image_id``.
+    """
+    top = photos.select(F.coalesce(F.max("image_id"), F.lit(0)).cast("long")).scalar()
+    numbered = group_positions(wanted, [], order, "_pos").withColumn("image_id", top + F.col("_pos")).drop("_pos")
+    added = numbered.select("image_id", "product_id", *keys).join(files.select(*keys, F.col("content").alias("image_data")), keys)
+    return photos.unionByName(added.select(*photos.columns)), numbered
+
+
 def _file_counts(files: DataFrame) -> DataFrame:
     return files.groupBy("event_id").agg(F.count("*").alias("_files"))
 
@@ -208,8 +211,10 @@ def add_listings(m: Marketplace, listings: DataFrame, files: DataFrame) -> tuple
     ``listings``: event_id, ts, seller_id and the listing columns; ``files``:
     event_id, path, content.  Name, price, stock and description are required
     and the seller must have a shop.  Both dates are set to ``ts``; new product
-    and image ids follow the current largest.
+    and image ids follow the current largest.  Files that share an event and a
+    path are copies.
     """
+    listings, files = once(listings), files.dropDuplicates(["event_id", "path"])
     counted = listings.join(_file_counts(files), "event_id", "left").join(
         m.shops.select(F.col("user_id").alias("seller_id"), F.lit(True).alias("_shop")), "seller_id", "left"
     )
@@ -227,8 +232,8 @@ def add_listings(m: Marketplace, listings: DataFrame, files: DataFrame) -> tuple
     new_listings, assigned = append_rows(m.listings, ok, "product_id", ORDER, "listings")
     pics = picture_files(files).where("_ok").join(
         assigned.select("event_id", "product_id", "ts"), "event_id"
-    ).select("event_id", "ts", "path", "product_id", F.col("content").alias("image_data"))
-    new_photos, added = append_rows(m.photos, pics, "image_id", ["ts", "event_id", "path"], "photos")
+    ).select("event_id", "ts", "path", "product_id")
+    new_photos, added = _add_pictures(m.photos, pics, files, ["event_id", "path"], ["ts", "event_id", "path"])
     per_event = added.groupBy("event_id").agg(F.count("*").alias("images_added"))
     outcome = judged.select("event_id", "reason").join(assigned.select("event_id", "product_id"), "event_id", "left").join(
         per_event, "event_id", "left"
@@ -245,6 +250,7 @@ def edit_listings(m: Marketplace, edits: DataFrame, files: DataFrame) -> tuple[D
     listing wins and sets ``last_update_date``.  An edit with no file keeps the
     pictures; one with more than five keeps them too.
     """
+    edits, files = once(edits), files.dropDuplicates(["event_id", "path"])
     owned = edits.join(m.listings.select("product_id", F.col("seller_id").alias("_owner")), "product_id", "left")
     counted = owned.join(_file_counts(files), "event_id", "left")
     reason = _first_reason(
@@ -267,10 +273,8 @@ def edit_listings(m: Marketplace, edits: DataFrame, files: DataFrame) -> tuple[D
     listings = listings.withColumn("last_update_date", F.coalesce("ts", "last_update_date")).select(*m.listings.columns)
     replacing = last.where((F.col("_files") >= 1) & (F.col("_files") <= MAX_PICTURES)).select("product_id", "event_id", "ts")
     kept_photos = m.photos.join(replacing.select("product_id"), "product_id", "left_anti")
-    pics = picture_files(files).where("_ok").join(replacing, "event_id").select(
-        "event_id", "ts", "path", "product_id", F.col("content").alias("image_data")
-    )
-    photos, added = append_rows(kept_photos, pics, "image_id", ["ts", "event_id", "path"], "photos")
+    pics = picture_files(files).where("_ok").join(replacing, "event_id").select("event_id", "ts", "path", "product_id")
+    photos, _ = _add_pictures(kept_photos, pics, files, ["event_id", "path"], ["ts", "event_id", "path"])
     winners = last.select("event_id", F.lit(True).alias("_won"))
     replaced = replacing.select("event_id", F.lit(True).alias("_replaced"))
     outcome = judged.select("event_id", "product_id", "reason").join(winners, "event_id", "left").join(
@@ -291,21 +295,16 @@ def ingest_photos(m: Marketplace, files: DataFrame) -> tuple[DataFrame, dict[str
     most 16 MiB; a product's pictures beyond its fifth (existing ones first,
     new ones in path order) are refused.
     """
-    from marketlens.functions.ranking import group_positions
-
-    typed = picture_files(files).join(
+    typed = picture_files(files).drop("content").join(
         m.listings.select("product_id", F.lit(True).alias("_listed")), "product_id", "left"
     )
     have = m.photos.groupBy("product_id").agg(F.count("*").alias("_have"))
     candidates = typed.where(F.col("_ok") & F.col("_listed").isNotNull()).join(have, "product_id", "left")
     ranked = group_positions(candidates, ["product_id"], ["path"], "_rank")
     capped = ranked.withColumn("_over", (F.coalesce("_have", F.lit(0)) + F.col("_rank")) > MAX_PICTURES)
-    fits = capped.where(~F.col("_over")).select(
-        F.col("path").alias("event_id"), F.lit(None).cast("timestamp_ntz").alias("ts"), "path", "product_id",
-        F.col("content").alias("image_data"),
-    )
-    photos, added = append_rows(m.photos, fits, "image_id", ["product_id", "path"], "photos")
-    outcome = typed.select("path", "product_id", "_ext", "_ok", "_listed", F.length("content").alias("_size")).join(
+    fits = capped.where(~F.col("_over")).select("path", "product_id")
+    photos, added = _add_pictures(m.photos, fits, files, ["path"], ["product_id", "path"])
+    outcome = typed.select("path", "product_id", "_ext", "_ok", "_listed", "_size").join(
         capped.select("path", "_over"), "path", "left"
     ).join(added.select("path", "image_id"), "path", "left").select(
         "path", "product_id", F.col("image_id").isNotNull().alias("accepted"),
@@ -325,30 +324,31 @@ def ingest_photos(m: Marketplace, files: DataFrame) -> tuple[DataFrame, dict[str
 def apply_review_changes(m: Marketplace, changes: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Add, edit or delete reviews; only the author may edit or delete.
 
-    ``changes``: event_id, ts, op, review_id (edit, delete), user_id,
-    product_id (add), review_content, star_count.  An add needs a listed
-    product; no purchase is needed and repeat reviews are allowed.  An edit
-    resets ``post_date`` to its ts; the last edit wins; a delete is final,
-    so later edits of a deleted review are refused.
+    ``changes``: event_id, ts, op, review_id, user_id, product_id (add),
+    review_content, star_count.  An add needs a listed product; no purchase is
+    needed and repeat reviews are allowed.  It may bring the new review's id,
+    which must be free, and later changes may name it; without one it gets the
+    next id.  An edit resets ``post_date`` to its ts; the last edit wins; a
+    delete is final, so later changes of the review are refused.
     """
-    adds = changes.where(F.col("op") == "add").join(m.listings.select("product_id"), "product_id", "left_semi")
+    changes, at = once(changes), F.struct(*ORDER)
+    adds = new_ids(changes.where(F.col("op") == "add"), m.reviews, "review_id").join(
+        m.listings.select("product_id"), "product_id", "left_semi")
     reviews, assigned = append_rows(
-        m.reviews, adds.select("event_id", "ts", "user_id", "product_id", "review_content", "star_count",
+        m.reviews, adds.select("event_id", "ts", "review_id", "user_id", "product_id", "review_content", "star_count",
                                F.col("ts").alias("post_date")),
         "review_id", ORDER, "reviews",
     )
-    authored = changes.where(F.col("op").isin("edit", "delete")).join(
-        m.reviews.select("review_id", F.col("user_id").alias("_author")), "review_id", "left"
-    )
-    by_author = authored.where(F.col("_author") == F.col("user_id"))
-    deleted_at = by_author.where(F.col("op") == "delete").groupBy("review_id").agg(
-        F.min(F.struct(*ORDER)).alias("_del")
-    )
-    edits = by_author.where(F.col("op") == "edit").join(deleted_at, "review_id", "left").where(
-        F.col("_del").isNull() | (F.struct(*ORDER) < F.col("_del"))
-    )
-    last = edits.groupBy("review_id").agg(
-        F.max_by(F.struct("ts", "review_content", "star_count"), F.struct(*ORDER)).alias("_e")
+    assigned = assigned.checkpoint()
+    authors = m.reviews.select("review_id", F.col("user_id").alias("_author"), F.lit(None).cast("struct<ts:timestamp_ntz,event_id:bigint>").alias("_added")).unionByName(
+        assigned.select("review_id", F.col("user_id").alias("_author"), at.alias("_added")))
+    by_author = changes.where(F.col("op").isin("edit", "delete")).join(authors, "review_id").where(
+        (F.col("_author") == F.col("user_id")) & (F.col("_added").isNull() | (F.col("_added") < at)))
+    deleted_at = by_author.where(F.col("op") == "delete").groupBy("review_id").agg(F.min(at).alias("_del"))
+    # what comes up to the first delete counts
+    valid = by_author.join(deleted_at, "review_id", "left").where(F.col("_del").isNull() | (at <= F.col("_del"))).checkpoint()
+    last = valid.where(F.col("op") == "edit").groupBy("review_id").agg(
+        F.max_by(F.struct("ts", "review_content", "star_count"), at).alias("_e")
     ).select("review_id", F.col("_e.ts").alias("_ts"), F.col("_e.review_content").alias("_c"),
              F.col("_e.star_count").alias("_s"))
     updated = reviews.join(last, "review_id", "left").select(
@@ -357,16 +357,9 @@ def apply_review_changes(m: Marketplace, changes: DataFrame) -> tuple[DataFrame,
         F.when(F.col("_ts").isNotNull(), F.col("_s")).otherwise(F.col("star_count")).alias("star_count"),
         F.coalesce("_ts", "post_date").alias("post_date"),
     ).join(deleted_at, "review_id", "left_anti")
-    kept_edits = edits.select("event_id", F.lit(True).alias("_ok"))
-    kept_deletes = by_author.where(F.col("op") == "delete").select("event_id", F.lit(True).alias("_ok"))
-    kept_adds = assigned.select("event_id", F.lit(True).alias("_ok"))
-    good = kept_edits.unionByName(kept_deletes).unionByName(kept_adds)
-    outcome = changes.select("event_id", "op", "review_id").join(
-        assigned.select("event_id", F.col("review_id").alias("_new_id")), "event_id", "left"
-    ).join(good, "event_id", "left").select(
-        "event_id", "op", F.coalesce("_new_id", "review_id").alias("review_id"),
-        F.coalesce("_ok", F.lit(False)).alias("accepted"),
-    )
+    good = valid.select("event_id", "review_id").unionByName(assigned.select("event_id", "review_id"))
+    outcome = changes.select("event_id", "op", F.col("review_id").alias("_asked")).join(good, "event_id", "left").select(
+        "event_id", "op", F.coalesce("review_id", "_asked").alias("review_id"), F.col("review_id").isNotNull().alias("accepted"))
     return outcome, {"reviews": updated}
 
 
@@ -377,6 +370,7 @@ def apply_favorite_changes(m: Marketplace, changes: DataFrame) -> tuple[DataFram
     An add needs a listed product and sets the date to its ts; a later add
     restores a removed pair.  A favourite whose product is gone can be removed.
     """
+    changes = once(changes)
     valid = changes.where(F.col("op") == "add").join(m.listings.select("product_id"), "product_id", "left_semi").unionByName(
         changes.where(F.col("op") == "remove")
     )

@@ -28,20 +28,39 @@ def with_defaults(rows: DataFrame, table: str) -> DataFrame:
     return rows.select(*cols)
 
 
+def once(changes: DataFrame) -> DataFrame:
+    """Each event of a change feed once; events that arrive again are copies with the same ``event_id``."""
+    return changes.dropDuplicates(["event_id"])
+
+
+def new_ids(adds: DataFrame, current: DataFrame, id_col: str) -> DataFrame:
+    """``adds`` without those whose id is in ``current`` or was brought by an earlier one; null ids stay."""
+    first = adds.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(F.min(F.struct("ts", "event_id"))["event_id"].alias("event_id"))
+    free = first.join(current.select(id_col), id_col, "left_anti").select("event_id")
+    return adds.join(free, "event_id", "left_semi").unionByName(adds.where(F.col(id_col).isNull()))
+
+
 def append_rows(
     current: DataFrame, rows: DataFrame, id_col: str, order_by: Sequence[str | Column],
     table: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Append ``rows`` to ``current`` with ids after its largest ``id_col``, in ``order_by`` order.
 
-    Returns the whole new table and the new rows with their ids (and any extra
-    columns of ``rows``, such as the event id that asked for them).  Ids come
-    from the skew-safe numbering, so no single task numbers the whole batch.
+    Rows that bring an id of their own keep it; it must be new.  Returns the
+    whole new table and the new rows with their ids (and any extra columns of
+    ``rows``, such as the event id that asked for them).  Ids come from the
+    skew-safe numbering, so no single task numbers the whole batch.
     """
     table = table or _table_of(current)
-    top = current.select(F.coalesce(F.max(id_col), F.lit(0)).cast("long")).scalar()
-    numbered = group_positions(rows, [], order_by, "_pos")
+    given, unnumbered, ids = None, rows, current.select(id_col)
+    if id_col in rows.columns:
+        given, unnumbered = rows.where(F.col(id_col).isNotNull()), rows.where(F.col(id_col).isNull()).drop(id_col)
+        ids = ids.unionByName(given.select(id_col))
+    top = ids.select(F.coalesce(F.max(id_col), F.lit(0)).cast("long")).scalar()
+    numbered = group_positions(unnumbered, [], order_by, "_pos")
     assigned = numbered.withColumn(id_col, top + F.col("_pos")).drop("_pos")
+    if given is not None:
+        assigned = assigned.unionByName(given)
     new_rows = with_defaults(assigned, table)
     return current.unionByName(new_rows), assigned
 

@@ -82,6 +82,23 @@ TABLES: dict[str, T.StructType] = {
     "wallet_events": WALLET_EVENTS,
 }
 
+# Change feeds.  Two kinds of request share each of the first three, told apart by ``feed``.
+FEEDS: dict[str, T.StructType] = {
+    "account_changes": _struct(
+        ("event_id", _L), ("ts", _TS), ("feed", _S), ("role", _S), ("user_id", _L), ("username", _S), ("name", _S), ("surname", _S),
+        ("email", _S), ("business_name", _S), ("tax_number", _S), ("contact_info_address", _S), ("contact_info_phone_no", _S),
+        ("business_address", _S), ("bio", _S)),
+    "listing_changes": _struct(
+        ("event_id", _L), ("ts", _TS), ("feed", _S), ("actor_id", _L), ("product_id", _L), ("product_name", _S), ("product_price", MONEY),
+        ("product_stock", _I), ("product_description", _S), ("product_type", _S), ("product_gender", _S), ("product_brand", _S),
+        ("product_size", _S), ("files", T.ArrayType(_struct(("file_name", _S), ("image_data", T.BinaryType()))))),
+    "feedback_changes": _struct(
+        ("event_id", _L), ("ts", _TS), ("feed", _S), ("user_id", _L), ("product_id", _L), ("kind", _S), ("review_id", _L),
+        ("review_content", _S), ("star_count", _I)),
+    "cart_changes": _struct(
+        ("event_id", _L), ("ts", _TS), ("user_id", _L), ("kind", _S), ("order_id", _L), ("product_id", _L), ("order_amount", _I)),
+}
+
 # Declared column defaults, used when rows are appended without them.
 DEFAULTS: dict[str, dict[str, object]] = {
     "accounts": {"is_blocked": False, "balance": 0},

@@ -40,10 +40,10 @@ def read_picture_files(spark: SparkSession, folder: str, recursive: bool = True)
 
 
 def product_picture_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Picture files laid out as ``folder/<product_id>/<file name>``: path, product_id, content."""
+    """Picture files laid out as ``folder/<product_id>/<file name>``: path, product_id, length, content."""
     files = read_picture_files(spark, folder)
     owner = F.element_at(F.split("path", "/"), -2)
-    return files.select("path", owner.try_cast("long").alias("product_id"), "content")
+    return files.select("path", owner.try_cast("long").alias("product_id"), F.col("file_size").alias("length"), "content")
 
 
 def accepted_pictures(files: DataFrame) -> DataFrame:

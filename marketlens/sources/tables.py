@@ -44,10 +44,10 @@ class Marketplace:
 
 
 def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one table file ``{location}/{name}.{fmt}`` with its declared schema."""
+    """Read one table or feed file ``{location}/{name}.{fmt}`` with its declared schema."""
     if fmt not in _FORMATS:
         raise ValueError(f"unsupported format {fmt!r}; expected one of {_FORMATS}")
-    reader = spark.read.schema(schema.TABLES[name])
+    reader = spark.read.schema((schema.TABLES | schema.FEEDS)[name])
     path = f"{location.rstrip('/')}/{name}.{fmt}"
     if fmt == "csv":
         return reader.option("header", "true").option("mode", "PERMISSIVE").csv(path)
