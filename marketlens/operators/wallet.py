@@ -8,7 +8,8 @@ into slices that run in parallel once the balance each one opens with is known.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -74,38 +75,62 @@ def _wallet_step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         })
 
 
-SUMMARY_SCHEMA = "user_id long, _part int, net long, need long"
+SUMMARY_SCHEMA = "user_id long, _part int, _from array<long>, _change array<long>"
+# A summary with more steps than this is not kept; its slice is folded once more instead.
+MOST_STEPS = 1000
+
+
+def balance_steps(kinds: Sequence[str], cents: Sequence[int]) -> tuple[np.ndarray, np.ndarray] | None:
+    """What a run of requests does to any opening balance: from each balance on, the change it makes.
+
+    Only a withdrawal tells balances apart, by whether they cover it.  Most
+    balances take the same way, so there are few steps; None if there are more
+    than ``MOST_STEPS``.
+    """
+    start, change = np.array([-2**62]), np.zeros(1, np.int64)  # balances may be negative
+    for kind, amount in zip(kinds, cents, strict=True):
+        if kind == "deposit":
+            change = change + amount
+            continue
+        least = amount - change  # the opening balance that just covers it, on each step
+        split = (least > start) & (least < np.append(start[1:], np.iinfo(np.int64).max))
+        paid = np.where(start >= least, change - amount, change)
+        start, change = np.concatenate([start, least[split]]), np.concatenate([paid, change[split] - amount])
+        order = np.argsort(start)
+        start, change = start[order], change[order]
+        new = np.append(True, change[1:] != change[:-1])
+        start, change = start[new], change[new]
+        if len(start) > MOST_STEPS:
+            return None
+    return start, change
 
 
 def _slice_summary(pdf: pd.DataFrame) -> pd.DataFrame:
-    """A slice's net change and the smallest opening balance at which every withdrawal in it passes."""
+    """:func:`balance_steps` of one slice of one account."""
+    user, part = pdf["user_id"].iloc[0], pdf["_part"].iloc[0]
     pdf = pdf.sort_values(["ts", "event_id"]).drop_duplicates("event_id")
-    cents = pdf["amount_cents"]
-    valid = cents.notna() & (cents > 0) & pdf["kind"].isin(KINDS)
-    amount = cents.where(valid, 0).astype("int64").to_numpy()
-    deposit = (pdf["kind"] == "deposit").to_numpy() & valid.to_numpy()
-    withdraw = (pdf["kind"] == "withdraw").to_numpy() & valid.to_numpy()
-    change = np.where(deposit, amount, 0) - np.where(withdraw, amount, 0)
-    before = np.cumsum(change) - change
-    need = int((amount - before)[withdraw].max()) if withdraw.any() else None
-    return pd.DataFrame({"user_id": [pdf["user_id"].iloc[0]], "_part": [pdf["_part"].iloc[0]],
-                         "net": [int(change.sum())], "need": [need]})
+    pdf = pdf[pdf["amount_cents"].notna() & (pdf["amount_cents"] > 0) & pdf["kind"].isin(KINDS)]
+    start, change = balance_steps(pdf["kind"].tolist(), pdf["amount_cents"].astype("int64").tolist()) or (None, None)
+    return pd.DataFrame({"user_id": [user], "_part": [part], "_from": [start], "_change": [change]})
 
 
 def _balance_after(balance: int, part: Row) -> int | None:
-    """The balance after a slice if all its withdrawals pass; None if one may not."""
-    return balance + part["net"] if part["need"] is None or balance >= part["need"] else None
+    """The balance after a slice that opens with ``balance``; None if its summary was not kept."""
+    if part["_from"] is None:
+        return None
+    return balance + part["_change"][bisect_right(part["_from"], balance) - 1]
 
 
 def _fold_wallets(known: DataFrame) -> DataFrame:
     """Fold every account's requests in order, splitting busy accounts into parallel slices.
 
     Requests are range-partitioned on (user, ts, event_id).  An account that
-    spans slices gets a summary per slice (net change and the smallest opening
-    balance at which all its withdrawals pass).  A slice that the balance does
-    not cover is folded once more to see what it leaves.  The spanning accounts
-    are at most one per slice boundary, so their summaries are a bounded set,
-    chained on the driver and broadcast back.
+    spans slices gets a summary per slice: what it makes of any opening
+    balance, also where some withdrawals fail.  All summaries are worked out in
+    parallel.  The spanning accounts are at most one per slice boundary, so
+    their summaries are a bounded set, chained on the driver and broadcast
+    back.  The rare slice with too long a summary is folded once more to see
+    what it leaves.
     """
     spark = known.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -41,3 +41,29 @@ def test_sliced_wallet_matches_sequential(spark, seed, opening):
     want, bal = sequential(balances, evs)
     assert got == want
     assert final == {u: Decimal(c) / 100 for u, c in bal.items()}
+
+
+def test_steps_tell_what_a_slice_makes_of_any_balance():
+    rng = random.Random(5)
+    for _ in range(60):
+        kinds = rng.choices(["deposit", "withdraw", "withdraw"], k=rng.randint(0, 25))
+        cents = [rng.randint(1, 60) for _ in kinds]
+        start, change = wallet.balance_steps(kinds, cents)
+        for opening in range(-70, 700, 3):
+            balance = opening
+            for kind, amount in zip(kinds, cents, strict=True):
+                balance = wallet.wallet_rule(balance, kind, amount)[1]
+            assert wallet._balance_after(opening, {"_from": start.tolist(), "_change": change.tolist()}) == balance
+
+
+def test_short_accounts_take_no_more_jobs(spark, monkeypatch):
+    """An account that is short in every slice is never folded slice by slice."""
+    calls = []
+    chain = wallet.chain_slices
+    monkeypatch.setattr(wallet, "chain_slices", lambda *a: chain(*a[:4], lambda unclear: calls.append(unclear) or a[4](unclear)))
+    monkeypatch.setattr(wallet, "MOST_STEPS", 10**6)
+    m = market(spark, accounts=[account(1, "3.00")], wallet_events=[
+        {"event_id": i, "ts": T0 + dt.timedelta(minutes=i), "user_id": 1, "kind": "withdraw" if i % 5 else "deposit", "amount": Decimal(1 + i % 7)}
+        for i in range(800)])
+    out, _ = wallet.apply_wallet_events(m)
+    assert out.where("not accepted").count() > 100 and calls == []
