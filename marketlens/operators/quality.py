@@ -7,6 +7,8 @@ same per-row rule arrays to quarantine rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -108,30 +110,40 @@ def value_rules(table: str) -> Column:
     return F.array_compact(F.array(*checks))
 
 
-def missing_parents(m: Marketplace, child: str, fk: str, parent: str) -> DataFrame:
-    """Distinct values of ``child.fk`` that name no parent row.
+def references_of(table: str) -> list[tuple[str, str]]:
+    """The foreign keys of a table, each with the table it refers to."""
+    return [(fk, parent) for child, fk, parent in REFERENCES if child == table]
+
+
+def _held_keys(table: str, named: bool = False) -> Column:
+    """All foreign keys of a row as an array of (parent table, id), if ``named`` also with the column."""
+    return F.array(*[
+        F.struct(F.lit(parent).alias("parent"), F.col(fk).alias("missing_id"), *([F.lit(fk).alias("column_name")] if named else []))
+        for fk, parent in references_of(table)])
 
-    The distinct comes first, so a value held by a large share of the rows is
-    one key before anything is shuffled; the result is small, and AQE turns the
-    join that uses it into a broadcast at run time.
+
+def missing_keys(m: Marketplace, tables: Sequence[str]) -> DataFrame:
+    """Distinct ``(parent, missing_id)`` that rows of ``tables`` refer to and no parent row has.
+
+    Each table is read once for all its references, and one join checks them
+    all.  Keys are made distinct before, so a value that very many rows hold is
+    one row by then.
     """
-    values = m.table(child).where(F.col(fk).isNotNull()).select(F.col(fk).alias("missing_id")).distinct()
-    keys = m.table(parent).select(F.col(PARENT_KEYS[parent]).alias("missing_id"))
-    return values.join(keys, "missing_id", "left_anti")
+    held = _union([m.table(t).select(F.explode(_held_keys(t)).alias("_k")).select("_k.*") for t in tables])
+    parents = sorted({parent for t in tables for _, parent in references_of(t)})
+    known = _union([m.table(p).select(F.lit(p).alias("parent"), F.col(PARENT_KEYS[p]).alias("missing_id")) for p in parents])
+    return held.where(F.col("missing_id").isNotNull()).distinct().join(known, ["parent", "missing_id"], "left_anti")
 
 
 def with_reference_flags(m: Marketplace, table: str, df: DataFrame) -> tuple[DataFrame, list[Column]]:
     """Flag the rows of ``df`` whose foreign keys name no parent; one rule Column per reference."""
     rules = []
-    for i, (child, fk, parent) in enumerate(REFERENCES):
-        if child != table:
-            continue
-        flag = f"_missing_{i}"
-        key = f"_missing_key_{i}"
-        missing = missing_parents(m, child, fk, parent).select(F.col("missing_id").alias(key)).withColumn(
-            flag, F.lit(True)
-        )
-        df = df.join(missing, df[fk] == missing[key], "left").drop(key)
+    references = references_of(table)
+    missing = missing_keys(m, [table]).checkpoint() if references else None
+    for i, (fk, parent) in enumerate(references):
+        flag, key = f"_missing_{i}", f"_missing_key_{i}"
+        own = missing.where(F.col("parent") == parent).select(F.col("missing_id").alias(key), F.lit(True).alias(flag))
+        df = df.join(own, df[fk] == own[key], "left").drop(key)
         rules.append(F.when(F.col(flag).isNotNull(), F.lit(f"{fk}:reference")))
     return df, rules
 
@@ -161,18 +173,15 @@ def check_values(m: Marketplace, tables=VALUE_TABLES) -> DataFrame:
 def check_references(m: Marketplace) -> DataFrame:
     """One row per row and dangling foreign key: table_name, column_name, row_key, missing_id.
 
-    The missing values of each reference are found on distinct values first;
-    only the rows that hold one are then picked out of the child table.
+    The missing keys of all tables are found first; then one pass over each
+    table picks out the rows that hold one.
     """
-    out = []
-    for child, fk, parent in REFERENCES:
-        df = m.table(child)
-        missing = missing_parents(m, child, fk, parent)
-        out.append(df.join(missing, df[fk] == missing["missing_id"], "left_semi").select(
-            F.lit(child).alias("table_name"), F.lit(fk).alias("column_name"),
-            row_key(child, df).alias("row_key"), F.col(fk).alias("missing_id"),
-        ))
-    return _union(out)
+    tables = list(dict.fromkeys(child for child, _, _ in REFERENCES))
+    missing = missing_keys(m, tables).checkpoint()
+    rows = _union([m.table(t).select(F.lit(t).alias("table_name"), row_key(t, m.table(t)).alias("row_key"),
+                                     F.explode(_held_keys(t, named=True)).alias("_k")) for t in tables])
+    rows = rows.select("table_name", "_k.column_name", "row_key", "_k.parent", "_k.missing_id").where(F.col("missing_id").isNotNull())
+    return rows.join(missing, ["parent", "missing_id"], "left_semi").select("table_name", "column_name", "row_key", "missing_id")
 
 
 def check_unique(m: Marketplace) -> DataFrame:

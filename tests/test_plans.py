@@ -48,3 +48,10 @@ def test_month_series_filters_at_the_scan(spark, sf001):
     scan = _scans(_plan(jobs.sales_by_day(spark, sf001)), "order_lines")[0]
     assert "GreaterThanOrEqual(order_date,2024-11-01)" in scan
     assert "LessThanOrEqual(order_date,2024-11-30)" in scan
+
+
+def test_references_are_found_in_two_passes(spark, sf001):
+    """One pass over each table finds missing keys, and the plan below is the other one, whatever the number of references."""
+    plan = _plan(jobs.check_references(spark, sf001))
+    for table in ("order_lines", "reviews", "favorites", "complaints"):
+        assert len(_scans(plan, table)) == 1
