@@ -23,7 +23,7 @@ from marketlens.plans import cycle, dashboard, ingest, report_runner
 from marketlens.session import new_run_dir
 from marketlens.sources import feeds, photos
 from marketlens.sources.snapshot import read_snapshot_table, write_snapshot
-from marketlens.sources.tables import load_tables
+from marketlens.sources.tables import Marketplace, load_tables
 
 # The moment scheduled rankings are computed for.
 RANKING_AS_OF = dt.datetime(2025, 1, 1)
@@ -291,6 +291,15 @@ def read_saved_reports(spark: SparkSession, path: str) -> DataFrame:
     return reports.read_saved_reports(load_tables(spark, path))
 
 
+def _append_reports(spark: SparkSession, m: Marketplace, rows: DataFrame, job: str) -> DataFrame:
+    """Write the new reports, then the table with them; the reports are worked out once."""
+    out = new_run_dir(spark, job)
+    write_snapshot(spark, f"{out}/new", {"saved": rows})
+    saved = read_snapshot_table(spark, f"{out}/new", "saved")
+    write_snapshot(spark, out, {"saved_reports": m.saved_reports.unionByName(saved)})
+    return saved
+
+
 def save_report(spark: SparkSession, path: str) -> DataFrame:
     """Save the category ranking by admin 1 and append it to saved_reports."""
     m = load_tables(spark, path)
@@ -299,9 +308,7 @@ def save_report(spark: SparkSession, path: str) -> DataFrame:
         m, result, [-F.col("total_revenue"), F.col("product_type")], "popular_categories", None,
         admin_id=1, as_of=RANKING_AS_OF,
     )
-    out = new_run_dir(spark, "save_report")
-    write_snapshot(spark, out, {"saved_reports": m.saved_reports.unionByName(row), "saved": row})
-    return read_snapshot_table(spark, out, "saved")
+    return _append_reports(spark, m, row, "save_report")
 
 
 def seller_reports(spark: SparkSession, path: str) -> DataFrame:
@@ -379,9 +386,7 @@ def run_report(spark: SparkSession, path: str) -> DataFrame:
     """Run every report type with default filters by admin 1 and append them to saved_reports."""
     m = load_tables(spark, path)
     rows = report_runner.run_all_reports(m, {"limit": 10}, admin_id=1, as_of=RANKING_AS_OF)
-    out = new_run_dir(spark, "run_report")
-    write_snapshot(spark, out, {"saved_reports": m.saved_reports.unionByName(rows), "saved": rows})
-    return read_snapshot_table(spark, out, "saved")
+    return _append_reports(spark, m, rows, "run_report")
 
 
 def strikes(spark: SparkSession, path: str) -> DataFrame:

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.status import COMPLETED
+from marketlens.functions.text import fold
 from marketlens.operators import catalog, sales
 from marketlens.sources.tables import Marketplace
 
@@ -34,16 +35,13 @@ def compact_sales(m: Marketplace) -> DataFrame:
     ).agg(F.sum("order_amount").alias("order_amount"))
 
 
-def _panel(name: str, df: DataFrame, key: str, label: str | None, value: str) -> DataFrame:
-    ordered = df.select(
-        F.lit(name).alias("panel"), F.col(key).cast("string").alias("key"),
-        (F.col(label) if label else F.lit(None)).cast("string").alias("label"),
-        F.col(value).cast(VALUE).alias("value"),
-    )
+def _panel(name: str, df: DataFrame, key: str, label: str | None, value: str, order: list[Column] | None = None) -> DataFrame:
+    """One panel, numbered by ``order``: unless given, the largest value first, then the smallest key."""
     # each panel is a ranking that carries its own limit, so numbering it is tiny
-    return ordered.withColumn("position", F.row_number().over(
-        Window.partitionBy("panel").orderBy(F.monotonically_increasing_id())
-    )).select("panel", "position", "key", "label", "value")
+    place = F.row_number().over(Window.partitionBy("_panel").orderBy(*(order or [F.col(value).desc(), F.col(key)])))
+    return df.withColumn("_panel", F.lit(name)).select(
+        F.col("_panel").alias("panel"), place.alias("position"), F.col(key).cast("string").alias("key"),
+        (F.col(label) if label else F.lit(None)).cast("string").alias("label"), F.col(value).cast(VALUE).alias("value"))
 
 
 def sales_dashboard(
@@ -58,9 +56,10 @@ def sales_dashboard(
     series_key = "day" if (year and month) else "month"
     ranked = RANKINGS[ranking](c, limit, min_price, max_price)
     measure = [x for x in ranked.columns if x not in ("product_id", "product_name", "product_type")][0]
+    by_category = [F.col("product_type").isNotNull(), fold("product_type"), F.col(measure).desc(), F.col("product_id")]
     panels = [
-        _panel("series", series, series_key, None, "total_sales"),
-        _panel("products", ranked, "product_id", "product_name", measure),
+        _panel("series", series, series_key, None, "total_sales", [F.col(series_key)]),
+        _panel("products", ranked, "product_id", "product_name", measure, by_category if ranking.endswith("_by_category") else None),
         _panel("sellers_by_units", sales.top_sellers_by_units(c, as_of, limit=5), "seller_id", "business_name",
                "total_sales"),
         _panel("sellers_by_units_in_period",

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.text import fold
 from marketlens.operators import reports, sales
 from marketlens.sources.tables import Marketplace
 
@@ -76,7 +77,10 @@ REPORT_TYPES = {
 def run_report(
     m: Marketplace, report_type: str, params: dict | None, admin_id: int, as_of: dt.datetime, offset: int = 1,
 ) -> DataFrame:
-    """The saved_reports row for one report, numbered ``offset`` after the current largest id."""
+    """The saved_reports row for one report, numbered ``offset`` after the current largest id.
+
+    With a seller filter, every row of the result carries the seller's ``user_id``.
+    """
     if report_type not in REPORT_TYPES:
         raise ValueError(f"unknown report type {report_type!r}")
     build, order, honoured, shape = REPORT_TYPES[report_type]
@@ -87,6 +91,9 @@ def run_report(
             used.setdefault(bound, price)
     used.setdefault("limit", DEFAULT_LIMIT)
     result = build(m, used)
+    if "seller" in used:  # each saved row tells whose it is
+        owner = m.accounts.where(fold("username") == fold(F.lit(used["seller"]))).select(F.min("user_id")).scalar()
+        result = result.withColumn("user_id", owner)
     shown = {k: v for k, v in used.items() if k != "limit" or "limit" in honoured}
     return reports.save_report(m, result, order(), report_type, shown, admin_id, as_of, shape, offset)
 
