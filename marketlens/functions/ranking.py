@@ -72,3 +72,19 @@ def group_positions(
 ) -> DataFrame:
     """Number rows from 1 within each ``keys`` group by ``order``."""
     return running_totals(df, keys, order, None, name, partitions)
+
+
+def next_values(df: DataFrame, key: str, order: str, value: str, name: str) -> DataFrame:
+    """Add ``name``: ``value`` of the next row of the same ``key`` by ``order``, null for the last one.
+
+    A key with very many rows is split into slices as in :func:`running_totals`;
+    the last row of a slice takes the first value of the key's next slice.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, key, order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    within = ranged.withColumn("_next", F.lead(F.struct(value)).over(Window.partitionBy("_part", key).orderBy(order)))
+    first = ranged.groupBy(key, "_part").agg(F.min_by(value, order).alias("_first"))
+    after = first.select(key, "_part", F.lead("_first").over(Window.partitionBy(key).orderBy("_part")).alias("_after"))
+    out = within.join(after.where(F.col("_after").isNotNull()), [key, "_part"], "left")
+    return out.withColumn(name, F.when(F.col("_next").isNotNull(), F.col("_next")[value]).otherwise(F.col("_after"))).drop(
+        "_part", "_next", "_after")

@@ -119,6 +119,14 @@ def price_extremes(spark: SparkSession, path: str) -> DataFrame:
     return sales.price_extremes(load_tables(spark, path))
 
 
+def buyer_cohorts(spark: SparkSession, path: str) -> DataFrame:
+    return sales.buyer_cohorts(load_tables(spark, path))
+
+
+def next_purchases(spark: SparkSession, path: str) -> DataFrame:
+    return sales.next_purchases(load_tables(spark, path))
+
+
 # ---------------------------------------------------------------- catalog
 
 def first_photos(spark: SparkSession, path: str) -> DataFrame:
@@ -444,3 +452,8 @@ def wallet_statements(spark: SparkSession, path: str) -> DataFrame:
 
 def catalog_cycle(spark: SparkSession, path: str) -> DataFrame:
     return cycle.catalog_cycle(spark, load_tables(spark, path), path, new_run_dir(spark, "catalog_cycle"))
+
+
+def moderation_cycle(spark: SparkSession, path: str) -> DataFrame:
+    """Decide all open complaints by admin 1."""
+    return cycle.moderation_cycle(spark, load_tables(spark, path), new_run_dir(spark, "moderation_cycle"), 1, RANKING_AS_OF)

@@ -7,7 +7,9 @@ saved_reports as JSON warning objects under new ids; deletes cascade.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.status import is_open
@@ -175,3 +177,20 @@ def retire_listings(m: Marketplace, requests: DataFrame) -> tuple[DataFrame, dic
     )
     photos = m.photos.join(retired, "product_id", "left_anti")
     return outcome, {"listings": listings, "photos": photos}
+
+
+def product_decisions(m: Marketplace, admin_id: int, ts: dt.datetime) -> DataFrame:
+    """The standing rule for complaints about listed products: spam deletes the product, anything else warns its owner."""
+    action = F.when(F.col("report_reason") == "spam", "delete").otherwise("warn")
+    about = m.complaints.join(m.listings.select(F.col("product_id").alias("reported_product_id")), "reported_product_id", "left_semi")
+    return _decisions(about, action, admin_id, ts)
+
+
+def user_decisions(m: Marketplace, admin_id: int, ts: dt.datetime) -> DataFrame:
+    """The standing rule for complaints about users: a warning each."""
+    return _decisions(m.complaints.where(F.col("reported_user_id").isNotNull()), F.lit("warn"), admin_id, ts)
+
+
+def _decisions(complaints: DataFrame, action: Column, admin_id: int, ts: dt.datetime) -> DataFrame:
+    return complaints.select(F.col("report_id").alias("event_id"), F.lit(ts).cast("timestamp_ntz").alias("ts"),
+                             F.lit(admin_id).alias("admin_id"), "report_id", action.alias("action"))

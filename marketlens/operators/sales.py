@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.measures import line_total
+from marketlens.functions.ranking import next_values
 from marketlens.functions.status import COMPLETED
 from marketlens.functions.text import fold
 from marketlens.sources.tables import Marketplace
@@ -381,3 +382,35 @@ def price_extremes(m: Marketplace, category: str | None = None) -> DataFrame:
     return _listing_filter(m, category=category).agg(
         F.max("product_price").alias("max_price"), F.min("product_price").alias("min_price")
     )
+
+
+# ---------------------------------------------------------------- buying behaviour
+
+def buyer_cohorts(m: Marketplace) -> DataFrame:
+    """How many buyers of each first month buy again in later months, and what they spend.
+
+    Sales without a date are left out.  Months in which nobody of a cohort buys have no row.
+    """
+    month = F.trunc("order_date", "month").alias("month")
+    monthly = completed_sales(m).where(F.col("order_date").isNotNull()).groupBy("buyer_id", month).agg(F.sum("line_total").alias("spent"))
+    first = F.min("month").over(Window.partitionBy("buyer_id"))  # a buyer has one row for each month by now
+    since = F.months_between("month", "cohort").cast("int")
+    rows = monthly.withColumn("cohort", first).groupBy("cohort", since.alias("months_since")).agg(
+        F.count("*").alias("buyers"), F.sum("spent").cast(REVENUE).alias("revenue"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("buyers"))).over(Window.partitionBy("cohort"))
+    return rows.select(F.date_format("cohort", "yyyy-MM").alias("cohort"), "months_since", size.alias("cohort_size"), "buyers", "revenue")
+
+
+def next_purchases(m: Marketplace, limit: int = 5) -> DataFrame:
+    """For each product, the live listings that its buyers most often buy right after it.
+
+    A buyer's purchases are in order_id order.  Steps to the same product, or
+    to one that is not live, do not count, and nothing is skipped instead.
+    """
+    bought = completed_lines(m).select("order_id", "buyer_id", "product_id").join(m.listings.select("product_id"), "product_id", "left_semi")
+    steps = next_values(bought, "buyer_id", "order_id", "product_id", "next_product_id").where("next_product_id <> product_id").groupBy(
+        "product_id", "next_product_id").agg(F.count("*").alias("steps"))
+    live = m.listings.where(F.col("is_deleted") == F.lit(False)).select(F.col("product_id").alias("next_product_id"))
+    place = F.row_number().over(Window.partitionBy("product_id").orderBy(F.col("steps").desc(), "next_product_id"))
+    return steps.join(live, "next_product_id", "left_semi").withColumn("position", place).where(F.col("position") <= limit).select(
+        "product_id", "position", "next_product_id", "steps")

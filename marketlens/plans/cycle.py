@@ -9,6 +9,7 @@ folder goes on from the phases that finished.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from functools import reduce
 
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 
 from marketlens import schema
 from marketlens.functions.ranking import running_totals
-from marketlens.operators import carts, changes, fulfilment, wallet
+from marketlens.operators import carts, changes, fulfilment, moderation, wallet
+from marketlens.operators.reports import warning_counts
 from marketlens.operators.tables import once
 from marketlens.sources import feeds
 from marketlens.sources.snapshot import load_snapshot, publish, published_tables, read_snapshot_table, write_snapshot
@@ -116,3 +118,31 @@ def catalog_cycle(spark: SparkSession, m: Marketplace, location: str, run_dir: s
             F.lit(i + 1).alias("position"), F.lit(name).alias("phase"), "decided", "accepted", "rows_after"))
     publish(spark, f"{run_dir}/result", tables)
     return reduce(DataFrame.unionByName, summary)
+
+
+def moderation_cycle(spark: SparkSession, m: Marketplace, run_dir: str, admin_id: int, as_of: dt.datetime) -> DataFrame:
+    """Decide all open complaints by the standing rules, those about products first, and publish one snapshot.
+
+    Returns what it means for each user who lost a listing or was warned.
+    Only a warning about the user blocks, but warnings about products count
+    towards the three.  The snapshot is in ``run_dir``/result.
+    """
+    jobs: dict[str, Job] = {
+        "products": lambda now: moderation.moderate_products(now, moderation.product_decisions(now, admin_id, as_of)),
+        "users": lambda now: moderation.moderate_users(now, moderation.user_decisions(now, admin_id, as_of)),
+    }
+    after = _run(spark, m, jobs, run_dir)
+    tables: dict[str, str] = {}
+    for i, name in enumerate(jobs):
+        tables |= {k: v for k, v in published_tables(spark, _folder(run_dir, i, name)).items() if k in schema.TABLES}
+    publish(spark, f"{run_dir}/result", tables)
+    owners = m.listings.select("product_id", F.col("seller_id").alias("user_id"))
+    owned = read_snapshot_table(spark, _folder(run_dir, 0, "products"), "outcome").join(owners, "product_id").groupBy("user_id").agg(
+        F.count_if(F.col("action") == "delete").alias("listings_deleted"), F.sum("warnings_added").alias("product_warnings"))
+    warned = read_snapshot_table(spark, _folder(run_dir, 1, "users"), "outcome").select(
+        "user_id", F.col("new_warnings").alias("user_warnings"), "blocked", "unverified")
+    stood = m.accounts.select("user_id", "is_blocked")
+    return owned.join(warned, "user_id", "full").join(warning_counts(after), "user_id", "left").join(stood, "user_id", "left").select(
+        "user_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("listings_deleted", "product_warnings", "user_warnings")],
+        F.coalesce("warnings", F.lit(0)).cast("bigint").alias("total_warnings"),
+        F.coalesce("blocked", "is_blocked", F.lit(False)).alias("blocked"), F.coalesce("unverified", F.lit(False)).alias("unverified"))
