@@ -2,9 +2,10 @@
 
 A line that speaks of rights is a candidate, alone and with the lines around it,
 as headers and licence texts run over several.  It is compressed by zstandard
-once alone and once with each template as a raw dictionary.  A template that
-saves bytes knows the wording.  It is confirmed if the text names the licence
-and its version together, and by the exact differences in wording.
+once alone and once with each template as a raw dictionary.  The template that
+saves the most bytes knows the wording best.  The best few are confirmed by
+their exact differences: no word that tells licences apart, version numbers
+included, may be missing or added.
 """
 
 from __future__ import annotations
@@ -22,34 +23,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CANDIDATE = (r"(?i)licen[sc]|copyright|\bspdx\b|permission is|public domain|all rights reserved|\bCC[ -](BY|0)\b|warrant(y|ies)"
-             r"|redistribution and use|\b[AL]?GPL|\bBSD-[23]|\bApache-2|\bMPL-2")
+CANDIDATE = (r"(?i)licen[sc]|copyright|\bspdx\b|permission is|public domain|all rights (are )?reserved|warrant(y|ies)"
+             r"|redistribution and use|\b(released|distributed|available|published) under\b")
 BLOCK_WORDS = 200  # longer lines are judged in overlapping parts of this length, and neighbouring lines are joined up to it
+SHORT = 16  # words; notices below it name the licence, longer ones are texts of it
+RANKED = 6  # templates with the largest savings that are looked at closely
 
 
 @dataclass(frozen=True)
 class Template:
-    """Usual notices of one licence, and a pattern of the words that tell it from its relatives.
-
-    The pattern is searched in the words as :func:`_words` gives them, joined by blanks.
-    """
+    """Usual notices of one licence, its names first, and the terms that matter for training."""
 
     licence: str
     terms: str
-    naming: str
-    notices: tuple[str, ...]
-
-
-def _common(name: str, short: str) -> tuple[str, ...]:
-    return (f"Licensed under the {name}.", f"Released under the {name}.", f"This work is licensed under the {name}.",
-            f"Distributed under the terms of the {name}.", f"SPDX-License-Identifier: {short}", f"License: {short}",
-            f"Released under {short}.", f"{name}")
-
+    names: tuple[str, ...]
+    texts: tuple[str, ...] = ()
 
-def _versioned(name: str, version: str) -> str:
-    """Pattern of a licence's name with its version close by."""
-    return (rf"\b(?:{name})(?: licen[sc]e)?(?:(?: \S+){{0,10}}? v(?:ersion)?)? {version}(?= |$)"
-            rf"|\bv(?:ersion)? {version} of the (?:gnu )?(?:{name})\b")
+    @property
+    def notices(self) -> tuple[str, ...]:
+        said = [f"{before} {name}" for name in self.names for before in (
+            "Licensed under the", "Released under the", "This work is licensed under the", "Distributed under the terms of the",
+            "SPDX-License-Identifier:", "License:", "Released under")]
+        return (*self.names, *said, *self.texts)
 
 
 def _gnu(name: str, version: str) -> str:
@@ -61,85 +56,109 @@ _BSD = ("Redistribution and use in source and binary forms, with or without modi
         "conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
         "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
         "the following disclaimer in the documentation and/or other materials provided with the distribution.")
-_GPL = r"(?<!lesser )(?<!library )(?<!affero )general public|gpl"
-_LGPL = r"(?:lesser|library) general public|lgpl"
 
-# public licences with the terms that matter for training, and the words that name them
 TEMPLATES = (
-    Template("MIT", "permissive", r"\bmit(?: x 11)? licen[sc]|\b(?:under(?: the)?|licen[sc]e|identifier) mit\b|permission is hereby granted free of "
-             "charge to any person obtaining a copy of this software", (*_common("MIT License", "MIT"),
-             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
-             "files (the \"Software\"), to deal in the Software without restriction")),
-    Template("Apache-2.0", "permissive", _versioned("apache(?: software)?", "2"), (*_common("Apache License, Version 2.0", "Apache-2.0"),
-             "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.")),
-    Template("BSD-3-Clause", "permissive", r"\bbsd 3\b|\b3 clause bsd\b|\b(?:new|modified|revised) bsd\b|\bbsd new\b|redistribution and use in source "
-             "and binary forms .*neither the names? of", (*_common("BSD 3-Clause License", "BSD-3-Clause"),
-             f"{_BSD} 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products")),
-    Template("BSD-2-Clause", "permissive", r"\bbsd 2\b|\b2 clause bsd\b|\bsimplified bsd\b|\bbsd simplified\b|redistribution and use in source and "
-             "binary forms (?:(?!neither the name).)*this software is provided", (*_common("BSD 2-Clause License", "BSD-2-Clause"),
-             f"{_BSD} THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS")),
-    Template("MPL-2.0", "weak copyleft", _versioned("mozilla public|mpl", "2"), (*_common("Mozilla Public License, version 2.0", "MPL-2.0"),
-             "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.")),
-    *(Template(f"{short}-{version}", terms, _versioned(pattern, version.removesuffix(".0")), (
-        *_common(f"{name}, version {version.removesuffix('.0')}", f"{short}-{version}"), _gnu(name, version.removesuffix(".0"))))
-      for short, version, terms, pattern, name in (
-          ("LGPL", "2.1", "weak copyleft", _LGPL, "GNU Lesser General Public License"),
-          ("LGPL", "3.0", "weak copyleft", _LGPL, "GNU Lesser General Public License"),
-          ("GPL", "2.0", "copyleft", _GPL, "GNU General Public License"),
-          ("GPL", "3.0", "copyleft", _GPL, "GNU General Public License"),
-          ("AGPL", "3.0", "copyleft", "affero general public|agpl", "GNU Affero General Public License"))),
-    Template("CC0-1.0", "permissive", r"\bcc 0\b|\bcc zero\b", (*_common("CC0 1.0 Universal", "CC0-1.0"), "Dedicated to the public domain under CC0.")),
-    Template("CC-BY-4.0", "permissive", r"\b(?:by|attribution)(?: international)?(?: licen[sc]e)?(?: v(?:ersion)?)? 4(?= |$)", (
-        *_common("CC BY 4.0", "CC-BY-4.0"), "Creative Commons Attribution 4.0 International License")),
-    Template("CC-BY-SA-4.0", "copyleft", r"\b(?:by sa|attribution share ?alike)(?: licen[sc]e)?(?: v(?:ersion)?)? 4(?= |$)", (
-        *_common("CC BY-SA 4.0", "CC-BY-SA-4.0"), "Creative Commons Attribution-ShareAlike 4.0 International License")),
-    Template("CC-BY-NC-4.0", "non-commercial", r"\b(?:by nc|attribution non ?commercial)(?: licen[sc]e)?(?: v(?:ersion)?)? 4(?= |$)", (
-        *_common("CC BY-NC 4.0", "CC-BY-NC-4.0"), "Creative Commons Attribution-NonCommercial 4.0 International License")),
-    Template("all-rights-reserved", "closed", r"\ball rights(?: are)? reserved\b", ("Copyright. All rights reserved.",)),
+    Template("MIT", "permissive", ("MIT License", "License: MIT", "Identifier: MIT", "under MIT", "MIT/X11 license"), (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+        "files (the \"Software\"), to deal in the Software without restriction",)),
+    Template("Apache-2.0", "permissive", ("Apache License, Version 2.0", "Apache-2.0", "Apache Software License 2.0"), (
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",)),
+    Template("BSD-3-Clause", "permissive", ("BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"), (
+        f"{_BSD} 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products",)),
+    Template("BSD-2-Clause", "permissive", ("BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"), (
+        f"{_BSD} THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS",)),
+    Template("MPL-2.0", "weak copyleft", ("Mozilla Public License, version 2.0", "MPL-2.0"), (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",)),
+    *(Template(f"{short}-{version}", terms, (f"{name}, version {version}", f"{name} {version}", f"{short}-{version}", f"version {version} of the {name}"),
+               (_gnu(name, version),))
+      for short, version, terms, name in (
+          ("LGPL", "2.0", "weak copyleft", "GNU Library General Public License"),
+          ("LGPL", "2.1", "weak copyleft", "GNU Lesser General Public License"),
+          ("LGPL", "3.0", "weak copyleft", "GNU Lesser General Public License"),
+          ("GPL", "2.0", "copyleft", "GNU General Public License"),
+          ("GPL", "3.0", "copyleft", "GNU General Public License"),
+          ("AGPL", "3.0", "copyleft", "GNU Affero General Public License"))),
+    Template("CC0-1.0", "permissive", ("CC0 1.0 Universal", "CC0", "CC Zero"), ("Dedicated to the public domain under CC0.",)),
+    *(Template(f"CC-{short}-4.0", terms, (f"CC {short} 4.0", f"Creative Commons {name} 4.0 International License", f"Creative Commons {name} License 4.0"))
+      for short, terms, name in (
+          ("BY", "permissive", "Attribution"), ("BY-SA", "copyleft", "Attribution-ShareAlike"),
+          ("BY-NC", "non-commercial", "Attribution-NonCommercial"))),
+    Template("all-rights-reserved", "closed", ("All rights reserved", "All rights are reserved"), ("Copyright. All rights reserved.",)),
 )
 
 
 def _words(text: str) -> list[str]:
-    """Lower-case words and numbers; ``GPLv3`` and ``GPL-3.0`` both give ``gpl`` and ``3``, the former with a ``v`` between."""
-    text = re.sub(r"(?<=[gm]pl)v(?=\d)", " v ", text.lower())
+    """Lower-case words and numbers; ``GPLv3``, ``GPL-3.0`` and ``GPL, version 3`` all give ``gpl`` and ``3``."""
+    text = re.sub(r"(?<![^\W\d_])v(?:ersion|\.)?[ .]*(?=\d)|(?<=[gm]pl)v(?=\d)", " ", text.lower())
     return [w.removesuffix(".0") for w in re.findall(r"\d+(?:\.\d+)*|[^\W\d_]+", text)]
 
 
-def differences(words: Sequence[str], template: Template) -> tuple[list[str], list[str], int]:
-    """Words that the nearest notice of ``template`` has and ``words`` lack, the reverse within the part that matches, and the notice's length."""
-    best: tuple[tuple[bool, int], list[str], list[str], int] | None = None
-    for notice in template.notices:
-        own = _words(notice)
-        blocks = [b for b in difflib.SequenceMatcher(None, own, words, autojunk=False).get_matching_blocks() if b.size]
-        kept = {k for b in blocks for k in range(b.a, b.a + b.size)}
-        used = {k for b in blocks for k in range(b.b, b.b + b.size)}
-        missing = [w for k, w in enumerate(own) if k not in kept]
-        added = [words[k] for k in range(min(used), max(used) + 1) if k not in used] if used else []
-        rank = len(missing) > len(own) // 2, len(missing) + len(added)  # a notice that is mostly absent is never the nearest
-        if best is None or rank < best[0]:
-            best = rank, missing, added, len(own)
-    return best[1:]
+@dataclass(frozen=True)
+class Wording:
+    """The words of one notice against a text: those ``missing`` there, and those ``added`` within the part that matches."""
+
+    missing: list[str]
+    added: list[str]
+    size: int
+
+
+def wording(words: Sequence[str], notice: Sequence[str]) -> Wording:
+    if f" {' '.join(notice)} " in f" {' '.join(words)} ":
+        return Wording([], [], len(notice))
+    blocks = [b for b in difflib.SequenceMatcher(None, notice, words, autojunk=False).get_matching_blocks() if b.size]
+    kept = {k for b in blocks for k in range(b.a, b.a + b.size)}
+    used = {k for b in blocks for k in range(b.b, b.b + b.size)}
+    return Wording([w for k, w in enumerate(notice) if k not in kept],
+                   [words[k] for k in range(min(used), max(used) + 1) if k not in used] if used else [], len(notice))
 
 
 class LicenceScanner:
     """Names the licence of a block of text."""
 
     def __init__(self, templates: Sequence[Template]) -> None:
-        self._plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
-        self._with = [(t, zstandard.ZstdCompressor(level=3, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
-            "\n".join(t.notices).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))) for t in templates]
+        # small tables, and matches from three bytes on, as blocks are short
+        fine = zstandard.ZstdCompressionParameters(
+            window_log=14, chain_log=14, hash_log=14, search_log=6, min_match=3, target_length=64, strategy=zstandard.STRATEGY_BTOPT,
+            write_content_size=False)
+        self._plain = zstandard.ZstdCompressor(compression_params=fine)
+        self._with = []
+        named = [{w for name in t.names for w in _words(name)} for t in templates]
+        # words that tell licences apart are in the names of a few; "license" is in most
+        telling = {w for words in named for w in words if sum(w in other for other in named) <= len(templates) // 2}
+        self._telling = telling - {"the", "under", "are", "identifier"}
+        # in whole texts, names are among ordinary words; those that most texts hold tell nothing
+        texts = [set(_words(" ".join(t.texts))) for t in templates if t.texts]
+        rare = {w for words in texts for w in words if sum(w in other for other in texts) <= len(texts) // 2}
+        self._telling_in_texts = {w for w in telling if w in rare or w[0].isdigit()}
+        for template in templates:
+            notices = [_words(n) for n in template.notices]
+            content = zstandard.ZstdCompressionDict("\n".join(map(" ".join, notices)).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            content.precompute_compress(compression_params=fine)
+            self._with.append((template, notices, zstandard.ZstdCompressor(compression_params=fine, dict_data=content)))
         self.name = lru_cache(maxsize=10_000)(self._name)
 
+    def _confirmed(self, words: Sequence[str], notices: Sequence[Sequence[str]]) -> Wording | None:
+        """The nearest notice, if it differs by few words and by none that tells licences apart."""
+        near = min((wording(words, notice) for notice in notices),
+                   key=lambda w: (len(w.missing) > w.size // 2, len(w.missing) + len(w.added), -w.size))
+        short = near.size < SHORT
+        few, telling = (near.size // 4, self._telling) if short else (near.size // 2, self._telling_in_texts)
+        differs = len(near.missing) > few or short and len(near.added) > few
+        return None if differs or telling & {*near.missing, *near.added} else near
+
+    def ranked(self, block: str) -> list[tuple[float, Template, list[list[str]]]]:
+        """All templates by the share of bytes that each saves, with their notices."""
+        data = " ".join(_words(block)).encode()
+        alone = len(self._plain.compress(data))
+        savings = [(1 - len(compressor.compress(data)) / alone, template, notices) for template, notices, compressor in self._with]
+        return sorted(savings, key=lambda s: -s[0])
+
     def _name(self, block: str) -> list[tuple[Template, float, list[str], list[str]]]:
         """The confirmed templates, each with the share of bytes it saves and the differences in wording."""
-        words, data = _words(block), block.encode()
-        joined, alone, found = " ".join(words), len(self._plain.compress(data)), []
-        for template, compressor in self._with:
-            if re.search(template.naming, joined):
-                saving = 1 - len(compressor.compress(data)) / alone
-                missing, added, size = differences(words, template)
-                if saving > 0 and len(missing) <= size // 2:
-                    found.append((template, saving, missing, added))
+        words, found = _words(block), []
+        for saving, template, notices in self.ranked(block)[:RANKED]:
+            if saving > 0 and (near := self._confirmed(words, notices)):
+                found.append((template, saving, near.missing, near.added))
         return found
 
 

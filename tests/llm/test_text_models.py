@@ -9,7 +9,7 @@ import pytest
 
 from marketlens.llm.jobs import text_scores
 from marketlens.llm.language_model import BACKOFF, score_texts
-from marketlens.llm.licenses import scan_licences
+from marketlens.llm.licenses import TEMPLATES, LicenceScanner, scan_licences
 from marketlens.llm.segmentation import decode_segmentations, sample_segmentations
 from marketlens.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -58,6 +58,30 @@ def test_licence_headers_texts_and_identifiers(spark):
     assert found == {i: [licence] for i, (_, licence) in enumerate(texts) if licence}
 
 
+def test_licences_equal_a_search_for_their_names(spark):
+    """Notices with every name and lead, and with names of no template, between other words made up for the test."""
+    rng, texts = random.Random(4), []
+    for template in TEMPLATES:
+        for notice in template.notices:
+            lead = "Released " if notice.startswith("under") else "" if re.search("(?i)licen[sc]|rights|under", notice) else "License: "
+            texts.append((f"{' '.join(rng.choices(['house', 'tree', 'runs'], k=9))}\n{lead}{notice}\n\nmore", template.licence))
+    texts += [(text, None) for text in ("License: GPL-1.0", "Licensed under the Apache License, Version 1.1.", "Released under CC BY 3.0.",
+                                        "Licensed under the Fair Example License, version 2.0.", "A license to mit and run.")]
+    found = {}
+    for r in scan_licences(_frame(spark, [(i, t) for i, (t, _) in enumerate(texts)], "licence")).collect():
+        found.setdefault(r.doc_id, set()).add(r.licence)
+    assert found == {i: {licence} for i, (_, licence) in enumerate(texts) if licence}
+    assert scan_licences(_frame(spark, [], "licence")).count() == 0
+
+
+def test_compression_ranks_relatives():
+    """Of licences that differ in a word or a number, the right one saves the most."""
+    scanner = LicenceScanner(TEMPLATES)
+    for text, licence in ((_GNU % ("Lesser ", "2.1"), "LGPL-2.1"), (_GNU % ("Affero ", "3"), "AGPL-3.0"),
+                          ("This work is licensed under the Creative Commons Attribution-NonCommercial 4.0 International License", "CC-BY-NC-4.0")):
+        assert scanner.name(text.replace("*", ""))[0][0].licence == licence == scanner.ranked(text.replace("*", ""))[0][1].licence
+
+
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_scores_equal_backoff(spark, order):
     rng = random.Random(1)
