@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from marketlens.llm.words import byte_ranges, mix, text_chunks
 
 MODEL_FILE = "piece_bpe_32k.model"
-CHUNK_BYTES = 1 << 19
+CHUNK_BYTES = 1 << 18
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BITS = np.uint64((1 << 20) - 1)
 
