@@ -117,7 +117,7 @@ def _leaks(batches: Iterator[pa.RecordBatch], items: Items, min_score: float) ->
             spots = spots[:, np.append(True, (spots[:, 1:] != spots[:, :-1]).any(axis=0))[:len(order)]]
             found: dict[tuple[int, int], float] = {}
             known, starts = np.unique(spots[0], return_index=True)
-            for i, start, end in zip(known.tolist(), starts, np.append(starts[1:], spots.shape[1]), strict=True):
+            for i, start, end in zip(known.tolist(), starts, np.append(starts, spots.shape[1])[1:], strict=True):
                 size = int(sizes[i])
                 grid = max(size // 4, 4)
                 width = size + grid + 2 * (size // 3 + 2)
