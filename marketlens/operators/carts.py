@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.measures import line_total
 from marketlens.functions.ranking import running_totals
 from marketlens.functions.status import CART
-from marketlens.operators.tables import append_rows, new_ids, once
+from marketlens.operators.tables import append_rows, new_ids, once, split_rows
 from marketlens.schema import BALANCE
 from marketlens.sources.tables import Marketplace
 
@@ -65,9 +65,10 @@ def checkout_carts(m: Marketplace, buyers: DataFrame | None = None) -> tuple[Dat
     ordered = cart.join(ok_buyers, "buyer_id", "left_semi").join(
         m.listings.select("product_id"), "product_id", "left_semi"
     ).select("order_id", F.lit("ORDERED").alias("_new"))
-    new_lines = m.order_lines.join(ordered, "order_id", "left").withColumn(
+    in_cart, others = split_rows(m.order_lines, F.col("order_status") == CART)
+    new_lines = in_cart.join(ordered, "order_id", "left").withColumn(
         "order_status", F.coalesce("_new", "order_status")
-    ).drop("_new").select(*m.order_lines.columns)
+    ).select(*m.order_lines.columns).unionByName(others)
     new_accounts = m.accounts.join(
         ok_buyers.withColumnRenamed("buyer_id", "user_id"), "user_id", "left"
     ).withColumn(
@@ -113,7 +114,8 @@ def update_carts(m: Marketplace, edits: DataFrame) -> tuple[DataFrame, dict[str,
     latest = last.groupBy("order_id").agg(
         F.max_by(F.struct("quantity", *cols), F.struct("ts", "event_id")).alias("_new")
     )
-    new_lines = m.order_lines.join(latest, "order_id", "left").withColumn(
+    in_cart, others = split_rows(m.order_lines, F.col("order_status") == CART)
+    new_lines = in_cart.join(latest, "order_id", "left").withColumn(
         "order_amount", F.coalesce("_new.quantity", "order_amount")
     )
     if "payment_method" in cols:
@@ -122,7 +124,7 @@ def update_carts(m: Marketplace, edits: DataFrame) -> tuple[DataFrame, dict[str,
         new_lines = new_lines.withColumn("card_number", F.when(F.col("_new").isNull(), F.col("card_number")).otherwise(card))
     if "address" in cols:
         new_lines = new_lines.withColumn("order_address", F.coalesce("_new.address", "order_address"))
-    new_lines = new_lines.select(*m.order_lines.columns)
+    new_lines = new_lines.select(*m.order_lines.columns).unionByName(others)
     return outcome, {"order_lines": new_lines}
 
 
@@ -156,7 +158,8 @@ def apply_cart_changes(m: Marketplace, changes: DataFrame, day: dt.date | None =
         in_cart, ["order_id", "buyer_id"], "left_semi").join(added_at, "order_id", "left").where(
         F.col("_added").isNull() | (F.col("_added") < at))
     gone = own.groupBy("order_id").agg(F.min(at)["event_id"].alias("event_id")).checkpoint()
-    remaining = appended.join(gone.select("order_id"), "order_id", "left_anti")
+    deletable, others = split_rows(appended, F.col("order_status") == CART)
+    remaining = deletable.join(gone.select("order_id"), "order_id", "left_anti").unionByName(others)
     outcome = changes.select("event_id", "op").join(
         assigned.select("event_id", F.col("order_id").alias("new_order_id")), "event_id", "left"
     ).join(gone.select("event_id", F.lit(True).alias("_deleted")), "event_id", "left").select(

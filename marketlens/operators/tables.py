@@ -28,6 +28,16 @@ def with_defaults(rows: DataFrame, table: str) -> DataFrame:
     return rows.select(*cols)
 
 
+def split_rows(table: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
+    """Rows that meet ``condition``, and all others.
+
+    A change that can only concern some rows of a large table is joined with
+    these alone, so that the others are copied without a shuffle.
+    """
+    met = F.coalesce(condition, F.lit(False))
+    return table.where(met), table.where(~met)
+
+
 def once(changes: DataFrame) -> DataFrame:
     """Each event of a change feed once; events that arrive again are copies with the same ``event_id``."""
     return changes.dropDuplicates(["event_id"])
