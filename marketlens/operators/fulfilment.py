@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from marketlens.functions.folds import chain_slices
 from marketlens.functions.measures import line_total
 from marketlens.functions.status import PAYOUT_TO_SELLER, REFUND_TO_BUYER, TRANSITIONS
+from marketlens.operators.tables import split_rows
 from marketlens.schema import BALANCE
 from marketlens.sources.tables import Marketplace
 
@@ -130,6 +131,14 @@ def _use_stock(m: Marketplace, used: DataFrame) -> DataFrame:
     ).withColumn("last_update_date", F.greatest("last_update_date", "_at")).select(*m.listings.columns)
 
 
+def _set_status(m: Marketplace, new: DataFrame, may_change: Column) -> DataFrame:
+    """The order lines with the status ``_new`` where ``new`` has one; only lines that ``may_change`` are looked up."""
+    open_lines, others = split_rows(m.order_lines, may_change)
+    return open_lines.join(new, "order_id", "left").withColumn(
+        "order_status", F.coalesce("_new", "order_status")
+    ).select(*m.order_lines.columns).unionByName(others)
+
+
 def ship_orders(m: Marketplace, lines: DataFrame | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Ship ORDERED lines against stock, per product in order_id order.
 
@@ -150,9 +159,7 @@ def ship_orders(m: Marketplace, lines: DataFrame | None = None) -> tuple[DataFra
     # Materialised once: the outcome and both new tables are read from it.
     outcome = folded.unionByName(unlisted).checkpoint(eager=True)
     shipped = outcome.where("shipped").select("order_id", F.lit("SHIPPED").alias("_new"))
-    new_lines = m.order_lines.join(shipped, "order_id", "left").withColumn(
-        "order_status", F.coalesce("_new", "order_status")
-    ).drop("_new").select(*m.order_lines.columns)
+    new_lines = _set_status(m, shipped, F.col("order_status") == "ORDERED" if lines is None else F.lit(True))
     used = outcome.where("shipped").groupBy("product_id").agg(F.sum("order_amount").alias("_used"))
     new_listings = _use_stock(m, used.withColumn("_at", F.localtimestamp()))
     result = outcome.select("order_id", "product_id", "shipped", "stock_after")
@@ -402,9 +409,9 @@ def apply_order_actions(
     final = accepted.groupBy("order_id").agg(
         F.max_by("status_after", F.struct("ts", "event_id")).alias("_new")
     )
-    new_lines = m.order_lines.join(final, "order_id", "left").withColumn(
-        "order_status", F.coalesce("_new", "order_status")
-    ).drop("_new").select(*m.order_lines.columns)
+    # under the loose rules some actions start from any status
+    movable = F.col("order_status").isin(sorted({rule[0] for rule in TRANSITIONS.values()})) if strict else F.lit(True)
+    new_lines = _set_status(m, final, movable)
     used = accepted.where("shipped_amount > 0").groupBy("product_id").agg(
         F.sum("shipped_amount").alias("_used"), F.max("ts").alias("_at"))
     new_listings = _use_stock(m, used)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.operators import carts
+from marketlens.operators import carts, fulfilment
 from tests.builders import T0, account, line, listing, market
 
 STATUSES = ("SELECTED", "ORDERED", "SHIPPED", "FINALIZED", "REJECTED", "RETURN_FINALIZED")
@@ -29,6 +29,8 @@ def _places(lines, statuses):
 @pytest.mark.parametrize(("job", "changed"), [
     (_cart_changes, {0: None, 360: "SELECTED"}),
     (carts.checkout_carts, {i: "ORDERED" for i in range(0, 360, 6)}),
+    (fulfilment.ship_orders, {i: "SHIPPED" for i in range(1, 360, 6)}),
+    (fulfilment.apply_order_actions, {2: "FINALIZED"}),
 ])
 def test_closed_lines_are_not_shuffled(spark, job, changed):
     m = market(spark, accounts=[account(7, "9999.00")], listings=[listing(1, 100, "1.00", 1000)],
