@@ -31,6 +31,7 @@ from marketlens.llm.words import byte_ranges, mix, text_chunks
 
 MODEL_FILE = "piece_bpe_32k.model"
 CHUNK_BYTES = 1 << 18
+SPELLED_ROWS = 500  # texts spelled at a time
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BITS = np.uint64((1 << 20) - 1)
 
@@ -42,7 +43,11 @@ def model_path(path: str | None = None) -> str:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Pieces by id as bytes (the word mark is a space), and sorted hashes of those that text can match."""
+    """Pieces by id as bytes (the word mark is a space), and sorted hashes of those that text can match.
+
+    ``slots`` has the number of a hash by its low bits, -1 if only the begin of
+    a piece has them, and -2 if nothing has.
+    """
 
     pieces: list[bytes]
     hashes: np.ndarray
@@ -50,6 +55,18 @@ class Vocabulary:
     log_chances: np.ndarray
     byte_ids: np.ndarray
     longest: int
+    slots: np.ndarray
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which of ``hashes`` are pieces, their numbers, and which of all may go on to a longer piece."""
+        number = self.slots[hashes & _LOW_BITS]
+        longer = number > -2
+        hit = np.flatnonzero(number >= 0)
+        number, hashes = number[hit], hashes[hit]
+        other = np.flatnonzero(self.hashes[number] != hashes)  # pieces may share their low bits
+        number[other] = np.minimum(np.searchsorted(self.hashes, hashes[other]), len(self.hashes) - 1)
+        same = self.hashes[number] == hashes
+        return hit[same], number[same], longer
 
 
 def load_vocabulary(path: str) -> Vocabulary:
@@ -78,9 +95,13 @@ def load_vocabulary(path: str) -> Vocabulary:
     scores -= np.log(np.exp(scores).sum())
     sizes = np.array([len(pieces[i]) for i in ids])
     ends = np.cumsum(sizes)
-    hashes = byte_ranges(np.frombuffer(b"".join(pieces[i] for i in ids), np.uint8)).hashes(ends - sizes, ends)
+    ranges = byte_ranges(np.frombuffer(b"".join(pieces[i] for i in ids), np.uint8))
+    hashes = ranges.hashes(ends - sizes, ends)
     order = np.argsort(hashes)
-    return Vocabulary(pieces, hashes[order], np.array(ids, np.int32)[order], scores[order], byte_ids, max(map(len, pieces)))
+    slots = np.full(1 << 20, -2, np.int32)
+    slots[ranges.hashes(np.repeat(ends - sizes, sizes), np.arange(sizes.sum()) + 1) & _LOW_BITS] = -1
+    slots[hashes[order] & _LOW_BITS] = np.arange(len(order))
+    return Vocabulary(pieces, hashes[order], np.array(ids, np.int32)[order], scores[order], byte_ids, max(map(len, pieces)), slots)
 
 
 class Lattice:
@@ -97,38 +118,38 @@ class Lattice:
         character = np.cumsum(begins) - 1
         widths = np.bincount(character, minlength=1)
         known = np.zeros(len(widths), bool)
-        maybe = np.zeros(1 << 20, bool)
-        maybe[vocabulary.hashes & _LOW_BITS] = True
         steps, ranges = [], byte_ranges(data)
         at = np.flatnonzero(begins)
         for size in range(1, vocabulary.longest + 1):
             at = at[at + size <= word_ends[at]]
             if not len(at):
                 break
-            hashes = ranges.hashes(at, at + size)
-            hit = np.flatnonzero(maybe[hashes & _LOW_BITS])
-            number = np.minimum(np.searchsorted(vocabulary.hashes, hashes[hit]), len(vocabulary.hashes) - 1)
-            same = vocabulary.hashes[number] == hashes[hit]
-            found, number = at[hit[same]], number[same]
+            hit, number, longer = vocabulary.find(ranges.hashes(at, at + size))
+            found, at = at[hit], at[longer]
             known[character[found[widths[character[found]] == size]]] = True
-            steps.append((found, np.full(len(found), size), vocabulary.ids[number], vocabulary.log_chances[number]))
+            steps.append((found, size, vocabulary.ids[number], vocabulary.log_chances[number]))
         rest = np.flatnonzero(~known[character]) if len(data) else np.zeros(0, np.int64)
-        steps.append((rest, np.ones(len(rest), np.int64), vocabulary.byte_ids[data[rest]],
-                      np.full(len(rest), vocabulary.log_chances.min())))
-        start, size, ids, weight = (np.concatenate(x) for x in zip(*steps[::-1], strict=True))  # long pieces first, as the likelier
-        order = np.argsort(start, kind="stable")
-        self.start, self.size, self.ids = start[order], size[order], ids[order]
+        steps.append((rest, 1, vocabulary.byte_ids[data[rest]], vocabulary.log_chances.min()))
+        counts = np.zeros(len(data) + 1, np.int64)
+        for found, *_ in steps:
+            counts[found + 1] += 1
+        self.first = np.cumsum(counts)
+        self.start = np.repeat(np.arange(len(data)), counts[1:])
+        self.size, self.ids = np.empty(len(self.start), np.int64), np.empty(len(self.start), np.int32)
         self.word_ends = word_ends
-        self.first = np.searchsorted(self.start, np.arange(len(data) + 1))
-        self.log_chances = self._given_start(weight[order])
+        weight, free = np.empty(len(self.start)), self.first[:-1].copy()
+        for found, size, ids, chances in steps[::-1]:  # long pieces first, as the likelier
+            at = free[found]
+            self.size[at], self.ids[at], weight[at] = size, ids, chances
+            free[found] += 1
+        self.log_chances = self._given_start(weight)
         running = np.cumsum(np.exp(self.log_chances))
         self.running = running - np.append(0, running)[self.first[self.start]]
-        last = np.flatnonzero(np.append(self.start[1:] != self.start[:-1], np.ones(min(len(self.start), 1), bool)))
-        self.running[last] = 1
+        self.running[self.first[1:][counts[1:] > 0] - 1] = 1
 
     def _given_start(self, weight: np.ndarray) -> np.ndarray:
         left = self.word_ends[self.start] - self.start
-        order = np.argsort(left, kind="stable")
+        order = np.argsort(left.astype(np.uint16) if left.max(initial=0) < 1 << 16 else left, kind="stable")  # short numbers sort faster
         total = np.zeros(len(self.word_ends) + 1)
         cuts = np.flatnonzero(np.append(True, np.diff(left[order]) != 0)) if len(order) else np.zeros(0, np.int64)
         for a, b in zip(cuts, np.append(cuts[1:], len(order)), strict=True):
@@ -196,17 +217,18 @@ class _Search:
         lattice = self._lattice
         chances = lattice.log_chances[steps]
         until = np.cumsum(chances)
-        rest = -np.expm1(chances)
+        rest = -np.expm1(chances[turn:])
         barred = np.append(barred, steps[turn]).astype(np.int64)
         at = lattice.start[steps[turn]]
         left = lattice.first[at + 1] - lattice.first[at] - len(barred)
-        rest[turn] = 1 - np.exp(lattice.log_chances[barred]).sum() if left else 0
+        rest[0] = 1 - np.exp(lattice.log_chances[barred]).sum() if left else 0
         own = mix(self._seed + np.uint64(len(self.paths) + 1))
-        noise = -np.log(_uniform(own + _GOLDEN * np.arange(len(steps), dtype=np.uint64)))
+        noise = -np.log(_uniform(own + _GOLDEN * np.arange(turn, len(steps), dtype=np.uint64)))
+        arrivals = np.full(len(steps), np.inf)
         with np.errstate(divide="ignore"):
-            arrivals = np.log(noise / np.where(rest > 1e-12, rest, 0)) + chances - until
-        arrivals[:turn] = np.inf
-        self.paths.append(_Path(steps, firsts, float(until[-1]), np.logaddexp(self.now, arrivals), turn, barred))
+            later = np.log(noise / np.where(rest > 1e-12, rest, 0)) + chances[turn:] - until[turn:]
+        arrivals[turn:] = np.logaddexp(self.now, later)
+        self.paths.append(_Path(steps, firsts, float(until[-1]), arrivals, turn, barred))
 
     def next_turn(self) -> tuple[_Path, int] | None:
         """Go on to the set that arrives next: the path it leaves, and where.  None if all paths are drawn."""
@@ -332,11 +354,21 @@ def sample_segmentations(docs: DataFrame, model: str | None = None, count: int =
     return docs.withColumn("key", F.xxhash64("doc_id")).mapInArrow(lambda batches: _sampled(batches, path, count), schema)
 
 
+def _spelled(pieces: pa.Array, ids: pa.ListArray) -> list[str]:
+    """The text of each list of ``ids``, without the word mark at its begin."""
+    sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+    offsets = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
+    joined = pc.binary_join(pa.ListArray.from_arrays(offsets, pieces.take(ids.flatten())), pa.scalar(b""))
+    return [text[1:].decode(errors="replace") for text in joined.to_pylist()]
+
+
 def _restored(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
-    pieces = load_vocabulary(path).pieces
+    pieces = pa.array(load_vocabulary(path).pieces, pa.binary())
     for batch in batches:
-        text = [b"".join([pieces[i] for i in ids.as_py() or ()])[1:].decode(errors="replace") for ids in batch.column("pieces")]
-        yield pa.RecordBatch.from_pydict({c: batch.column(c) for c in batch.schema.names} | {"text": pa.array(text, pa.string())})
+        for row in range(0, len(batch), SPELLED_ROWS):
+            rows = batch.slice(row, SPELLED_ROWS)
+            yield pa.RecordBatch.from_pydict({c: rows.column(c) for c in rows.schema.names} | {
+                "text": pa.array(_spelled(pieces, rows.column("pieces")), pa.string())})
 
 
 def decode_segmentations(rows: DataFrame, model: str | None = None) -> DataFrame:

@@ -5,12 +5,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from marketlens.llm.jobs import text_scores
 from marketlens.llm.language_model import BACKOFF, score_texts
 from marketlens.llm.licenses import TEMPLATES, LicenceScanner, scan_licences
-from marketlens.llm.segmentation import decode_segmentations, sample_segmentations
+from marketlens.llm.segmentation import Vocabulary, decode_segmentations, load_vocabulary, model_path, sample_segmentations
 from marketlens.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -131,6 +132,26 @@ def test_segmentations_spell_the_text(spark):
     assert {(r.doc_id, r["sample"], tuple(r.pieces)) for r in again} == {(r.doc_id, r["sample"], tuple(r.pieces)) for r in found}
 
 
+def test_pieces_are_found_by_a_table_of_their_low_bits():
+    """Two pieces share their low bits, and an unknown hash has them too."""
+    hashes = np.array([5, 9, 5 + (1 << 20)], np.uint64)
+    slots = np.full(1 << 20, -2, np.int32)
+    slots[[5, 9, 11]] = 2, 1, -1
+    vocabulary = Vocabulary([], hashes, np.arange(3), np.zeros(3), np.zeros(256), 1, slots)
+    hit, number, longer = vocabulary.find(np.array([7, 5, 5 + (1 << 20), 9, 5 + (1 << 21), 11], np.uint64))
+    assert (hit.tolist(), number.tolist()) == ([1, 2, 3], [0, 2, 1])
+    assert longer.tolist() == [False, True, True, True, True, True]
+
+
+def test_any_list_of_pieces_is_spelled(spark):
+    """More lists than are spelled at a time, some null or empty, and bytes that are no text."""
+    pieces = load_vocabulary(model_path()).pieces
+    lists = [None, [], [pieces.index(b" a"), pieces.index(b"\xff"), pieces.index(b"b")]] * 400
+    rows = spark.createDataFrame(list(enumerate(lists)), "doc_id long, pieces array<int>").coalesce(1)
+    found = {r.doc_id: r.text for r in decode_segmentations(rows).collect()}
+    assert found == {i: "a\ufffdb" if ids else "" for i, ids in enumerate(lists)}
+
+
 def test_first_segmentation_follows_its_chance(spark):
     found = sample_segmentations(_frame(spark, [(i * 7919, "the cat") for i in range(4000)])).where("sample = 1").collect()
     chance = {tuple(r.pieces): math.exp(r.log_chance) for r in found}
