@@ -144,24 +144,28 @@ class Lattice:
             free[found] += 1
         self.log_chances = self._given_start(weight)
         running = np.cumsum(np.exp(self.log_chances))
-        self.running = running - np.append(0, running)[self.first[self.start]]
+        self.running = running - np.repeat(np.append(0, running)[self.first[:-1]], counts[1:])
         self.running[self.first[1:][counts[1:] > 0] - 1] = 1
 
     def _given_start(self, weight: np.ndarray) -> np.ndarray:
-        left = self.word_ends[self.start] - self.start
+        if not len(weight):
+            return weight
+        counts = np.diff(self.first)
+        left = np.repeat(self.word_ends - np.arange(len(self.word_ends)), counts)
         order = np.argsort(left.astype(np.uint16) if left.max(initial=0) < 1 << 16 else left, kind="stable")  # short numbers sort faster
         total = np.zeros(len(self.word_ends) + 1)
-        cuts = np.flatnonzero(np.append(True, np.diff(left[order]) != 0)) if len(order) else np.zeros(0, np.int64)
+        cuts = np.flatnonzero(np.append(True, np.diff(left[order]) != 0))
+        starts, sizes, weights = self.start[order], self.size[order], weight[order]
+        ends = starts + sizes
         for a, b in zip(cuts, np.append(cuts[1:], len(order)), strict=True):
-            own = order[a:b]
-            start, end = self.start[own], self.start[own] + self.size[own]
-            value = weight[own] + np.where(end < self.word_ends[start], total[end], 0)
+            start, value = starts[a:b], weights[a:b]
+            inside = np.flatnonzero(sizes[a:b] < left[order[a]])
+            value[inside] += total[ends[a:b][inside]]
             first = np.flatnonzero(np.append(True, start[1:] != start[:-1]))
-            top = np.maximum.reduceat(value, first)
-            n = np.diff(np.append(first, len(own)))
+            top, n = np.maximum.reduceat(value, first), counts[start[first]]
             total[start[first]] = top + np.log(np.add.reduceat(np.exp(value - np.repeat(top, n)), first))
-            weight[own] = value
-        return np.minimum(weight - total[self.start], 0)
+        weight[order] = weights
+        return np.minimum(weight - np.repeat(total[:-1], counts), 0)
 
     def walk(self, at: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Random steps from each byte ``at`` to the end of its word, and how many each took."""

@@ -132,6 +132,11 @@ def test_segmentations_spell_the_text(spark):
     assert {(r.doc_id, r["sample"], tuple(r.pieces)) for r in again} == {(r.doc_id, r["sample"], tuple(r.pieces)) for r in found}
 
 
+def test_empty_texts_alone_have_one_segmentation(spark):
+    found = sample_segmentations(_frame(spark, [(1, ""), (2, None)], "sample").coalesce(1)).collect()
+    assert sorted((r.doc_id, r["sample"], r.pieces) for r in found) == [(1, 1, []), (2, 1, [])]
+
+
 def test_pieces_are_found_by_a_table_of_their_low_bits():
     """Two pieces share their low bits, and an unknown hash has them too."""
     hashes = np.array([5, 9, 5 + (1 << 20)], np.uint64)
