@@ -4,124 +4,162 @@ The score of a word is its share among the words that followed the same
 context.  If the corpus lacks that n-gram, it is ``BACKOFF`` times the score
 after a context one word shorter.
 
-A longer n-gram thus corrects what its shorter one gives by an amount that is
-the same in every document.  So a document's score is a plain sum of the
-corrections of its n-grams.  N-grams are known by 64-bit hashes.  The most
-frequent ones are looked up where the text is read, and all others are joined
-with the table of corrections, which may have any size.
+N-grams are known by 64-bit hashes.  The corpus is dealt into parts of a few
+megabytes.  Each part asks for the counts of its distinct words, then of longer
+n-grams if several texts hold both runs that are one word shorter; no others can
+be shared.  The sorted hashes go out in ranges, one for each group that counts,
+and the counts come back in the same order.  So an n-gram crosses the network as
+a hash and a count, without its words, and no table of n-grams is written.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import saved
-from marketlens.llm.words import Words, column_words, range_hashes
+from marketlens.llm.words import column_words, range_hashes
 
 BACKOFF = 0.4
-FREQUENT = 1 << 18  # n-grams that are looked up without a join
+PART_BYTES = 1 << 22  # text that asks for its counts together
+GROUP_KEYS = 1 << 21  # n-grams that are counted together
+ASKED = "part int, size int, group int, keys binary, marks binary"
+COUNTED = "part int, size int, group int, counts binary"
 
 
-# a filter of one bit for each remainder, 4 MB at any size of the tables, spares most unknown n-grams the join
-FILTER_SLOTS = 33_554_393
+def _small(data: pa.Buffer | bytes) -> bytes:
+    """Compressed ``data`` after its size."""
+    return len(data).to_bytes(4, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
-def _filter(keys: DataFrame) -> np.ndarray:
-    """Bits set for the remainders of all ``keys``."""
-    slots = keys.select(F.pmod("key", F.lit(FILTER_SLOTS)).alias("slot")).groupBy(F.shiftright("slot", 6).alias("at")).agg(
-        F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).toPandas()
-    out = np.zeros(FILTER_SLOTS // 64 + 1, np.int64)
-    out[slots["at"].to_numpy(np.int64)] = slots["bits"].to_numpy(np.int64)
-    return out
+def _whole(value: pa.BinaryScalar) -> bytes:
+    data = value.as_buffer()
+    return pa.decompress(data.slice(4), int.from_bytes(data[:4].to_pybytes(), "little"), "zstd", asbytes=True)
 
 
-def _in_filter(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    slot = keys % FILTER_SLOTS
-    return (bits[slot >> 6] >> (slot & 63) & 1).astype(bool)
+def _packed(values: np.ndarray) -> bytes:
+    """Bytes of the same weight side by side, as those of small numbers then compress to almost nothing."""
+    return _small(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes())
 
 
-def _texts(words: Words) -> np.ndarray:
-    return np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
+def _unpacked(column: pa.ChunkedArray, dtype: type) -> list[np.ndarray]:
+    size = np.dtype(dtype).itemsize
+    return [np.frombuffer(_whole(value), np.uint8).reshape(size, -1).T.copy().view(dtype).ravel() for value in column]
 
 
-def _keys(words: Words, at: np.ndarray, size: int) -> np.ndarray:
-    """Keys of the runs of ``size`` words that begin ``at``."""
-    return (words.hashes[at] if size == 1 else range_hashes(words.hashes, at, at + size)).view(np.int64)
+def _small_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress each text, as all of them cross the network."""
+    for batch in batches:
+        for row in range(0, len(batch), 500):
+            rows = batch.slice(row, 500)
+            text = pc.fill_null(rows.column("text").cast(pa.large_binary()), b"")
+            yield pa.RecordBatch.from_pydict({"doc_id": rows.column("doc_id"), "part": rows.column("part"),
+                                              "text": pa.array([_small(value.as_buffer()) for value in text], pa.binary())})
+
+
+def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, words in column_words(batch.column("text"), lower=True, plain=True):
+            yield pa.RecordBatch.from_pydict({"words": [len(words.hashes)], "bytes": [len(words.data)]})
 
 
-def _grams(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """First word and text of every run of ``size`` words."""
-    text = _texts(words)
-    n = max(len(text) - size + 1, 0)
-    at = np.flatnonzero(text[:n] == text[size - 1:size - 1 + n])
-    return at, text[at]
+def _words(text: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word of compressed texts, and the number of its text."""
+    hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for _, words in column_words(pa.array(map(_whole, text), pa.large_binary()), lower=True, plain=True):
+        hashes.append(words.hashes)
+        counts.append(np.diff(words.first))
+    counts = np.concatenate(counts)
+    return np.concatenate(hashes), np.repeat(np.arange(len(counts), dtype=np.int32), counts)
 
 
-def _counts(batches: Iterator[pa.RecordBatch], size: int, shorter: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Each n-gram with its count and the number of texts that hold it; longer ones also with their context and ending.
+def _counts(hashes: np.ndarray, text: np.ndarray, counted: pa.Table | None, sizes: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For n-grams of 1 to ``sizes`` words: keys, last words, and the count of the run that ends with each word, if known.
 
-    An n-gram that several texts hold has a context and an ending that they hold too, so others are left out early.
+    Only n-grams that several texts may hold are given: those whose shorter runs have counts.
     """
-    for batch in batches:
-        for _, words in column_words(batch.column("text"), lower=True, plain=True):
-            at, text = _grams(words, size)
-            if shorter is not None:
-                known = _in_filter(shorter, _keys(words, at, size - 1)) & _in_filter(shorter, _keys(words, at + 1, size - 1))
-                at, text = at[known], text[known]
-            keys = _keys(words, at, size)
-            order = np.lexsort((text, keys))
-            keys, text, at = keys[order], text[order], at[order]
-            new = np.append(np.ones(min(len(keys), 1), bool), keys[1:] != keys[:-1])
-            first = np.flatnonzero(new)
-            new[1:] |= text[1:] != text[:-1]
-            ends = np.append(first, len(keys))
-            columns = {"key": keys[first], "n": np.diff(ends), "texts": np.diff(np.append(0, np.cumsum(new))[ends])}
-            if size > 1:
-                columns |= {"context": _keys(words, at[first], size - 1), "ending": _keys(words, at[first] + 1, size - 1)}
-            yield pa.RecordBatch.from_pydict({name: pa.array(c) for name, c in columns.items()})
-
-
-def _place(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where ``keys`` stand in ``sorted_keys``, and whether they do."""
-    if not len(sorted_keys):
-        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
-    at = np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)
-    return at, sorted_keys[at] == keys
-
-
-def _rare_rows(batches: Iterator[pa.RecordBatch], filters: list[np.ndarray], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """N-grams of each text that may have a correction and are not among the ``frequent`` ones."""
-    for batch in batches:
-        for row, words in column_words(batch.column("text"), lower=True, plain=True):
-            for size, bits in enumerate(filters, 1):
-                at, text = _grams(words, size)
-                keys = _keys(words, at, size)
-                maybe = _in_filter(bits, keys)
-                keys, text = keys[maybe], text[maybe]
-                rare = ~_place(frequent, keys)[1]
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": batch.column("doc_id").take(pa.array(row + text[rare])), "key": pa.array(keys[rare])})
-
-
-def _base_sums(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, gains: np.ndarray, unknown: float,
-               order: int) -> Iterator[pa.RecordBatch]:
-    """Scores of each text if only the ``frequent`` n-grams had corrections."""
-    for batch in batches:
-        for row, words in column_words(batch.column("text"), lower=True, plain=True):
-            n = np.diff(words.first)
-            total = n * unknown + math.log(BACKOFF) * sum(np.maximum(n - size, 0) for size in range(1, order))
-            for size in range(1, order + 1):
-                at, text = _grams(words, size)
-                place, held = _place(frequent, _keys(words, at, size))
-                total += np.bincount(text[held], gains[place[held]], len(n))
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id").slice(row, len(n)), "n_words": pa.array(n), "total": pa.array(total)})
+    last = np.arange(len(hashes))
+    for size in range(1, sizes + 1):
+        if size > 1:
+            last = last[last >= size - 1]
+            last = last[(text[last] == text[last - size + 1]) & (count[last - 1] > 0) & (count[last] > 0)]
+        keys = range_hashes(hashes, last - size + 1, last + 1) if size > 1 else hashes
+        count = np.zeros(len(hashes), np.uint64)
+        if counted is not None:
+            found = counted.filter(pc.equal(counted["size"], size)).sort_by("group")["counts"]
+            found = np.concatenate([np.zeros(0, np.uint64), *_unpacked(found, np.uint64)])
+            if len(found):
+                count[last] = found[np.unique(keys, return_inverse=True)[1]]
+        yield keys, last, count
+
+
+def _new(values: np.ndarray) -> np.ndarray:
+    """Whether each of the sorted ``values`` differs from the one before."""
+    return np.append(np.ones(min(len(values), 1), bool), values[1:] != values[:-1])
+
+
+def _asked(part: pa.Table, counted: pa.Table | None, size: int, groups: int) -> pa.Table:
+    """The distinct n-grams of ``size`` words in a part, in ranges of their keys.
+
+    ``marks`` has twice the count of each, and one more if several texts hold it.
+    """
+    hashes, text = _words(part["text"])
+    *_, (keys, last, _) = _counts(hashes, text, counted, size)
+    text = text[last]
+    by_key = np.argsort(keys, kind="stable")  # the texts of an n-gram stay in order
+    keys, text = keys[by_key], text[by_key]
+    first = np.flatnonzero(_new(keys))
+    last = np.append(first[1:], len(keys))[:len(first)] - 1
+    marks = ((last - first + 1) * 2 + (text[first] != text[last])).astype(np.uint32)
+    keys = keys[first]
+    group = ((keys >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
+    starts = np.flatnonzero(_new(group))
+    ends = np.append(starts[1:], len(keys))[:len(starts)]
+    return pa.table({
+        "part": pa.array(np.full(len(starts), part["part"][0].as_py()), pa.int32()),
+        "size": pa.array(np.full(len(starts), size), pa.int32()), "group": pa.array(group[starts], pa.int32()),
+        "keys": pa.array([_packed(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in zip(starts, ends, strict=True)], pa.binary()),
+        "marks": pa.array([_packed(marks[a:b]) for a, b in zip(starts, ends, strict=True)], pa.binary())})
+
+
+def _counted(asked: pa.Table) -> pa.Table:
+    """How often the corpus has each n-gram that a part asked for; 0 if a single text holds it."""
+    keys = [np.cumsum(steps, dtype=np.uint64) for steps in _unpacked(asked["keys"], np.uint64)]
+    ends = np.cumsum([len(k) for k in keys])
+    keys, marks = np.concatenate(keys), np.concatenate(_unpacked(asked["marks"], np.uint32))
+    by_key = np.argsort(keys, kind="stable")
+    first = np.flatnonzero(_new(keys[by_key]))
+    sizes = np.diff(np.append(first, len(keys)))
+    marks = marks[by_key]
+    several = (sizes > 1) | (np.maximum.reduceat(marks & 1, first) > 0)
+    counts = np.where(several, np.add.reduceat(marks >> 1, first, dtype=np.uint64), np.uint64(0))
+    found = np.empty(len(keys), np.uint64)
+    found[by_key] = np.repeat(counts, sizes)
+    return pa.table({"part": asked["part"], "size": asked["size"], "group": asked["group"],
+                     "counts": pa.array([_packed(c) for c in np.split(found, ends[:-1])], pa.binary())})
+
+
+def _scored(part: pa.Table, counted: pa.Table, order: int, total: int) -> pa.Table:
+    """Number of words and sum of their scores for each text of a part."""
+    hashes, text = _words(part["text"])
+    score = np.full(len(hashes), -math.log(total))
+    for size, (_, last, count) in enumerate(_counts(hashes, text, counted, order), 1):
+        at = last[count[last] > 0]
+        if size == 1:
+            score[at] += np.log(count[at])
+        else:
+            tried = np.arange(size - 1, len(hashes))
+            score[tried[text[tried] == text[tried - size + 1]]] += math.log(BACKOFF)
+            score[at] = np.log(count[at] / shorter[at - 1])
+        shorter = count
+    rows = len(part)
+    return pa.table({"doc_id": part["doc_id"], "n_words": np.bincount(text, minlength=rows),
+                     "total": np.bincount(text, score, rows).astype(float)})
 
 
 def score_texts(docs: DataFrame, order: int = 2) -> DataFrame:
@@ -132,39 +170,28 @@ def score_texts(docs: DataFrame, order: int = 2) -> DataFrame:
     ``score``, the mean natural logarithm of a word's score, null for a
     document without words.  Rows that repeat an id are one document.
 
-    All documents are counted.  An n-gram that one row alone holds is left
-    out of the tables, as a text must not vouch for itself; such a
-    word scores as one seen once.  Words are compared without case or
-    punctuation.
+    All documents are counted.  An n-gram that one row alone holds is taken as
+    unknown, as a text must not vouch for itself; such a word scores as one
+    seen once.  Words are compared without case or punctuation.
     """
     if not 1 <= order <= 3:
         raise ValueError("order must be 1, 2 or 3")
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63)).alias("doc_id"), F.col("text").cast("string").alias("text"))
-
-    def counted(size: int, shorter: np.ndarray | None = None) -> DataFrame:
-        parts = ["context", "ending"] if size > 1 else []
-        counts = docs.mapInArrow(lambda batches: _counts(batches, size, shorter),
-                                 ", ".join(f"{name} long" for name in ["key", "n", "texts", *parts]))
-        return counts.groupBy("key").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts"), *(F.min(p).alias(p) for p in parts))
-
-    words = saved(counted(1), "word-counts")
-    total = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] or 1
-    known = words.where("texts > 1").select("key", "n", F.log(F.col("n") / total).alias("score"), F.log("n").alias("gain"))
-    table, filters = known, [_filter(known)]
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    words, size = docs.mapInArrow(_sizes, "words long, bytes long").agg(F.sum("words"), F.sum("bytes")).first()
+    total = words or 1
+    parts, groups = (size or 0) // PART_BYTES + 1, total // GROUP_KEYS + 1
+    docs = docs.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int")).mapInArrow(
+        _small_texts, "doc_id long, part int, text binary")
+
+    def ask(size: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+        return lambda part, found: _asked(part, found, size, groups)
+
+    asked = docs.groupBy("part").applyInArrow(lambda part: _asked(part, None, 1, groups), ASKED)
+    counted = asked.groupBy("group").applyInArrow(_counted, COUNTED)
     for size in range(2, order + 1):
-        context = known.select(F.col("key").alias("context"), F.col("n").alias("context_n"))
-        ending = known.select(F.col("key").alias("ending"), (F.col("score") + math.log(BACKOFF)).alias("shorter"))
-        score = F.log(F.col("n") / F.col("context_n"))
-        known = saved(counted(size, filters[-1]).where("texts > 1").join(context, "context").join(ending, "ending").select(
-            "key", "n", score.alias("score"), (score - F.col("shorter")).alias("gain")), "n-gram-scores")
-        table, filters = table.unionByName(known), [*filters, _filter(known)]
-    top = table.orderBy(F.desc("n"), "key").limit(FREQUENT).select("key", "gain").toArrow().sort_by("key")
-    frequent, gains = top["key"].to_numpy(), top["gain"].to_numpy()
-    sums = docs.mapInArrow(lambda batches: _base_sums(batches, frequent, gains, -math.log(total), order),
-                           "doc_id long, n_words long, total double")
-    rows = docs.mapInArrow(lambda batches: _rare_rows(batches, filters, frequent), "doc_id long, key long")
-    rare = rows.join(table.select("key", "gain"), "key").groupBy("doc_id").agg(F.sum("gain").alias("total"))
-    sums = sums.unionByName(rare.select("doc_id", F.lit(0).cast("long").alias("n_words"), "total"))
+        asked = docs.groupBy("part").cogroup(counted.groupBy("part")).applyInArrow(ask(size), ASKED)
+        counted = counted.unionByName(asked.groupBy("group").applyInArrow(_counted, COUNTED))
+    sums = docs.groupBy("part").cogroup(counted.groupBy("part")).applyInArrow(
+        lambda part, found: _scored(part, found, order, total), "doc_id long, n_words long, total double")
     return sums.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("total").alias("total")).select(
-        F.nullif("doc_id", F.lit(-1 << 63)).alias("doc_id"), "n_words",
-        F.when(F.col("n_words") > 0, F.col("total") / F.col("n_words")).alias("score"))
+        "doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("total") / F.col("n_words")).alias("score"))

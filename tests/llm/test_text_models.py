@@ -1,18 +1,21 @@
 """Licences, language model scores, segmentations and toxicity."""
 
 import math
+import os
 import random
 import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from marketlens.llm.jobs import text_scores
-from marketlens.llm.language_model import BACKOFF, score_texts
+from marketlens.llm.language_model import BACKOFF, _asked, _small, _unpacked, score_texts
 from marketlens.llm.licenses import TEMPLATES, LicenceScanner, scan_licences
 from marketlens.llm.segmentation import Vocabulary, decode_segmentations, load_vocabulary, model_path, sample_segmentations
 from marketlens.llm.toxicity import fit_toxicity, score_toxicity
+from marketlens.session import work_root
 
 
 def _frame(spark, rows, extra="score"):
@@ -121,6 +124,19 @@ def test_score_job_uses_two_words_of_context(spark, tmp_path):
     assert found[1] == pytest.approx((math.log(2 / 12) + math.log(1) + math.log(1)) / 3)
 
 
+def test_scores_keep_n_grams_small(spark):
+    """No table of n-grams is left in the work folder, and one crosses the network in less than its eight bytes."""
+    rng = random.Random(5)
+    rows = [(i, " ".join(f"w{rng.randrange(9999)}" for _ in range(500))) for i in range(200)]
+    written = lambda: sum(len(files) for _, _, files in os.walk(work_root(spark)))
+    before = written()
+    assert score_texts(_frame(spark, rows), 3).where("score < 0").count() == 200
+    assert written() == before
+    asked = _asked(pa.table({"text": [_small(t.encode()) for _, t in rows], "part": [0] * 200}), None, 1, 1)
+    sizes = [len(asked[c][0].as_py()) for c in ("keys", "marks")]
+    assert sum(sizes) < 7.5 * len(_unpacked(asked["keys"], np.uint64)[0])
+
+
 def test_segmentations_spell_the_text(spark):
     rows = [(1, "The cat sat."), (2, "  two  spaces\n\tand 猫 ▁ \x00 😀é"), (3, ""), (4, None), (5, "x" * 3000), (6, "a")]
     drawn = sample_segmentations(_frame(spark, rows, "sample"), count=4)
