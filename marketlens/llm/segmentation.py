@@ -30,8 +30,8 @@ from pyspark.sql import types as T
 from marketlens.llm.words import byte_ranges, mix, text_chunks
 
 MODEL_FILE = "piece_bpe_32k.model"
-CHUNK_BYTES = 1 << 18
-SPELLED_ROWS = 500  # texts spelled at a time
+CHUNK_BYTES = 1 << 17
+ROWS = 500  # texts copied at a time, as a batch may hold many megabytes
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BITS = np.uint64((1 << 20) - 1)
 
@@ -311,7 +311,7 @@ def _marked_words(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def _sampled(batches: Iterator[pa.RecordBatch], path: str, count: int) -> Iterator[pa.RecordBatch]:
     vocabulary = load_vocabulary(path)
-    for batch in batches:
+    for batch in (batch.slice(row, ROWS) for batch in batches for row in range(0, len(batch), ROWS)):
         text = pc.fill_null(batch.column("text").cast(pa.large_string()), "")
         text = pc.if_else(pc.equal(text, ""), text, pc.binary_join_element_wise(pa.scalar(" ", text.type), text, pa.scalar("", text.type)))
         keys = batch.column("key").to_numpy().view(np.uint64)
@@ -369,8 +369,8 @@ def _spelled(pieces: pa.Array, ids: pa.ListArray) -> list[str]:
 def _restored(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
     pieces = pa.array(load_vocabulary(path).pieces, pa.binary())
     for batch in batches:
-        for row in range(0, len(batch), SPELLED_ROWS):
-            rows = batch.slice(row, SPELLED_ROWS)
+        for row in range(0, len(batch), ROWS):
+            rows = batch.slice(row, ROWS)
             yield pa.RecordBatch.from_pydict({c: rows.column(c) for c in rows.schema.names} | {
                 "text": pa.array(_spelled(pieces, rows.column("pieces")), pa.string())})
 

@@ -13,7 +13,7 @@ import pytest
 from marketlens.llm.jobs import text_scores
 from marketlens.llm.language_model import BACKOFF, _asked, _small, _unpacked, score_texts
 from marketlens.llm.licenses import TEMPLATES, LicenceScanner, scan_licences
-from marketlens.llm.segmentation import Vocabulary, decode_segmentations, load_vocabulary, model_path, sample_segmentations
+from marketlens.llm.segmentation import Vocabulary, _sampled, decode_segmentations, load_vocabulary, model_path, sample_segmentations
 from marketlens.llm.toxicity import fit_toxicity, score_toxicity
 from marketlens.session import work_root
 
@@ -153,6 +153,14 @@ def test_empty_texts_alone_have_one_segmentation(spark):
     assert sorted((r.doc_id, r["sample"], r.pieces) for r in found) == [(1, 1, []), (2, 1, [])]
 
 
+def test_segmentations_copy_few_texts_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(4000), "key": range(4000), "text": ["the cat " * 250] * 4000})
+    before = pa.total_allocated_bytes()
+    drawn = _sampled(iter([batch]), model_path(), 1)
+    assert next(drawn).num_rows > 0
+    assert pa.total_allocated_bytes() - before < batch.nbytes / 2
+
+
 def test_pieces_are_found_by_a_table_of_their_low_bits():
     """Two pieces share their low bits, and an unknown hash has them too."""
     hashes = np.array([5, 9, 5 + (1 << 20)], np.uint64)
