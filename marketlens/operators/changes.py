@@ -303,7 +303,8 @@ def ingest_photos(m: Marketplace, files: DataFrame) -> tuple[DataFrame, dict[str
     ranked = group_positions(candidates, ["product_id"], ["path"], "_rank")
     capped = ranked.withColumn("_over", (F.coalesce("_have", F.lit(0)) + F.col("_rank")) > MAX_PICTURES)
     fits = capped.where(~F.col("_over")).select("path", "product_id")
-    photos, added = _add_pictures(m.photos, fits, files, ["path"], ["product_id", "path"])
+    # Spark cannot tell how large the bytes are before they are read, so they must not be taken for a small table
+    photos, added = _add_pictures(m.photos, fits, files.hint("merge"), ["path"], ["product_id", "path"])
     outcome = typed.select("path", "product_id", "_ext", "_ok", "_listed", "_size").join(
         capped.select("path", "_over"), "path", "left"
     ).join(added.select("path", "image_id"), "path", "left").select(

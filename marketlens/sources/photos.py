@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.operators.catalog import export_photos_frame
+from marketlens.sources.files import files_below
 from marketlens.sources.tables import Marketplace
 
 # File name extensions accepted for pictures, compared without case.
@@ -28,9 +29,7 @@ def export_photos(m: Marketplace, out_path: str) -> DataFrame:
 
 def read_picture_files(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
     """Every file under ``folder`` with its name, extension, size and bytes."""
-    files = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower()).load(folder)
-    )
+    files = files_below(spark, folder) if recursive else spark.read.format("binaryFile").load(folder)
     name = F.element_at(F.split("path", "/"), -1)
     return files.select(
         "path", name.alias("file_name"),
